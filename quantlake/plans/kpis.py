@@ -216,7 +216,8 @@ SELECT symbol, statement, line_item, period_end, value, fetched_at FROM (
   SELECT symbol, statement, line_item, period_end, v AS value, fetched_at,
          row_number() OVER (PARTITION BY symbol, statement, line_item, period_end
                             ORDER BY fetched_at DESC, v DESC NULLS LAST) AS rn
-  FROM (SELECT *, CASE WHEN isnan(value) THEN NULL ELSE value END AS v FROM statement_lines))
+  FROM (SELECT *, CASE WHEN lower(CAST(value AS VARCHAR)) IN ('nan', '-nan') THEN NULL ELSE value END AS v
+        FROM statement_lines))
 WHERE rn = 1
 """
 

@@ -64,3 +64,27 @@ def profile_fields(parsed: DataFrame) -> DataFrame:
         _clean_text(_first_present(m, NAME_KEYS)).alias("name"),
         _clean_text(_first_present(m, SECTOR_KEYS)).alias("sector"),
         _clean_text(_first_present(m, COUNTRY_KEYS)).alias("country"))
+
+
+# Reference SQL (DuckDB dialect, tables as views): each accepted snapshot's
+# top-level members as a text map.
+PARSE_COMPANY_PROFILES_SQL = """
+WITH r AS (
+  SELECT row_number() OVER () AS rid, symbol, source, fetched_at, profile,
+         CASE WHEN json_valid(profile) AND json_type(profile) = 'OBJECT'
+              THEN json_keys(profile) END AS ks
+  FROM company_profiles),
+ok AS (
+  SELECT * FROM r WHERE ks IS NOT NULL
+    AND NOT (source = 'overview' AND (len(ks) = 0 OR list_contains(ks, 'Error Message')))),
+kv AS (
+  SELECT ok.rid, e.key AS k,
+         CASE WHEN json_type(e.value) = 'VARCHAR' THEN json_extract_string(e.value, '$')
+              WHEN json_type(e.value) = 'NULL' THEN NULL
+              ELSE CAST(e.value AS VARCHAR) END AS v
+  FROM ok, json_each(ok.profile) AS e),
+m AS (SELECT rid, map_from_entries(list(struct_pack(k := k, v := v))) AS attributes
+      FROM kv GROUP BY rid)
+SELECT ok.symbol, ok.source, ok.fetched_at, coalesce(m.attributes, MAP {}) AS attributes
+FROM ok LEFT JOIN m ON m.rid = ok.rid
+"""
