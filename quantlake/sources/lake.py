@@ -1,0 +1,111 @@
+"""The pipeline's tables on shared storage: a read-only seed plus written batches.
+
+A ``Lake`` has a writable root folder and, optionally, a seed folder holding
+the tables as they were first delivered (never written to).  Tables change in
+two ways only:
+
+* append: a batch of rows goes to ``<root>/<table>/batch=<id>``.  Writing the
+  same batch again replaces that folder, so a retried batch never duplicates.
+* publish: a whole new version goes to ``<root>/<table>/version=<id>``; the
+  newest version whose write committed (``_SUCCESS`` present) is current.
+
+Nothing is deleted: superseded versions stay until an operator expires them.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from quantlake import schemas
+from quantlake.sources.tables import read_table
+
+APPENDED = "appended"
+VERSIONED = "versioned"
+
+
+class Lake:
+    def __init__(self, spark: SparkSession, root: str, seed_dir: str | None = None):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.seed_dir = seed_dir
+        jvm = spark._jvm
+        self._Path = jvm.org.apache.hadoop.fs.Path
+        self._fs = self._Path(self.root).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    # -- paths and listing -------------------------------------------------
+    def path(self, name: str) -> str:
+        return f"{self.root}/{name}"
+
+    def _committed(self, name: str, prefix: str) -> list[str]:
+        statuses = self._fs.globStatus(self._Path(f"{self.path(name)}/{prefix}=*"))
+        out = []
+        for st in statuses or []:
+            p = st.getPath()
+            if self._fs.exists(self._Path(p, "_SUCCESS")):
+                out.append(p.getName().split("=", 1)[1])
+        return sorted(out)
+
+    def batches(self, name: str) -> list[str]:
+        return self._committed(name, "batch")
+
+    def versions(self, name: str) -> list[str]:
+        return self._committed(name, "version")
+
+    # -- reading -----------------------------------------------------------
+    def _schema(self, name: str) -> str | None:
+        return schemas.TABLES.get(name)
+
+    def seed(self, name: str) -> DataFrame | None:
+        if self.seed_dir is None:
+            return None
+        return read_table(self.spark, self.seed_dir, name)
+
+    def appended(self, name: str, schema: str | None = None, exclude: str | None = None) -> DataFrame | None:
+        """Rows of the committed batches of ``name`` (optionally without one batch)."""
+        ids = [b for b in self.batches(name) if b != exclude]
+        if not ids:
+            return None
+        schema = schema or self._schema(name)
+        paths = [f"{self.path(name)}/batch={b}" for b in ids]
+        reader = self.spark.read.option("basePath", self.path(name))
+        if schema:
+            reader = reader.schema(schema + ", batch string")
+        return reader.parquet(*paths).drop("batch")
+
+    def table(self, name: str, schema: str | None = None, exclude_batch: str | None = None,
+              before_version: str | None = None) -> DataFrame | None:
+        """Current rows: the newest committed version, else seed plus appended batches."""
+        versions = [v for v in self.versions(name) if before_version is None or v < before_version]
+        schema = schema or self._schema(name)
+        if versions:
+            reader = self.spark.read
+            if schema:
+                reader = reader.schema(schema)
+            return reader.parquet(f"{self.path(name)}/version={versions[-1]}")
+        parts = [df for df in (self.seed(name), self.appended(name, schema, exclude_batch))
+                 if df is not None]
+        if not parts:
+            return None
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
+
+    # -- writing -----------------------------------------------------------
+    def append(self, df: DataFrame, name: str, batch: str) -> str:
+        target = f"{self.path(name)}/batch={batch}"
+        df.write.mode("overwrite").parquet(target)
+        return target
+
+    def publish(self, df: DataFrame, name: str, version: str) -> str:
+        target = f"{self.path(name)}/version={version}"
+        df.write.mode("overwrite").parquet(target)
+        return target
+
+
+def max_id(df: DataFrame | None) -> F.Column:
+    """Scalar subquery: the largest id of ``df`` (0 when empty or absent)."""
+    if df is None:
+        return F.lit(0).cast("bigint")
+    return F.coalesce(df.select(F.max("id")).scalar(), F.lit(0).cast("bigint"))
