@@ -38,10 +38,21 @@ def write_table(df: DataFrame, path: str, partition_by=None, sort_within=None,
     return path
 
 
+# Estimates above this are Catalyst's "unknown" (plans without statistics).
+UNKNOWN_SIZE = 1 << 50
+MAX_FILES = 100_000
+
+
 def file_count_for(df: DataFrame, target_bytes: int = TARGET_FILE_BYTES) -> int:
-    """Number of files of about ``target_bytes`` for ``df`` (Catalyst's size estimate)."""
+    """Number of files of about ``target_bytes`` for ``df`` (Catalyst's size estimate).
+
+    Without a usable estimate the session's shuffle partition count is used.
+    """
     from quantlake.operators.joins import estimated_size
-    return max(1, -(-estimated_size(df) // target_bytes))
+    size = estimated_size(df)
+    if size >= UNKNOWN_SIZE:
+        return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return int(min(MAX_FILES, max(1, -(-size // target_bytes))))
 
 
 def register_path(spark: SparkSession, name: str, path: str) -> str:
