@@ -107,5 +107,8 @@ def test_approx_quantiles_within_rank_bounds(spark, sf):
         n = len(vals)
         assert r.n == n
         for q, v in ((0.05, r.p05), (0.5, r.p50), (0.95, r.p95)):
-            rank = sum(1 for x in vals if x <= v)
-            assert q * n - 0.01 * n - 1 <= rank <= q * n + 0.01 * n + 1
+            # A value repeated k times occupies ranks below+1 .. below+k.
+            below = sum(1 for x in vals if x < v)
+            upto = sum(1 for x in vals if x <= v)
+            assert upto > below
+            assert below + 1 <= q * n + 0.01 * n + 1 and upto >= q * n - 0.01 * n - 1
