@@ -15,7 +15,7 @@ rounding noise.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quantlake.functions import numbers, signals
@@ -25,6 +25,8 @@ from quantlake.operators.rolling import (
 )
 
 MA_WINDOWS = (20, 50, 200)
+# Rows of history that can influence a row's indicators (the longest frame).
+LOOKBACK_ROWS = 200
 VOLATILITY_WINDOWS = (20, 60)
 MOVEMENT_WINDOW = 20
 RSI_WINDOW = 14
@@ -35,6 +37,18 @@ def deduplicated_bars(prices: DataFrame) -> DataFrame:
     return first_per_key_in_series(prices, "symbol", "date", "id")
 
 
+def latest_dates(prices: DataFrame, n: int, series: str = "symbol", step: str = "date") -> DataFrame:
+    """All rows of the ``n`` latest distinct dates of each symbol (copies kept).
+
+    ``dense_rank() <= n`` is planned as a group limit that runs before the
+    shuffle as well as after it, so each input partition forwards at most n
+    dates per symbol.
+    """
+    w = Window.partitionBy(series).orderBy(F.col(step).desc())
+    return prices.withColumn("_recent", F.dense_rank().over(w)).where(
+        F.col("_recent") <= n).drop("_recent")
+
+
 def _series(prices: DataFrame, *, extra_cols: tuple[str, ...] = (), rsi: bool = False,
             volatility: bool = False, crossover: bool = False,
             rsi_window: int = RSI_WINDOW) -> DataFrame:

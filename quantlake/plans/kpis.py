@@ -56,15 +56,18 @@ def latest_date(df: DataFrame, col: str = "date") -> Column:
 def financial_dashboard(kpis: DataFrame, prices: DataFrame) -> DataFrame:
     """Latest-date KPIs joined to that day's signals and risk, with ranks.
 
-    The price history is cut at the KPI table's latest date before the
-    windows (frames are trailing, so later bars cannot change earlier rows)
-    and signals and volatility come from one windowed pass.  Ranks are taken
+    The price history is cut at the KPI table's latest date and to the last
+    200 dates of each symbol before the windows: frames are trailing and at
+    most 200 rows long, so nothing older or later can change that day's
+    values.  The cut is a top-k per symbol that Spark applies map-side, so
+    only about 200 rows per symbol reach the shuffle however long the history.  Ranks are taken
     after the joins and the date filter: NULL margins rank first within a
     sector and NULL volatility sorts last in the percentile.
     """
     d = latest_date(kpis)
     today = kpis.where(F.col("date") == d)
-    series = indicators.signal_and_risk(prices.where(F.col("date") <= d))
+    history = indicators.latest_dates(prices.where(F.col("date") <= d), indicators.LOOKBACK_ROWS)
+    series = indicators.signal_and_risk(history)
     day = series.where(F.col("date") == d).select(
         "symbol", "date", "trend_signal", "long_term_trend", "volatility_20d", "avg_daily_movement")
     joined = today.join(day, ["symbol", "date"], "inner")

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quantlake import schemas
 from quantlake.functions.text import clean_symbol
 from quantlake.operators.dedup import copies_ordinal, first_per_key
+from quantlake.operators.joins import small_side
 
 PRICE_COLUMNS = ["open", "high", "low", "close"]
 KEY = ["symbol", "date"]
@@ -76,8 +77,14 @@ def validate_prices(prices: DataFrame) -> DataFrame:
 
 
 def enforce_constraints(prices: DataFrame) -> DataFrame:
-    """One row per (row, broken declared constraint) of the raw price table."""
-    id_count = F.count(F.lit(1)).over(Window.partitionBy("id"))
+    """One row per (row, broken declared constraint) of the raw price table.
+
+    Repeated ids are found by a grouped count (combined map-side), and only
+    that set is joined back, broadcast when its estimated size allows; the
+    table itself is not shuffled by id.
+    """
+    repeated = (prices.groupBy("id").agg(F.count(F.lit(1)).alias("_n"))
+                .where(F.col("_n") > 1).select("id", F.lit(2).alias("_ids")))
     checks = [
         ("symbol_null", F.col("symbol").isNull()),
         ("date_null", F.col("date").isNull()),
@@ -88,7 +95,7 @@ def enforce_constraints(prices: DataFrame) -> DataFrame:
     broken = F.filter(F.array(*[F.when(pred, F.lit(name)) for name, pred in checks]),
                       lambda x: x.isNotNull())
     return (prices.select("id", "symbol", "date", "source")
-            .withColumn("_ids", id_count)
+            .join(small_side(repeated), "id", "left")
             .select("id", F.explode(broken).alias("rule")))
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quantlake.functions import numbers, signals
+from quantlake.operators.joins import small_side
 from quantlake.plans.kpis import latest_date
 
 
@@ -73,7 +74,7 @@ def weekly_report_as_written(metrics: DataFrame) -> DataFrame:
                            F.col("high").alias("week_high"), F.col("low").alias("week_low"),
                            "avg_volatility")
     return (metrics.select("symbol", F.trunc("date", "week").alias("week_start"))
-            .join(figures, "symbol", "left")
+            .join(small_side(figures), "symbol", "left")
             .select("symbol", "week_start", "week_open", "week_close", "week_high", "week_low",
                     "avg_volatility")
             .orderBy("symbol", "week_start"))

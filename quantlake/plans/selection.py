@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quantlake.functions import dates
-from quantlake.operators.dedup import first_per_key_in_series
+from quantlake.operators.dedup import first_per_key, first_per_key_in_series
+from quantlake.operators.joins import small_side
 from quantlake.operators.resample import ohlcv
-from quantlake.plans.indicators import deduplicated_bars
+from quantlake.plans.indicators import latest_dates
 
 BAR_COLUMNS = ["id", "symbol", "date", "open", "high", "low", "close", "volume"]
 
@@ -38,28 +39,40 @@ def select_symbols(prices: DataFrame, symbols: DataFrame | Iterable[str]) -> Dat
     DataFrame of requests as a left-semi join.
     """
     if isinstance(symbols, DataFrame):
-        return prices.join(symbols.select("symbol").distinct(), "symbol", "left_semi")
+        return prices.join(small_side(symbols.select("symbol").distinct()), "symbol", "left_semi")
     return prices.where(F.col("symbol").isin(list(symbols)))
 
 
 def preview(prices: DataFrame, n: int = 5) -> DataFrame:
-    """The first ``n`` deduplicated bars by symbol then date."""
-    return deduplicated_bars(prices.select(*BAR_COLUMNS)).orderBy("symbol", "date").limit(n)
+    """The first ``n`` deduplicated bars by symbol then date.
+
+    The first n distinct keys are found from the key columns alone (a
+    map-side top-n after a distinct), then only those keys' rows are read
+    back through a broadcast of at most n keys and deduplicated.
+    """
+    keys = prices.select("symbol", "date").distinct().orderBy("symbol", "date").limit(n)
+    rows = prices.select(*BAR_COLUMNS).join(F.broadcast(keys), ["symbol", "date"], "left_semi")
+    return (first_per_key(rows, ["symbol", "date"], [F.col("id").asc()])
+            .select(*BAR_COLUMNS).orderBy("symbol", "date"))
 
 
 def compact_history(prices: DataFrame, n: int = 100) -> DataFrame:
-    """The latest ``n`` deduplicated bars of each symbol (all of a shorter history)."""
-    bars = first_per_key_in_series(prices.select(*BAR_COLUMNS))
-    w = Window.partitionBy("symbol").orderBy("date")
-    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return (bars.withColumns({"_pos": F.row_number().over(w), "_len": F.count(F.lit(1)).over(whole)})
-                .where(F.col("_pos") > F.col("_len") - n)
-                .select(*BAR_COLUMNS))
+    """The latest ``n`` deduplicated bars of each symbol (all of a shorter history).
+
+    The latest n dates per symbol are cut with a group limit applied before
+    the shuffle, so at most n dates per symbol and input partition move.
+    """
+    recent = latest_dates(prices.select(*BAR_COLUMNS), n)
+    return first_per_key_in_series(recent).select(*BAR_COLUMNS)
 
 
 def resample_daily_bars(prices: DataFrame, period: str = "week") -> DataFrame:
-    """Weekly, monthly or quarterly OHLCV bars per symbol from deduplicated daily bars."""
-    bars = (first_per_key_in_series(prices.select(*BAR_COLUMNS))
+    """Weekly, monthly or quarterly OHLCV bars per symbol from deduplicated daily bars.
+
+    Deduplication by (symbol, date) and the grouped aggregate both combine
+    map-side, so neither repeated copies nor a long history gather in one task.
+    """
+    bars = (first_per_key(prices.select(*BAR_COLUMNS), ["symbol", "date"], [F.col("id").asc()])
             .withColumn("period_start", dates.period_start(F.col("date"), period)))
     return ohlcv(bars, ["symbol", "period_start"], F.col("date"), "days").select(
         "symbol", "period_start", "open", "high", "low", "close", "volume", "days")
