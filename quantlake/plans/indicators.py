@@ -1,11 +1,13 @@
 """Per-symbol indicators over deduplicated daily bars.
 
-Every function here starts from the raw price table, keeps the lowest id of
-each exact (symbol, date), and evaluates all its windows over one
-``partitionBy(symbol).orderBy(date)`` specification.  Catalyst therefore plans
-one hash exchange on ``symbol`` and one sort for the deduplication and every
-indicator together; filters on ``symbol`` applied by callers reach the Parquet
-scan.
+Every function here starts from the raw price table and keeps the lowest id
+of each exact (symbol, date) with a group limit that also runs before the
+shuffle, so repeated copies of a key are dropped map-side and never gather in
+one task.  All indicator windows then share one
+``partitionBy(symbol).orderBy(date)`` specification: one exchange and one
+sort serve every indicator of a query.  A symbol with an extreme number of
+rows is split into row-range chunks with a 199-row halo
+(``operators.series``), so no task holds a whole hot series.
 
 Moving averages are exact: decimal running sums minus the running sum n rows
 earlier, divided by the count of non-NULL closes.  Crossovers compare those
@@ -19,10 +21,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quantlake.functions import numbers, signals
-from quantlake.operators.dedup import first_per_key_in_series
-from quantlake.operators.rolling import (
-    series_window, trailing, trailing_from_running, with_running_totals,
-)
+from quantlake.operators.dedup import first_per_key
+from quantlake.operators.rolling import trailing, trailing_from_running, with_running_totals
+from quantlake.operators.series import over_series
 
 MA_WINDOWS = (20, 50, 200)
 # Rows of history that can influence a row's indicators (the longest frame).
@@ -33,8 +34,8 @@ RSI_WINDOW = 14
 
 
 def deduplicated_bars(prices: DataFrame) -> DataFrame:
-    """Lowest id per exact (symbol, date), partitioned for per-symbol windows."""
-    return first_per_key_in_series(prices, "symbol", "date", "id")
+    """Lowest id per exact (symbol, date)."""
+    return first_per_key(prices, ["symbol", "date"], [F.col("id").asc()])
 
 
 def latest_dates(prices: DataFrame, n: int, series: str = "symbol", step: str = "date") -> DataFrame:
@@ -51,11 +52,22 @@ def latest_dates(prices: DataFrame, n: int, series: str = "symbol", step: str =
 
 def _series(prices: DataFrame, *, extra_cols: tuple[str, ...] = (), rsi: bool = False,
             volatility: bool = False, crossover: bool = False,
-            rsi_window: int = RSI_WINDOW) -> DataFrame:
-    """All per-row indicator columns over one window specification."""
+            rsi_window: int = RSI_WINDOW, **split) -> DataFrame:
+    """All per-row indicator columns of the deduplicated bars."""
     cols = ["id", "symbol", "date", "close", *extra_cols]
     bars = deduplicated_bars(prices.select(*dict.fromkeys(cols)))
-    w = series_window("symbol", "date")
+
+    def compute(frame: DataFrame, w) -> DataFrame:
+        return _indicator_columns(frame, w, rsi=rsi, volatility=volatility,
+                                  crossover=crossover, rsi_window=rsi_window)
+
+    return over_series(bars, compute, "symbol", "date", halo=LOOKBACK_ROWS - 1,
+                       sizes=prices.select("symbol"), **split)
+
+
+def _indicator_columns(bars: DataFrame, w, *, rsi: bool, volatility: bool, crossover: bool,
+                       rsi_window: int) -> DataFrame:
+    """Indicator columns over the ordered window ``w`` (frames reach back < 200 rows)."""
     prev_close = F.lag("close").over(w)
     step = bars.withColumns({
         "prev_day_close": prev_close,

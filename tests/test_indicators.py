@@ -87,13 +87,15 @@ def test_rsi_first_value_on_row_15(spark):
     assert flat[14:] == [50.0, 50.0]
 
 
-def test_lowest_id_wins_and_one_exchange(spark):
+def test_lowest_id_wins_and_windows_share_one_exchange(spark):
     rows = [(7, "A", dt.date(2024, 1, 2), Decimal("2"), None, None, Decimal("2"), 1, "manual", dt.datetime(2024, 1, 3)),
             (3, "A", dt.date(2024, 1, 2), Decimal("1"), None, None, Decimal("1"), 1, "primary_feed", dt.datetime(2024, 1, 3))]
     df = spark.createDataFrame(rows, schemas.STOCK_PRICES)
     assert [r.close for r in indicators.price_trends(df).collect()] == [Decimal("1.000000")]
     plan = indicators.signal_and_risk(df)._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("Exchange") == 1
+    # One exchange deduplicates by (symbol, date), one serves every window.
+    assert plan.count("Exchange") == 2
+    assert "WindowGroupLimit" in plan
 
 
 def test_approx_quantiles_within_rank_bounds(spark, sf):
@@ -112,3 +114,16 @@ def test_approx_quantiles_within_rank_bounds(spark, sf):
             upto = sum(1 for x in vals if x <= v)
             assert upto > below
             assert below + 1 <= q * n + 0.01 * n + 1 and upto >= q * n - 0.01 * n - 1
+
+
+def test_hot_symbols_split_into_chunks_give_the_same_rows(spark, sf, monkeypatch):
+    from quantlake.operators import series
+    prices = read_table(spark, sf, "stock_prices")
+    plans = [indicators.price_trends, indicators.trading_signals, indicators.volatility_analysis,
+             lambda p: indicators.rsi(p, 14), indicators.metrics_columns]
+    whole = [sorted(map(str, plan(prices).collect())) for plan in plans]
+    monkeypatch.setattr(series, "HOT_ROWS", 1000)
+    monkeypatch.setattr(series, "CHUNK_ROWS", 300)
+    assert series.hot_series(prices, "symbol", 1000)
+    split = [sorted(map(str, plan(prices).collect())) for plan in plans]
+    assert split == whole
