@@ -116,11 +116,13 @@ def approx_sector_symbol_count(kpis: DataFrame, lg_config_k: int = 12) -> DataFr
 def fundamental_kpis(kpis: DataFrame, statements: DataFrame, lag_days: int = 60) -> DataFrame:
     """Fill revenue and profit margin from the latest income statement in force.
 
-    A statement period is in force for a KPI date once ``period_end +
-    lag_days`` has passed.  This is an as-of join written as a union of KPI
-    rows and statement events, ordered per symbol with events first on equal
-    dates, carrying the last event forward with ``last(..., ignorenulls)``:
-    one shuffle on symbol, no pairing of KPI rows with every period.
+    A statement period is in force for a KPI date from ``period_end +
+    lag_days`` until the next period of the same symbol comes into force.
+    Those validity intervals (a few per company) are listed once per calendar
+    year they touch, and each KPI row is matched on (symbol, year) plus the
+    interval bounds: an equi-join against a small, size-checked broadcast
+    side, so the KPI table is streamed without a shuffle and each row meets at
+    most a handful of candidate intervals, of which exactly one can match.
     """
     from quantlake.sources.statements import normalize_statements
 
@@ -128,23 +130,26 @@ def fundamental_kpis(kpis: DataFrame, statements: DataFrame, lag_days: int = 60)
         (F.col("statement") == "income_statement")
         & F.col("line_item").isin("Total Revenue", "Net Income"))
     periods = (lines.groupBy("symbol", "period_end").agg(
-        F.max(F.when(F.col("line_item") == "Total Revenue", F.col("value"))).alias("rev"),
-        F.max(F.when(F.col("line_item") == "Net Income", F.col("value"))).alias("ni"))
-        .where(F.col("rev").isNotNull()))
-    events = periods.select(
-        "symbol", F.date_add("period_end", lag_days).alias("_at"), F.lit(0).alias("_kind"),
-        F.struct("period_end", "rev", "ni").alias("_stmt"),
-        *[F.lit(None).cast(t).alias(c) for c, t in kpis.dtypes if c != "symbol"])
-    rows = kpis.select("symbol", F.col("date").alias("_at"), F.lit(1).alias("_kind"),
-                       F.lit(None).cast("struct<period_end:date,rev:double,ni:double>").alias("_stmt"),
-                       *[c for c in kpis.columns if c != "symbol"])
-    w = (Window.partitionBy("symbol").orderBy("_at", "_kind")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    carried = events.unionByName(rows).withColumn("_p", F.last("_stmt", ignorenulls=True).over(w))
-    rev = F.col("_p.rev")
-    margin = F.when(F.col("_p.ni").isNotNull() & (rev != 0), F.col("_p.ni") / rev)
-    return carried.where(F.col("_kind") == 1).select(
-        "id", "symbol", "sector", "region", "date",
+        F.max(F.when(F.col("line_item") == "Total Revenue", F.col("value"))).alias("_rev"),
+        F.max(F.when(F.col("line_item") == "Net Income", F.col("value"))).alias("_ni"))
+        .where(F.col("_rev").isNotNull()))
+    by_period = Window.partitionBy("symbol").orderBy("period_end")
+    start = F.date_add("period_end", lag_days)
+    intervals = periods.select(
+        "symbol", start.alias("_from"), F.lead(start).over(by_period).alias("_until"), "_rev", "_ni")
+    last_day = F.coalesce(F.date_sub("_until", 1), latest_date(kpis))
+    years = F.when(F.year(last_day) >= F.year("_from"),
+                   F.sequence(F.year("_from"), F.year(last_day)))
+    yearly = intervals.select("*", F.explode(years).alias("_year"))
+    k = kpis.withColumn("_year", F.year("date"))
+    cond = ((k["symbol"] == yearly["symbol"]) & (k["_year"] == yearly["_year"])
+            & (k["date"] >= yearly["_from"])
+            & (yearly["_until"].isNull() | (k["date"] < yearly["_until"])))
+    joined = k.join(small_side(yearly), cond, "left")
+    rev = F.col("_rev")
+    margin = F.when(F.col("_ni").isNotNull() & (rev != 0), F.col("_ni") / rev)
+    return joined.select(
+        k["id"], k["symbol"], "sector", "region", "date",
         F.round(rev, 6).cast("decimal(28,6)").alias("revenue"),
         F.round(margin, 6).cast("decimal(18,6)").alias("profit_margin"),
         "risk_score", "updated_at")
