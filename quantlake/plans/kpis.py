@@ -12,6 +12,20 @@ from quantlake.plans import indicators
 UNKNOWN_SECTOR = "Unknown"
 GLOBAL_REGION = "Global"
 
+# The built-in company classification: symbol, sector, region.
+DEFAULT_COMPANIES = [
+    ("AAPL", "Technology", "US"),
+    ("MSFT", "Technology", "US"),
+    ("GOOGL", "Technology", "US"),
+    ("AMZN", "Retail", "US"),
+]
+
+
+def company_dimension(spark, rows=None) -> DataFrame:
+    """The company classification as a small DataFrame (callers may pass their own rows)."""
+    return spark.createDataFrame(rows if rows is not None else DEFAULT_COMPANIES,
+                                 "symbol string, sector string, region string")
+
 
 def classify(rows: DataFrame, sector_map: DataFrame) -> DataFrame:
     """Left-join the classification on exact symbol; NULL or missing -> Unknown/Global.

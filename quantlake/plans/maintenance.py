@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quantlake.functions.dates import as_date
+from quantlake.operators.joins import small_side
 from quantlake.plans import indicators, quality, reports
 from quantlake.sources import store
 
@@ -47,9 +48,9 @@ def incomplete_metrics(metrics: DataFrame) -> DataFrame:
 def backfill_moving_averages(metrics: DataFrame, prices: DataFrame) -> DataFrame:
     """Recompute all three averages from raw prices where any stored one is missing.
 
-    Only incomplete rows are joined to the recomputed averages; complete rows
-    pass through untouched, so the join's shuffle carries the backlog, not the
-    table.  A matched incomplete row takes all three recomputed values (even
+    Only incomplete rows are joined to the recomputed averages, and averages
+    are recomputed only for symbols with a backlog; complete rows pass through
+    untouched, so the join's shuffle carries the backlog, not the table.  A matched incomplete row takes all three recomputed values (even
     NULL ones); unmatched rows and every other column stay as stored.
     """
     cols = metrics.columns
@@ -58,7 +59,8 @@ def backfill_moving_averages(metrics: DataFrame, prices: DataFrame) -> DataFrame
         incomplete = incomplete | F.col(c).isNull()
     done = metrics.where(~incomplete)
     todo = metrics.where(incomplete)
-    fresh = indicators.price_trends(prices).select(
+    needed = prices.join(small_side(todo.select("symbol").distinct()), "symbol", "left_semi")
+    fresh = indicators.price_trends(needed).select(
         "symbol", "date", *[F.col(c).alias(f"_new_{c}") for c in MA_COLUMNS],
         F.lit(True).alias("_matched"))
     fixed = todo.join(fresh, ["symbol", "date"], "left").select(*[
@@ -156,7 +158,7 @@ def run_publish_weekly_report(spark: SparkSession, metrics: DataFrame, target: s
     input writes the same rows again.
     """
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    report = reports.weekly_bars(metrics).repartition("week_start")
+    report = reports.weekly_bars(metrics).hint("rebalance", "week_start")
     (report.write.mode("overwrite").partitionBy("week_start").parquet(target))
     return target
 

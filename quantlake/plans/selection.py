@@ -117,3 +117,35 @@ SELECT symbol, CAST(date_trunc('week', date) AS DATE) AS period_start,
   arg_max_null(close, date) AS close, sum(volume) AS volume, count(*) AS days
 FROM ({DEDUPLICATED_PRICES_SQL}) GROUP BY symbol, period_start
 """
+
+
+# Bar intervals of history requests and how each is built: minute widths from
+# normalised minutes, calendar periods from daily bars.
+MINUTE_INTERVALS = {"1m": 1, "2m": 2, "5m": 5, "15m": 15, "30m": 30, "60m": 60, "90m": 90, "1h": 60}
+DAILY_INTERVALS = {"1wk": "week", "1mo": "month", "3mo": "quarter"}
+
+
+def resample_bars(minutes: DataFrame | None, daily: DataFrame | None, interval: str) -> DataFrame:
+    """Bars at a named interval: 1m-90m and 1h from minutes, 1d from minutes, 5d, 1wk, 1mo, 3mo from daily bars.
+
+    ``5d`` buckets are five calendar days counted from 1970-01-01, like the
+    minute widths; weeks start on Monday.
+    """
+    from quantlake.sources import intraday
+    if interval in MINUTE_INTERVALS:
+        width = MINUTE_INTERVALS[interval]
+        if width == 1:
+            return minutes
+        return intraday.resample_intraday_bars(minutes, width)
+    if interval == "1d":
+        return intraday.intraday_to_daily(minutes)
+    if interval in DAILY_INTERVALS:
+        return resample_daily_bars(daily, DAILY_INTERVALS[interval])
+    if interval == "5d":
+        bars = (first_per_key(daily.select(*BAR_COLUMNS), ["symbol", "date"], [F.col("id").asc()])
+                .withColumn("period_start",
+                            F.date_add(F.lit("1970-01-01").cast("date"),
+                                       F.floor(F.datediff("date", F.lit("1970-01-01").cast("date")) / 5)
+                                       .cast("int") * 5)))
+        return ohlcv(bars, ["symbol", "period_start"], F.col("date"), "days")
+    raise ValueError(f"unknown interval {interval!r}")

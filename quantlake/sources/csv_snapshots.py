@@ -55,7 +55,7 @@ def write_csv_snapshots(df: DataFrame, root: str, dataset: str, at: Column,
                        (source if source is not None else F.lit("unknown")).alias("source"),
                        snapshot_name(F.col("symbol"), dataset, at).alias("snapshot"))
     target = f"{root.rstrip('/')}/{dataset}"
-    (staged.repartition("source", "snapshot").write.mode("overwrite")
+    (staged.hint("rebalance", "source", "snapshot").write.mode("overwrite")
      .partitionBy("source", "snapshot").options(**_CSV_OPTIONS).csv(target))
     return target
 

@@ -21,14 +21,17 @@ def write_table(df: DataFrame, path: str, partition_by=None, sort_within=None,
                 mode: str = "overwrite", files: int | None = None) -> str:
     """Write ``df`` as Parquet at ``path``.
 
-    ``files`` sets the number of output files per partition value (a
-    coalescing shuffle), ``sort_within`` the order inside each file.
+    ``files`` sets the number of output files (a round-robin shuffle into
+    evenly sized files), ``sort_within`` the order inside each file.
     """
     out = df
     if files is not None:
-        out = out.repartition(files, *(partition_by or []))
+        out = out.repartition(files)
     elif partition_by:
-        out = out.repartition(*partition_by)
+        # Rebalance rather than hash-repartition: AQE splits a partition
+        # value holding a large share of the rows into several files and
+        # merges small ones, so no single task writes a hot partition.
+        out = out.hint("rebalance", *partition_by)
     if sort_within:
         out = out.sortWithinPartitions(*sort_within)
     writer = out.write.mode(mode)

@@ -46,10 +46,10 @@ def merge_snapshot_batch(batch: DataFrame, batch_id: int, store: str, width: int
     staging = f"{store}/_staging/batch_id={batch_id}"
     merged.write.mode("overwrite").parquet(staging)
     staged = spark.read.schema(schemas.MINUTE_BARS + ", date date").parquet(staging)
-    staged.repartition("date").write.mode("overwrite").partitionBy("date").parquet(minutes_path)
+    staged.hint("rebalance", "date").write.mode("overwrite").partitionBy("date").parquet(minutes_path)
     bars = intraday.resample_intraday_bars(staged.drop("date"), width).withColumn(
         "date", F.to_date("bar_start"))
-    bars.repartition("date").write.mode("overwrite").partitionBy("date").parquet(bars_path)
+    bars.hint("rebalance", "date").write.mode("overwrite").partitionBy("date").parquet(bars_path)
     _delete_own(spark, staging)
 
 
