@@ -61,8 +61,8 @@ def _series(prices: DataFrame, *, extra_cols: tuple[str, ...] = (), rsi: bool =
         return _indicator_columns(frame, w, rsi=rsi, volatility=volatility,
                                   crossover=crossover, rsi_window=rsi_window)
 
-    return over_series(bars, compute, "symbol", "date", halo=LOOKBACK_ROWS - 1,
-                       sizes=prices.select("symbol"), **split)
+    split.setdefault("sizes", prices.select("symbol"))
+    return over_series(bars, compute, "symbol", "date", halo=LOOKBACK_ROWS - 1, **split)
 
 
 def _indicator_columns(bars: DataFrame, w, *, rsi: bool, volatility: bool, crossover: bool,
@@ -154,9 +154,15 @@ def rsi(prices: DataFrame, window: int = RSI_WINDOW) -> DataFrame:
     return _series(prices, rsi=True, rsi_window=window).select("symbol", "date", "rsi")
 
 
-def signal_and_risk(prices: DataFrame) -> DataFrame:
-    """Signals and volatility per bar in one pass (what the dashboard joins)."""
-    return _series(prices, volatility=True, crossover=True).select(
+def signal_and_risk(prices: DataFrame, rows_per_symbol: int | None = None) -> DataFrame:
+    """Signals and volatility per bar in one pass (what the dashboard joins).
+
+    ``rows_per_symbol`` states a known bound on each symbol's rows (for
+    example after ``latest_dates``); within it no symbol can be hot, so the
+    hot-symbol check is skipped.
+    """
+    split = {} if rows_per_symbol is None else {"hot_rows": rows_per_symbol, "sizes": False}
+    return _series(prices, volatility=True, crossover=True, **split).select(
         "symbol", "date", "close", "ma_20", "ma_50", "ma_200", "trend_signal", "long_term_trend",
         "daily_return_pct", "volatility_20d", "volatility_60d", "avg_daily_movement")
 

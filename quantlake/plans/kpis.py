@@ -81,7 +81,7 @@ def financial_dashboard(kpis: DataFrame, prices: DataFrame) -> DataFrame:
     d = latest_date(kpis)
     today = kpis.where(F.col("date") == d)
     history = indicators.latest_dates(prices.where(F.col("date") <= d), indicators.LOOKBACK_ROWS)
-    series = indicators.signal_and_risk(history)
+    series = indicators.signal_and_risk(history, rows_per_symbol=indicators.LOOKBACK_ROWS)
     day = series.where(F.col("date") == d).select(
         "symbol", "date", "trend_signal", "long_term_trend", "volatility_20d", "avg_daily_movement")
     joined = today.join(day, ["symbol", "date"], "inner")
