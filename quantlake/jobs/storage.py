@@ -23,5 +23,6 @@ def csv_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     prices = table(spark, data_dir, "stock_prices")
     root = run_dir(spark, "landing")
     path = csv_snapshots.write_csv_snapshots(
-        prices, root, "historical_max_1d", F.lit(now_utc()), F.col("source"), SNAPSHOT_COLUMNS)
+        prices, root, "historical_max_1d", F.lit(now_utc()),
+        F.coalesce(F.col("source"), F.lit("unknown")), SNAPSHOT_COLUMNS)
     return csv_snapshots.read_csv_snapshots(spark, path, SNAPSHOT_SCHEMA)

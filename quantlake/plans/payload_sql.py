@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB dialect) for the daily-series payload jobs.
 
-A payload's verdict is stated with DuckDB's JSON functions: validity, the
+A payload's status is stated with DuckDB's JSON functions: validity, the
 top-level keys, and a scan of every day and field of the series.
 """
 

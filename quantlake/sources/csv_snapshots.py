@@ -1,16 +1,22 @@
 """CSV snapshot landing: headed CSV extracts named by symbol, dataset and time.
 
-A snapshot of one symbol's extract is the folder
-``<root>/<dataset>/source=<source>/snapshot=<symbol>_<dataset>_<yyyyMMdd_HHmmss>``
-holding headed CSV part files, written by one partitioned Spark write for all
-symbols at once.  Reading recovers symbol, dataset and time from the snapshot
-name by matching the known dataset names (symbols may contain dots or
-underscores, so splitting on underscores is ambiguous), and binds CSV columns
-by header name, never by position.
+A snapshot is one headed CSV file ``<root>/<source>/<dataset>/<name>.csv``
+with ``<name>`` = ``<symbol>_<dataset>_<yyyyMMdd_HHmmss>`` (UTC).  Writing
+runs one partitioned Spark write for all symbols into a staging folder of
+this run, one file per snapshot, and then gives each file its snapshot name
+with a file-system rename (metadata only; no data passes the driver).
+
+Reading recovers symbol, dataset and time from the file name by matching the
+known dataset names (symbols may contain dots or underscores, so splitting on
+underscores is ambiguous) and binds CSV columns by header name, never by
+position.  Folders written by a plain partitioned write
+(``<dataset>/source=<s>/snapshot=<name>/part-*.csv``) are read as well.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,36 +49,66 @@ def snapshot_name(symbol: Column, dataset: str, at: Column) -> Column:
     return F.concat_ws("_", symbol, F.lit(dataset), F.date_format(at, TIME_FORMAT))
 
 
+def _fs(spark: SparkSession, path: str):
+    jvm = spark._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return jvm, p, p.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
 def write_csv_snapshots(df: DataFrame, root: str, dataset: str, at: Column,
                         source: Column | None = None, columns: list[str] | None = None) -> str:
-    """Write one headed CSV snapshot per (source, symbol) of ``df``.
+    """Write one headed CSV file per (source, symbol, snapshot time) of ``df``.
 
-    ``at`` gives each row's snapshot time (UTC); rows of one symbol and source
-    with the same time form one snapshot.
+    ``at`` gives each row's snapshot time (UTC).  Returns ``root``; files land
+    in ``<root>/<source>/<dataset>/``.
     """
+    spark = df.sparkSession
+    root = root.rstrip("/")
     columns = columns or [c for c in df.columns if c != "source"]
     staged = df.select(*columns,
                        (source if source is not None else F.lit("unknown")).alias("source"),
                        snapshot_name(F.col("symbol"), dataset, at).alias("snapshot"))
-    target = f"{root.rstrip('/')}/{dataset}"
-    (staged.hint("rebalance", "source", "snapshot").write.mode("overwrite")
-     .partitionBy("source", "snapshot").options(**_CSV_OPTIONS).csv(target))
-    return target
+    staging = f"{root}/_staging-{uuid.uuid4().hex[:12]}"
+    (staged.repartition("source", "snapshot").write.mode("overwrite")
+     .partitionBy("source", "snapshot").options(**_CSV_OPTIONS).csv(staging))
+    jvm, base, fs = _fs(spark, staging)
+    unescape = jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.unescapePathName
+    for st in fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{staging}/source=*/snapshot=*/part-*")):
+        part = st.getPath()
+        name = unescape(part.getParent().getName().split("=", 1)[1])
+        src = unescape(part.getParent().getParent().getName().split("=", 1)[1])
+        folder = jvm.org.apache.hadoop.fs.Path(f"{root}/{src}/{dataset}")
+        fs.mkdirs(folder)
+        fs.rename(part, jvm.org.apache.hadoop.fs.Path(folder, f"{name}.csv"))
+    fs.delete(base, True)
+    return root
+
+
+def _uri_decode(c: Column) -> Column:
+    """Decode a URI path segment (a literal '+' stays a plus sign)."""
+    return F.url_decode(F.regexp_replace(c, r"\+", "%2B"))
 
 
 def read_csv_snapshots(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Rows of every snapshot under ``path`` with symbol, dataset and snapshot time.
+    """Rows of every snapshot under ``path`` with symbol, dataset, snapshot time and source.
 
-    ``schema`` is the layout of the files (column names as in their header);
-    ``symbol``, ``dataset`` and ``snapshot_at`` come from the snapshot name.
+    ``schema`` is the layout of the files (column names as in their header).
     """
-    reader = (spark.read.schema(schema + ", source string, snapshot string")
-              .options(**_CSV_OPTIONS).option("enforceSchema", "false")
-              .option("recursiveFileLookup", "false"))
-    rows = reader.csv(path)
+    jvm, _, fs = _fs(spark, path)
+    partitioned = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/source=*"))
+    reader = spark.read.options(**_CSV_OPTIONS).option("enforceSchema", "false")
+    if partitioned:
+        rows = reader.schema(schema + ", source string, snapshot string").csv(path)
+        name = F.col("snapshot")
+    else:
+        rows = (reader.schema(schema).option("recursiveFileLookup", "true")
+                .option("pathGlobFilter", "*.csv").csv(path))
+        name = _uri_decode(F.regexp_extract(F.col("_metadata.file_name"), r"^(.*)\.csv$", 1))
+        folders = F.split(F.col("_metadata.file_path"), "/")
+        rows = rows.withColumn("source", _uri_decode(F.element_at(folders, -3)))
     pattern = dataset_pattern()
     data_cols = [c for c in rows.columns if c not in ("symbol", "source", "snapshot")]
-    return (rows.withColumn("_name", F.col("snapshot"))
+    return (rows.withColumn("_name", name)
             .withColumn("symbol", F.regexp_extract("_name", pattern, 1))
             .withColumn("dataset", F.regexp_extract("_name", pattern, 2))
             .withColumn("snapshot_at",

@@ -94,3 +94,21 @@ def test_newest_fetch_wins_even_when_missing(spark):
     out = {r.line_item: r.value for r in
            statements.normalize_statements(spark.createDataFrame(rows, schemas.STATEMENT_LINES)).collect()}
     assert out == {"Net Income": None, "Total Revenue": 9.0}
+
+
+def test_named_files_and_partitioned_folders_both_read(spark):
+    rows = [(dt.date(2024, 1, 2), Decimal("1"), Decimal("2"), Decimal("1"), Decimal("2"), 5, "A.PA")]
+    df = spark.createDataFrame(rows, BAR_SCHEMA)
+    root = new_run_dir(spark, "csv-test")
+    csv_snapshots.write_csv_snapshots(df, root, "daily_adjusted", F.lit(dt.datetime(2024, 1, 3)),
+                                      F.lit("feed"))
+    import os
+    assert os.listdir(f"{root}/feed/daily_adjusted") == ["A.PA_daily_adjusted_20240103_000000.csv"]
+    plain = csv_snapshots.read_csv_snapshots(spark, root, BAR_SCHEMA).collect()
+    assert [(r.symbol, r.dataset, r.source) for r in plain] == [("A.PA", "daily_adjusted", "feed")]
+    folders = f"{new_run_dir(spark, 'csv-test')}/daily_adjusted"
+    (df.withColumn("source", F.lit("feed"))
+       .withColumn("snapshot", F.lit("A.PA_daily_adjusted_20240103_000000"))
+       .write.partitionBy("source", "snapshot").option("header", True).csv(folders))
+    parted = csv_snapshots.read_csv_snapshots(spark, folders, BAR_SCHEMA).collect()
+    assert [(r.symbol, r.dataset, r.close) for r in parted] == [("A.PA", "daily_adjusted", Decimal("2.000000"))]
