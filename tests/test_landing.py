@@ -103,7 +103,8 @@ def test_named_files_and_partitioned_folders_both_read(spark):
     csv_snapshots.write_csv_snapshots(df, root, "daily_adjusted", F.lit(dt.datetime(2024, 1, 3)),
                                       F.lit("feed"))
     import os
-    assert os.listdir(f"{root}/feed/daily_adjusted") == ["A.PA_daily_adjusted_20240103_000000.csv"]
+    names = [n for n in os.listdir(f"{root}/feed/daily_adjusted") if not n.startswith(".")]
+    assert names == ["A.PA_daily_adjusted_20240103_000000.csv"]
     plain = csv_snapshots.read_csv_snapshots(spark, root, BAR_SCHEMA).collect()
     assert [(r.symbol, r.dataset, r.source) for r in plain] == [("A.PA", "daily_adjusted", "feed")]
     folders = f"{new_run_dir(spark, 'csv-test')}/daily_adjusted"
