@@ -334,3 +334,42 @@ SELECT symbol, count(daily_return_pct) AS n, avg(daily_return_pct) AS mean_retur
   median(daily_return_pct) AS median_return, max(daily_return_pct) AS max_return
 FROM rets GROUP BY symbol
 """
+
+
+def metrics_sql(source: str) -> str:
+    """Reference SQL: close, averages, RSI and 20-row volatility per deduplicated bar of ``source``.
+
+    ``source`` is a relation with id, symbol, date and close.
+    """
+    def frame(n: int) -> str:
+        return f"OVER (PARTITION BY symbol ORDER BY date ROWS BETWEEN {n - 1} PRECEDING AND CURRENT ROW)"
+    return f"""
+WITH bars AS (
+  SELECT symbol, date, close FROM (
+    SELECT symbol, date, close, row_number() OVER (PARTITION BY symbol, date ORDER BY id) AS rn
+    FROM {source}) WHERE rn = 1),
+s AS (SELECT *, lag(close) OVER (PARTITION BY symbol ORDER BY date) AS prev FROM bars),
+r AS (
+  SELECT *,
+    CASE WHEN prev <> 0 THEN CAST(close - prev AS DOUBLE) / CAST(prev AS DOUBLE) * 100 END AS ret,
+    CASE WHEN close - prev > 0 THEN close - prev WHEN close - prev IS NOT NULL THEN 0 END AS gain,
+    CASE WHEN close - prev < 0 THEN prev - close WHEN close - prev IS NOT NULL THEN 0 END AS loss
+  FROM s),
+g AS (
+  SELECT symbol, date, close,
+    sum(close) {frame(20)} AS s20, count(close) {frame(20)} AS n20,
+    sum(close) {frame(50)} AS s50, count(close) {frame(50)} AS n50,
+    sum(close) {frame(200)} AS s200, count(close) {frame(200)} AS n200,
+    sum(gain) {frame(14)} AS gains, sum(loss) {frame(14)} AS losses, count(gain) {frame(14)} AS changes,
+    stddev_samp(ret) {frame(20)} AS volatility
+  FROM r)
+SELECT symbol, date, close,
+  CASE WHEN n20 > 0 THEN CAST(s20 AS DOUBLE) / CAST(n20 AS DOUBLE) END AS ma_20,
+  CASE WHEN n50 > 0 THEN CAST(s50 AS DOUBLE) / CAST(n50 AS DOUBLE) END AS ma_50,
+  CASE WHEN n200 > 0 THEN CAST(s200 AS DOUBLE) / CAST(n200 AS DOUBLE) END AS ma_200,
+  CASE WHEN changes = 14 THEN
+    CASE WHEN gains + losses = 0 THEN 50.0
+         ELSE 100.0 * CAST(gains AS DOUBLE) / CAST(gains + losses AS DOUBLE) END END AS rsi,
+  volatility
+FROM g
+"""
