@@ -67,3 +67,21 @@ LEFT JOIN financial_kpis k ON k.symbol = p.symbol AND k.date = p.date
 WHERE p.date >= :start
 GROUP BY p.symbol
 """
+
+
+def _view_counts_sql() -> str:
+    from quantlake.plans.indicators import (PRICE_TRENDS_SQL, TRADING_SIGNALS_SQL,
+                                            VOLATILITY_ANALYSIS_SQL)
+    from quantlake.plans.kpis import FINANCIAL_DASHBOARD_SQL, SECTOR_COMPARISON_SQL
+    parts = {"price_trends": PRICE_TRENDS_SQL, "trading_signals": TRADING_SIGNALS_SQL,
+             "volatility_analysis": VOLATILITY_ANALYSIS_SQL,
+             "financial_dashboard": FINANCIAL_DASHBOARD_SQL,
+             "sector_comparison": SECTOR_COMPARISON_SQL}
+    return "\nUNION ALL\n".join(
+        f"SELECT '{name}' AS view_name, count(*) AS row_count FROM ({sql})" for name, sql in parts.items())
+
+
+# Reference SQL (DuckDB dialect): row counts of the five views, and the
+# activity lookup with its default start date bound.
+VIEW_ROW_COUNTS_SQL = _view_counts_sql()
+SYMBOL_ACTIVITY_SINCE_2024_SQL = SYMBOL_ACTIVITY_SQL.replace(":start", "DATE '2024-01-01'")
