@@ -115,11 +115,32 @@ def deduplicate_prices(prices: DataFrame) -> DataFrame:
     return first_per_key(prices, KEY, [F.col("id").asc()])
 
 
+# A key with more copies than this is numbered in id blocks of BLOCK_IDS.
+HOT_KEY_ROWS = 5_000_000
+BLOCK_IDS = 1_000_000
+
+
 def duplicate_rows(prices: DataFrame) -> DataFrame:
-    """Rows deduplication removes, with their position among their key's copies."""
-    numbered = copies_ordinal(prices.select("id", "symbol", "date", "source", "close", "created_at"),
-                              KEY, [F.col("id").asc()])
-    return numbered.where(F.col("row_num") > 1)
+    """Rows deduplication removes, with their position among their key's copies.
+
+    Keys with a huge number of copies are found by a grouped count and
+    numbered per block of ids plus the running count of earlier blocks, so no
+    task holds all copies of one key; other keys use one window per key.
+    """
+    from quantlake.operators import series
+
+    rows = prices.select("id", "symbol", "date", "source", "close", "created_at")
+    hot = series.hot_keys(rows, KEY, HOT_KEY_ROWS)
+    if not hot:
+        numbered = copies_ordinal(rows, KEY, [F.col("id").asc()])
+        return numbered.where(F.col("row_num") > 1)
+    hot_df = F.broadcast(rows.sparkSession.createDataFrame(hot, "symbol string, date date"))
+    plain = copies_ordinal(rows.join(hot_df, KEY, "left_anti"), KEY, [F.col("id").asc()])
+    split = (series.positions(rows.join(hot_df, KEY, "left_semi"), KEY, "id",
+                              F.floor(F.col("id") / BLOCK_IDS))
+             .withColumn("row_num", (F.col("_idx") + 1).cast("int")).drop("_idx"))
+    return (plain.unionByName(split).where(F.col("row_num") > 1)
+            .select("id", "symbol", "date", "source", "close", "created_at", "row_num"))
 
 
 # Reference SQL (DuckDB dialect, tables as views) for the plans above.
