@@ -107,3 +107,27 @@ def test_parameterised_query_binds_values(spark, sf):
     assert all(r.last_date >= dt.date(2024, 12, 1) for r in out.collect())
     tricky = views.run_query(spark, "SELECT :s AS s", {"s": "x' OR '1'='1"}).collect()
     assert tricky[0].s == "x' OR '1'='1"
+
+
+def test_load_prices_ids_and_rejects(spark, sf):
+    from quantlake.plans import loading
+    from quantlake.sources.lake import max_id
+    prices = read_table(spark, sf, "stock_prices")
+    bars = payloads.decode_bars(payloads.with_triage(read_table(spark, sf, "daily_payloads")),
+                                keep=("requested_at",))
+    # A made-up over-long and an empty ticker, to be rejected.
+    odd = bars.limit(2).withColumn("symbol", F.when(F.col("date") == F.col("date"), F.lit(" toolongticker ")))
+    blank = bars.limit(1).withColumn("symbol", F.lit("   "))
+    rows, rejected = loading.load_prices(bars.unionByName(odd).unionByName(blank), max_id(prices), RUN_TS,
+                                         order_cols=("requested_at", "fetch_id"))
+    got = rows.collect()
+    top = prices.agg(F.max("id")).first()[0]
+    assert len(got) == bars.count()
+    assert len({r.id for r in got}) == len(got) and min(r.id for r in got) > top
+    assert all(r.symbol == r.symbol.strip().upper() and len(r.symbol) <= 10 for r in got)
+    assert {r.source for r in got} == {"daily_series"} and {r.created_at for r in got} == {RUN_TS}
+    by_symbol = {}
+    for r in sorted(got, key=lambda r: r.id):
+        by_symbol.setdefault(r.symbol, []).append(r.date)
+    assert all(dates == sorted(dates) for dates in by_symbol.values())
+    assert sorted(r.reason for r in rejected.collect()) == ["symbol_empty", "symbol_too_long", "symbol_too_long"]
