@@ -1,0 +1,44 @@
+"""Exact medians of very large groups without holding a group in one task.
+
+An approximate quantile sketch (bounded memory, combined map-side) brackets
+the median between two values whose ranks are guaranteed to fall on either
+side of it.  Rows below the bracket are only counted; rows inside it are
+reduced to (value, copies) pairs, so even a value repeated a billion times is
+one row; a running count over those few distinct values then finds the
+middle ranks exactly.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from quantlake.operators.joins import small_side
+
+ACCURACY = 10_000
+
+
+def exact_median(df: DataFrame, key: str, value: str, accuracy: int = ACCURACY) -> DataFrame:
+    """Per ``key``: the median of the non-NULL ``value``s (mean of the two middle ones for even n)."""
+    vals = df.where(F.col(value).isNotNull()).select(key, value)
+    eps = 2.0 / accuracy
+    bracket = F.percentile_approx(value, [max(0.0, 0.5 - eps), min(1.0, 0.5 + eps)], accuracy)
+    stats = (vals.groupBy(key).agg(F.count(value).alias("_n"), bracket.alias("_q"))
+             .select(key, "_n", F.col("_q")[0].alias("_lo"), F.col("_q")[1].alias("_hi")))
+    tagged = vals.join(small_side(stats), key, "inner")
+    v = F.col(value)
+    below = tagged.groupBy(key).agg(F.count_if(v < F.col("_lo")).alias("_below"))
+    inside = (tagged.where((v >= F.col("_lo")) & (v <= F.col("_hi")))
+              .groupBy(key, value).agg(F.count(F.lit(1)).alias("_c")))
+    running = Window.partitionBy(key).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    ranked = (inside.join(small_side(below), key).join(small_side(stats.select(key, "_n")), key)
+              .withColumn("_upto", F.col("_below") + F.sum("_c").over(running))
+              .withColumn("_from", F.col("_upto") - F.col("_c") + 1))
+    k1 = F.floor((F.col("_n") + 1) / 2)
+    k2 = F.floor(F.col("_n") / 2) + 1
+
+    def at(k):
+        return F.max(F.when((F.col("_from") <= k) & (k <= F.col("_upto")), v))
+
+    picked = ranked.groupBy(key).agg(at(k1).alias("_v1"), at(k2).alias("_v2"))
+    return picked.select(key, ((F.col("_v1") + F.col("_v2")) / 2).alias("median"))

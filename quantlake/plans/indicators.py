@@ -191,19 +191,30 @@ def stock_metrics_build(prices: DataFrame, processed_at) -> DataFrame:
 def return_statistics(prices: DataFrame) -> DataFrame:
     """Count, mean, sample deviation, min, exact median and max of daily returns per symbol.
 
-    The median is ``percentile(.., 0.5)``: exact, interpolating the two middle
-    values for an even count.  Aggregation reuses the per-symbol partitioning
-    of the return windows, so it adds no shuffle.
+    The median interpolates the two middle values for an even count.  It is
+    the exact ``percentile`` aggregate, except for hot symbols (far more rows
+    than a calendar gives), whose median is selected through an approximate
+    bracket and value counts (``operators.quantiles``) so that no task holds
+    all of one symbol's returns.
     """
+    from quantlake.operators import series as series_ops
+    from quantlake.operators.quantiles import exact_median
+
     ret = F.col("daily_return_pct")
-    return (_series(prices).groupBy("symbol").agg(
-        F.count(ret).alias("n"),
-        F.avg(ret).alias("mean_return"),
-        F.stddev_samp(ret).alias("std_return"),
-        F.min(ret).alias("min_return"),
-        F.percentile(ret, 0.5).alias("median_return"),
-        F.max(ret).alias("max_return"),
-    ))
+    returns = _series(prices)
+    figures = [F.count(ret).alias("n"), F.avg(ret).alias("mean_return"),
+               F.stddev_samp(ret).alias("std_return"), F.min(ret).alias("min_return")]
+    hot = series_ops.hot_series(prices.select("symbol"), "symbol", series_ops.HOT_ROWS)
+    if not hot:
+        return returns.groupBy("symbol").agg(
+            *figures, F.percentile(ret, 0.5).alias("median_return"), F.max(ret).alias("max_return"))
+    base = returns.groupBy("symbol").agg(*figures, F.max(ret).alias("max_return"))
+    is_hot = F.col("symbol").isin(hot)
+    plain = returns.where(~is_hot).groupBy("symbol").agg(F.percentile(ret, 0.5).alias("median"))
+    split = exact_median(returns.where(is_hot), "symbol", "daily_return_pct")
+    medians = plain.unionByName(split).withColumnRenamed("median", "median_return")
+    return base.join(medians, "symbol", "left").select(
+        "symbol", "n", "mean_return", "std_return", "min_return", "median_return", "max_return")
 
 
 def approx_return_quantiles(prices: DataFrame, accuracy: int = 10000) -> DataFrame:
