@@ -131,3 +131,20 @@ def test_load_prices_ids_and_rejects(spark, sf):
         by_symbol.setdefault(r.symbol, []).append(r.date)
     assert all(dates == sorted(dates) for dates in by_symbol.values())
     assert sorted(r.reason for r in rejected.collect()) == ["symbol_empty", "symbol_too_long", "symbol_too_long"]
+
+
+def test_incremental_update_matches_full_rebuild_over_own_metrics(spark, data_root):
+    from quantlake.plans import indicators
+    seed_src = f"{data_root}/sf0.001"
+    seed = new_run_dir(spark, "seed-test")
+    for name in ("stock_prices", "financial_kpis", "daily_payloads", "sector_map"):
+        read_table(spark, seed_src, name).write.parquet(f"{seed}/{name}.parquet")
+    own = indicators.stock_metrics_build(read_table(spark, seed_src, "stock_prices"), RUN_TS)
+    own.write.parquet(f"{seed}/stock_metrics.parquet")
+    p = read_table(spark, seed, "daily_payloads")
+    sm = read_table(spark, seed, "sector_map")
+    full = Lake(spark, new_run_dir(spark, "lake-test"), seed_dir=seed)
+    daily_update.run_daily_update(full, p, sm, RUN_TS)
+    inc = Lake(spark, new_run_dir(spark, "lake-test"), seed_dir=seed)
+    daily_update.run_daily_update(inc, p, sm, RUN_TS, incremental=True)
+    assert _sorted(daily_update.current_metrics(inc)) == _sorted(daily_update.current_metrics(full))
