@@ -16,10 +16,6 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 
-def series_window(series: str = "symbol", step: str = "date") -> WindowSpec:
-    return Window.partitionBy(series).orderBy(step)
-
-
 def running(w: WindowSpec) -> WindowSpec:
     return w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 

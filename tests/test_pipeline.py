@@ -148,3 +148,19 @@ def test_incremental_update_matches_full_rebuild_over_own_metrics(spark, data_ro
     inc = Lake(spark, new_run_dir(spark, "lake-test"), seed_dir=seed)
     daily_update.run_daily_update(inc, p, sm, RUN_TS, incremental=True)
     assert _sorted(daily_update.current_metrics(inc)) == _sorted(daily_update.current_metrics(full))
+
+
+def test_intraday_stream_restart_adds_later_snapshots(spark, sf):
+    root = new_run_dir(spark, "stream-test")
+    snaps = read_table(spark, sf, "intraday_bars")
+    first = snaps.where(F.col("fetched_at") <= F.lit(snaps.agg(F.percentile_approx(
+        F.unix_timestamp("fetched_at"), 0.5)).first()[0]).cast("timestamp"))
+    rest = snaps.exceptAll(first)
+    _land(first, "fetched_at", f"{root}/landing/a", 2)
+    args = (f"{root}/landing/*", f"{root}/store", f"{root}/ckpt")
+    intraday_stream.run_intraday_stream(spark, *args)
+    _land(rest, "fetched_at", f"{root}/landing/b", 2)
+    intraday_stream.run_intraday_stream(spark, *args)
+    intraday_stream.run_intraday_stream(spark, *args)
+    want = intraday.resample_intraday_bars(intraday.ingest_intraday_history(snaps), 5)
+    assert _sorted(intraday_stream.read_bars(spark, f"{root}/store")) == _sorted(want)
