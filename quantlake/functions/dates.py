@@ -44,3 +44,20 @@ def period_start(date_col: Column, period: str) -> Column:
     if period not in PERIOD_UNITS:
         raise ValueError(f"unknown period {period!r}; expected one of {tuple(PERIOD_UNITS)}")
     return F.trunc(date_col, PERIOD_UNITS[period])
+
+
+def utc_date(ts: Column) -> Column:
+    """Calendar date of an instant in UTC, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86400).cast("int"))
+
+
+def ntz_literal(value: dt.datetime) -> Column:
+    """A wall-clock timestamp literal without time zone (no session-zone shift)."""
+    return F.to_timestamp_ntz(F.lit(value.replace(tzinfo=None).isoformat(sep=" ")))
+
+
+def utc_instant(wall: Column) -> Column:
+    """The instant at which a UTC wall-clock ``timestamp_ntz`` occurs, as a timestamp."""
+    seconds = (F.unix_date(F.to_date(wall)).cast("bigint") * 86400
+               + F.hour(wall) * 3600 + F.minute(wall) * 60 + F.second(wall))
+    return F.timestamp_seconds(seconds)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quantlake.functions.dates import ntz_literal
 from quantlake.jobs._common import run_dir, table
 from quantlake.plans.maintenance import now_utc
 from quantlake.sources import csv_snapshots
@@ -23,6 +24,6 @@ def csv_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     prices = table(spark, data_dir, "stock_prices")
     root = run_dir(spark, "landing")
     path = csv_snapshots.write_csv_snapshots(
-        prices, root, "historical_max_1d", F.lit(now_utc()),
+        prices, root, "historical_max_1d", ntz_literal(now_utc()),
         F.coalesce(F.col("source"), F.lit("unknown")), SNAPSHOT_COLUMNS)
     return csv_snapshots.read_csv_snapshots(spark, path, SNAPSHOT_SCHEMA)

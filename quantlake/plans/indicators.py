@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quantlake.functions import numbers, signals
+from quantlake.functions.dates import ntz_literal
 from quantlake.operators.dedup import first_per_key
 from quantlake.operators.rolling import trailing, trailing_from_running, with_running_totals
 from quantlake.operators.series import over_series
@@ -185,7 +186,7 @@ def stock_metrics_build(prices: DataFrame, processed_at) -> DataFrame:
     return series.select(
         F.col("id"), "symbol", "date", "close", "ma_20", "ma_50", "ma_200", "rsi",
         F.col("volatility_20d").alias("volatility"),
-        F.lit(processed_at).cast("timestamp_ntz").alias("processed_at"))
+        ntz_literal(processed_at).alias("processed_at"))
 
 
 def return_statistics(prices: DataFrame) -> DataFrame:

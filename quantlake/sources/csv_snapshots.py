@@ -20,6 +20,8 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quantlake.functions.dates import utc_instant
+
 TIME_FORMAT = "yyyyMMdd_HHmmss"
 
 # Dataset names of landed extracts; history datasets also name a lookback
@@ -59,7 +61,8 @@ def write_csv_snapshots(df: DataFrame, root: str, dataset: str, at: Column,
                         source: Column | None = None, columns: list[str] | None = None) -> str:
     """Write one headed CSV file per (source, symbol, snapshot time) of ``df``.
 
-    ``at`` gives each row's snapshot time (UTC).  Returns ``root``; files land
+    ``at`` gives each row's snapshot time as a UTC wall-clock
+    ``timestamp_ntz`` (formatting it does not depend on the session zone).  Returns ``root``; files land
     in ``<root>/<source>/<dataset>/``.
     """
     spark = df.sparkSession
@@ -112,5 +115,6 @@ def read_csv_snapshots(spark: SparkSession, path: str, schema: str) -> DataFrame
             .withColumn("symbol", F.regexp_extract("_name", pattern, 1))
             .withColumn("dataset", F.regexp_extract("_name", pattern, 2))
             .withColumn("snapshot_at",
-                        F.to_timestamp(F.regexp_extract("_name", pattern, 3), TIME_FORMAT))
+                        utc_instant(F.to_timestamp_ntz(F.regexp_extract("_name", pattern, 3),
+                                                       F.lit(TIME_FORMAT))))
             .select("symbol", "dataset", "snapshot_at", *data_cols, "source"))

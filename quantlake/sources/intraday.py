@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quantlake.functions.dates import utc_date
 from quantlake.functions.numbers import nan_to_null
 from quantlake.operators.resample import epoch_bucket, ohlcv
 
@@ -42,7 +43,7 @@ def ingest_intraday_history(snapshots: DataFrame) -> DataFrame:
 
 def intraday_to_daily(minutes: DataFrame) -> DataFrame:
     """One daily bar per symbol and UTC calendar day from normalised minutes."""
-    days = minutes.withColumn("date", F.to_date("ts"))
+    days = minutes.withColumn("date", utc_date(F.col("ts")))
     return ohlcv(days, ["symbol", "date"], F.col("ts"), "minutes").select(
         "symbol", "date", "open", "high", "low", "close", "volume", "minutes")
 

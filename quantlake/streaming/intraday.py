@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quantlake import schemas
+from quantlake.functions.dates import utc_date
 from quantlake.sources import intraday
 
 
@@ -33,7 +34,7 @@ def merge_snapshot_batch(batch: DataFrame, batch_id: int, store: str, width: int
     spark = batch.sparkSession
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     minutes_path, bars_path = f"{store}/minutes", f"{store}/bars"
-    fresh = intraday.ingest_intraday_history(batch).withColumn("date", F.to_date("ts"))
+    fresh = intraday.ingest_intraday_history(batch).withColumn("date", utc_date(F.col("ts")))
     days = [r[0] for r in fresh.select("date").distinct().collect()]
     if not days:
         return
@@ -42,13 +43,13 @@ def merge_snapshot_batch(batch: DataFrame, batch_id: int, store: str, width: int
         stored = (spark.read.schema(schemas.MINUTE_BARS + ", date date").parquet(minutes_path)
                   .where(F.col("date").isin(days)))
         merged = intraday.ingest_intraday_history(
-            stored.drop("date").unionByName(fresh.drop("date"))).withColumn("date", F.to_date("ts"))
+            stored.drop("date").unionByName(fresh.drop("date"))).withColumn("date", utc_date(F.col("ts")))
     staging = f"{store}/_staging/batch_id={batch_id}"
     merged.write.mode("overwrite").parquet(staging)
     staged = spark.read.schema(schemas.MINUTE_BARS + ", date date").parquet(staging)
     staged.hint("rebalance", "date").write.mode("overwrite").partitionBy("date").parquet(minutes_path)
     bars = intraday.resample_intraday_bars(staged.drop("date"), width).withColumn(
-        "date", F.to_date("bar_start"))
+        "date", utc_date(F.col("bar_start")))
     bars.hint("rebalance", "date").write.mode("overwrite").partitionBy("date").parquet(bars_path)
     _delete_own(spark, staging)
 

@@ -9,6 +9,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from quantlake import schemas
+from quantlake.functions.dates import ntz_literal
 from quantlake.session import new_run_dir
 from quantlake.sources import csv_snapshots, profiles, statements, wide
 
@@ -23,7 +24,7 @@ def test_csv_snapshot_round_trip_keeps_text_and_decimals(spark):
     df = spark.createDataFrame(rows, BAR_SCHEMA).withColumn("source", F.lit("primary_feed"))
     at = dt.datetime(2024, 1, 5, 13, 45, 7)
     path = csv_snapshots.write_csv_snapshots(df, new_run_dir(spark, "csv-test"), "historical_max_1d",
-                                             F.lit(at), F.col("source"),
+                                             ntz_literal(at), F.col("source"),
                                              ["date", "open", "high", "low", "close", "volume", "symbol"])
     back = csv_snapshots.read_csv_snapshots(spark, path, BAR_SCHEMA)
     got = sorted((r.symbol, r.dataset, r.snapshot_at, r.date, r.open, r.high, r.low, r.close, r.volume)
@@ -100,7 +101,7 @@ def test_named_files_and_partitioned_folders_both_read(spark):
     rows = [(dt.date(2024, 1, 2), Decimal("1"), Decimal("2"), Decimal("1"), Decimal("2"), 5, "A.PA")]
     df = spark.createDataFrame(rows, BAR_SCHEMA)
     root = new_run_dir(spark, "csv-test")
-    csv_snapshots.write_csv_snapshots(df, root, "daily_adjusted", F.lit(dt.datetime(2024, 1, 3)),
+    csv_snapshots.write_csv_snapshots(df, root, "daily_adjusted", ntz_literal(dt.datetime(2024, 1, 3)),
                                       F.lit("feed"))
     import os
     names = [n for n in os.listdir(f"{root}/feed/daily_adjusted") if not n.startswith(".")]
