@@ -18,6 +18,7 @@ PERIOD_UNITS = {"week": "week", "month": "month", "quarter": "quarter"}
 
 
 def as_date(value) -> dt.date:
+    """A ``datetime.date`` from a date, datetime or ISO text."""
     if isinstance(value, dt.datetime):
         return value.date()
     if isinstance(value, dt.date):

@@ -11,6 +11,7 @@ AS_OF = "2024-12-31"
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A delivered table of ``data_dir`` read with its declared schema."""
     return read_table(spark, data_dir, name)
 
 

@@ -9,12 +9,15 @@ from quantlake.sources import intraday
 
 
 def ingest_intraday_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One bar per symbol and minute from overlapping snapshots, newest winning."""
     return intraday.ingest_intraday_history(table(spark, data_dir, "intraday_bars"))
 
 
 def intraday_to_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily bars (UTC days) from the normalised minutes."""
     return intraday.intraday_to_daily(ingest_intraday_history(spark, data_dir))
 
 
 def resample_intraday_bars(spark: SparkSession, data_dir: str, width: int = 5) -> DataFrame:
+    """Fixed-width bars aligned to the Unix epoch from the normalised minutes."""
     return intraday.resample_intraday_bars(ingest_intraday_history(spark, data_dir), width)

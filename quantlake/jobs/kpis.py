@@ -9,34 +9,41 @@ from quantlake.plans import kpis
 
 
 def classify_companies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sector and region of every stored metric row (Unknown / Global when unclassified)."""
     return kpis.classify_companies(table(spark, data_dir, "stock_metrics"),
                                    table(spark, data_dir, "sector_map"))
 
 
 def kpi_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """KPI rows to insert for metric keys that have none yet (insert only)."""
     return kpis.kpi_refresh(table(spark, data_dir, "stock_metrics"),
                             table(spark, data_dir, "financial_kpis"),
                             table(spark, data_dir, "sector_map"))
 
 
 def financial_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest-date KPI dashboard with signals, volatility, sector rank and percentile."""
     return kpis.financial_dashboard(table(spark, data_dir, "financial_kpis"),
                                     table(spark, data_dir, "stock_prices"))
 
 
 def sector_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Company count, mean revenue, margin and risk, and margin dispersion per sector and date."""
     return kpis.sector_comparison(table(spark, data_dir, "financial_kpis"))
 
 
 def approx_sector_symbol_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct companies per sector and date from mergeable sketches."""
     return kpis.approx_sector_symbol_count(table(spark, data_dir, "financial_kpis"))
 
 
 def fundamental_kpis(spark: SparkSession, data_dir: str, lag_days: int = 60) -> DataFrame:
+    """KPI revenue and margin filled from the income statement in force on each date."""
     return kpis.fundamental_kpis(table(spark, data_dir, "financial_kpis"),
                                  table(spark, data_dir, "statement_lines"), lag_days)
 
 
 def enrich_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name, sector and country of every price-table symbol from its newest profile."""
     return kpis.enrich_metadata(table(spark, data_dir, "stock_prices"),
                                 table(spark, data_dir, "company_profiles"))

@@ -12,30 +12,35 @@ PRICE_COLUMNS = [f.split(" ")[0] for f in schemas.STOCK_PRICES.split(", ")]
 
 
 def apply_retention(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
+    """The raw table rewritten without bars older than two years (year partitions)."""
     change = maintenance.run_apply_retention(spark, table(spark, data_dir, "stock_prices"),
                                              run_dir(spark, "stock_prices-retained"), as_of)
     return spark.read.parquet(change.path).select(*PRICE_COLUMNS)
 
 
 def cleanup(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
+    """Retention, deduplication, compaction and statistics of the raw table, as a new version."""
     change = maintenance.run_cleanup(spark, table(spark, data_dir, "stock_prices"),
                                      run_dir(spark, "stock_prices-cleaned"), as_of)
     return spark.read.parquet(change.path)
 
 
 def cluster_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw table laid out by year and sorted by symbol and date in each file."""
     path = maintenance.run_cluster_table(spark, table(spark, data_dir, "stock_prices"),
                                          run_dir(spark, "stock_prices-clustered"))
     return spark.read.parquet(path).select(*PRICE_COLUMNS, "year")
 
 
 def compact_and_analyze(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row counts before and after compacting and analysing the three stored tables."""
     tables = {name: table(spark, data_dir, name)
               for name in ("stock_prices", "stock_metrics", "financial_kpis")}
     return maintenance.run_compact_and_analyze(spark, tables, run_dir(spark, "compacted"))
 
 
 def backfill_moving_averages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The metrics table with missing averages recomputed from raw prices."""
     path = maintenance.run_backfill(spark, table(spark, data_dir, "stock_metrics"),
                                     table(spark, data_dir, "stock_prices"),
                                     run_dir(spark, "stock_metrics-backfilled"))
@@ -43,10 +48,12 @@ def backfill_moving_averages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incomplete_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored metric rows lacking any moving average, with how many are missing."""
     return maintenance.incomplete_metrics(table(spark, data_dir, "stock_metrics"))
 
 
 def publish_weekly_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weekly report stored partitioned by week and read back."""
     path = maintenance.run_publish_weekly_report(spark, table(spark, data_dir, "stock_metrics"),
                                                  run_dir(spark, "weekly_report"))
     return spark.read.parquet(path).select(

@@ -13,20 +13,25 @@ def _payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def payload_triage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Status (ok or rejection reason) of every landed daily-series payload."""
     return payloads.payload_triage(_payloads(spark, data_dir))
 
 
 def ingest_daily_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed daily bars of the usable payloads."""
     return payloads.ingest_daily_payloads(_payloads(spark, data_dir))
 
 
 def adjust_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payload bars scaled to the adjusted-close basis."""
     return payloads.adjust_prices(payloads.ingest_daily_payloads(_payloads(spark, data_dir)))
 
 
 def corporate_actions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dividend and split events carried by the payloads, with fetch counts."""
     return payloads.corporate_actions(payloads.ingest_daily_payloads(_payloads(spark, data_dir)))
 
 
 def missing_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requested symbols that never received a usable, non-empty series."""
     return payloads.missing_extracts(_payloads(spark, data_dir))

@@ -10,11 +10,13 @@ from quantlake.plans import selection
 
 
 def lookback_period(spark: SparkSession, data_dir: str, period: str = "3mo", as_of=AS_OF) -> DataFrame:
+    """Raw bars of a named lookback period ending on the as-of date."""
     return selection.lookback_period(table(spark, data_dir, "stock_prices"), period, as_of)
 
 
 def date_range(spark: SparkSession, data_dir: str, start="2023-03-01", end="2023-07-01",
                as_of=AS_OF) -> DataFrame:
+    """Raw bars in [start, end), or the year to the as-of date when a bound is missing."""
     return selection.date_range(table(spark, data_dir, "stock_prices"), start, end, as_of)
 
 
@@ -26,12 +28,15 @@ def select_symbols(spark: SparkSession, data_dir: str, sector: str = "Technology
 
 
 def preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first five deduplicated bars by symbol and date."""
     return selection.preview(table(spark, data_dir, "stock_prices"))
 
 
 def compact_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest 100 deduplicated bars of each symbol."""
     return selection.compact_history(table(spark, data_dir, "stock_prices"))
 
 
 def resample_daily_bars(spark: SparkSession, data_dir: str, period: str = "week") -> DataFrame:
+    """Weekly, monthly or quarterly OHLCV bars from deduplicated daily bars."""
     return selection.resample_daily_bars(table(spark, data_dir, "stock_prices"), period)

@@ -9,12 +9,15 @@ from quantlake.sources import profiles, statements
 
 
 def parse_company_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted company snapshots as text attribute maps."""
     return profiles.parse_company_profiles(table(spark, data_dir, "company_profiles"))
 
 
 def normalize_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Newest value of each statement line item and period."""
     return statements.normalize_statements(table(spark, data_dir, "statement_lines"))
 
 
 def statement_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Statements with one column per period end."""
     return statements.statement_matrix(table(spark, data_dir, "statement_lines"))

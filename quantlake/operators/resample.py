@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 
 def ohlcv(bars: DataFrame, keys: list, order: Column, count_name: str) -> DataFrame:
+    """Open (first by ``order``), high, low, close (last), summed volume and a row count per ``keys``."""
     return bars.groupBy(*keys).agg(
         F.min_by("open", order).alias("open"),
         F.max("high").alias("high"),

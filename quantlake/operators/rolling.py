@@ -17,10 +17,12 @@ from pyspark.sql import functions as F
 
 
 def running(w: WindowSpec) -> WindowSpec:
+    """Frame from the first row of the partition to the current row."""
     return w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
 def trailing(w: WindowSpec, n: int) -> WindowSpec:
+    """Frame of the current row and the ``n - 1`` rows before it."""
     return w.rowsBetween(1 - n, Window.currentRow)
 
 

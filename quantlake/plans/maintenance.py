@@ -116,6 +116,7 @@ def run_cleanup(spark: SparkSession, prices: DataFrame, target: str, as_of="2024
 
 
 def run_deduplicate(spark: SparkSession, prices: DataFrame, target: str) -> TableChange:
+    """Rewrite the raw table without repeated keys and report how many rows went."""
     before = prices.count()
     store.write_table(quality.deduplicate_prices(prices), target, sort_within=["symbol", "date"])
     after = spark.read.parquet(target).count()
@@ -164,6 +165,7 @@ def run_publish_weekly_report(spark: SparkSession, metrics: DataFrame, target: s
 
 
 def now_utc() -> dt.datetime:
+    """The current UTC wall-clock time to the second."""
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
 
 

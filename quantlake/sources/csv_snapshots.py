@@ -42,12 +42,14 @@ _CSV_OPTIONS = {
 
 
 def dataset_pattern() -> str:
+    """Regular expression splitting a snapshot name into symbol, dataset and time."""
     history = (f"historical_(?:{'|'.join(HISTORY_PERIODS)})_(?:{'|'.join(HISTORY_INTERVALS)})")
     names = "|".join([*FIXED_DATASETS, history])
     return rf"^(.+?)_({names})_([0-9]{{8}}_[0-9]{{6}})$"
 
 
 def snapshot_name(symbol: Column, dataset: str, at: Column) -> Column:
+    """The snapshot name ``<symbol>_<dataset>_<yyyyMMdd_HHmmss>``."""
     return F.concat_ws("_", symbol, F.lit(dataset), F.date_format(at, TIME_FORMAT))
 
 

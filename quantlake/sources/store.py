@@ -72,4 +72,5 @@ def analyze(spark: SparkSession, table: str) -> None:
 
 
 def unique_name(prefix: str) -> str:
+    """A catalog-safe name with a random suffix, for tables made in this run."""
     return f"{prefix}_{uuid.uuid4().hex[:8]}"

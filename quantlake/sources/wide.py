@@ -11,6 +11,7 @@ FIELDS = ("open", "high", "low", "close", "volume")
 
 
 def column_name(ticker: str, field: str) -> str:
+    """Column of ``field`` for ``ticker`` in a wide frame."""
     return f"{ticker}_{field}"
 
 

@@ -31,6 +31,7 @@ def _delete_own(spark: SparkSession, path: str) -> None:
 
 
 def merge_snapshot_batch(batch: DataFrame, batch_id: int, store: str, width: int = 5) -> None:
+    """Merge one micro-batch of snapshots into the minute store and rewrite the touched days of the bar table."""
     spark = batch.sparkSession
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     minutes_path, bars_path = f"{store}/minutes", f"{store}/bars"
@@ -56,6 +57,7 @@ def merge_snapshot_batch(batch: DataFrame, batch_id: int, store: str, width: int
 
 def run_intraday_stream(spark: SparkSession, landing: str, store: str, checkpoint: str,
                         width: int = 5, files_per_batch: int = 1, available_now: bool = True):
+    """Start (and with ``available_now`` run to completion) the snapshot stream."""
     stream = (spark.readStream.schema(schemas.INTRADAY_BARS)
               .option("maxFilesPerTrigger", files_per_batch).parquet(landing))
     writer = (stream.writeStream
@@ -69,6 +71,7 @@ def run_intraday_stream(spark: SparkSession, landing: str, store: str, checkpoin
 
 
 def read_bars(spark: SparkSession, store: str) -> DataFrame:
+    """The maintained bar table."""
     schema = ("symbol string, bar_start timestamp, open double, high double, low double, "
               "close double, volume bigint, minutes bigint, date date")
     return spark.read.schema(schema).parquet(f"{store}/bars").drop("date")

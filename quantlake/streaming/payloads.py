@@ -38,9 +38,11 @@ def run_payload_stream(spark: SparkSession, landing: str, bars_path: str, reject
 
 
 def read_bars(spark: SparkSession, bars_path: str) -> DataFrame:
+    """Bars written by the payload stream."""
     return spark.read.schema(schemas.PAYLOAD_BARS + ", batch_id bigint").parquet(bars_path).drop("batch_id")
 
 
 def read_rejects(spark: SparkSession, rejects_path: str) -> DataFrame:
+    """Payloads the stream quarantined, with the reason."""
     return (spark.read.schema("fetch_id bigint, symbol string, reason string, batch_id bigint")
             .parquet(rejects_path).drop("batch_id"))
