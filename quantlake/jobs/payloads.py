@@ -35,3 +35,8 @@ def corporate_actions(spark: SparkSession, data_dir: str) -> DataFrame:
 def missing_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requested symbols that never received a usable, non-empty series."""
     return payloads.missing_extracts(_payloads(spark, data_dir))
+
+
+def payload_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantined payloads with the reason each was refused."""
+    return payloads.payload_rejects(_payloads(spark, data_dir))

@@ -13,6 +13,11 @@ def parse_company_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.parse_company_profiles(table(spark, data_dir, "company_profiles"))
 
 
+def profile_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Company snapshots refused by the parser, with the reason."""
+    return profiles.rejected_profiles(table(spark, data_dir, "company_profiles"))
+
+
 def normalize_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Newest value of each statement line item and period."""
     return statements.normalize_statements(table(spark, data_dir, "statement_lines"))

@@ -85,3 +85,7 @@ SELECT symbol, count(*) AS attempts, max(requested_at) AS last_requested_at,
   arg_max(status, (requested_at, fetch_id)) AS last_status
 FROM u GROUP BY symbol HAVING NOT bool_or(coalesce(usable, false))
 """
+
+PAYLOAD_REJECTS_SQL = f"""
+SELECT fetch_id, symbol, status AS reason FROM ({TRIAGE_SQL}) WHERE status <> 'ok'
+"""

@@ -88,3 +88,17 @@ m AS (SELECT rid, map_from_entries(list(struct_pack(k := k, v := v))) AS attribu
 SELECT ok.symbol, ok.source, ok.fetched_at, coalesce(m.attributes, MAP {}) AS attributes
 FROM ok LEFT JOIN m ON m.rid = ok.rid
 """
+
+REJECTED_PROFILES_SQL = """
+WITH r AS (
+  SELECT symbol, source, fetched_at,
+         CASE WHEN json_valid(profile) AND json_type(profile) = 'OBJECT'
+              THEN json_keys(profile) END AS ks
+  FROM company_profiles)
+SELECT symbol, source, fetched_at,
+  CASE WHEN ks IS NULL THEN 'invalid_json'
+       WHEN len(ks) = 0 THEN 'empty'
+       ELSE 'error_message' END AS reason
+FROM r
+WHERE ks IS NULL OR (source = 'overview' AND (len(ks) = 0 OR list_contains(ks, 'Error Message')))
+"""
