@@ -155,3 +155,12 @@ def test_exact_median_with_heavy_ties_and_small_groups(spark):
     for accuracy in (100, 13):
         got = exact_median(spread, "k", "v", accuracy).first()
         assert got.median == (e[9999] + e[10000]) / 2
+
+
+def test_sampled_hot_key_detection_finds_a_dominant_key(spark, monkeypatch):
+    from quantlake.operators import series
+    monkeypatch.setattr(series, "SAMPLE_FROM_ROWS", 1000)
+    monkeypatch.setattr(series, "SAMPLE_FRACTION", 0.05)
+    df = spark.range(60000).select(
+        F.when(F.col("id") < 20000, F.lit("HOT")).otherwise(F.col("id").cast("string")).alias("k"))
+    assert series.hot_keys(df, ["k"], 5000) == [("HOT",)]
