@@ -158,9 +158,9 @@ def run_publish_weekly_report(spark: SparkSession, metrics: DataFrame, target: s
     and leaves every other week's stored rows in place; a rerun over the same
     input writes the same rows again.
     """
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     report = reports.weekly_bars(metrics).hint("rebalance", "week_start")
-    (report.write.mode("overwrite").partitionBy("week_start").parquet(target))
+    (report.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("week_start").parquet(target))
     return target
 
 

@@ -24,7 +24,6 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.ansi.enabled": "true",
     "spark.sql.parquet.filterPushdown": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
 
 
@@ -47,7 +46,6 @@ def build_session(master: str = "local[*]", app_name: str = "quantlake",
 def apply_defaults(spark: SparkSession) -> None:
     """Set the runtime SQL settings the jobs depend on (idempotent)."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
 
 
 def shared_dir(spark: SparkSession) -> str:

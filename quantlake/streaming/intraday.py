@@ -33,7 +33,6 @@ def _delete_own(spark: SparkSession, path: str) -> None:
 def merge_snapshot_batch(batch: DataFrame, batch_id: int, store: str, width: int = 5) -> None:
     """Merge one micro-batch of snapshots into the minute store and rewrite the touched days of the bar table."""
     spark = batch.sparkSession
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     minutes_path, bars_path = f"{store}/minutes", f"{store}/bars"
     fresh = intraday.ingest_intraday_history(batch).withColumn("date", utc_date(F.col("ts")))
     days = [r[0] for r in fresh.select("date").distinct().collect()]
@@ -48,10 +47,12 @@ def merge_snapshot_batch(batch: DataFrame, batch_id: int, store: str, width: int
     staging = f"{store}/_staging/batch_id={batch_id}"
     merged.write.mode("overwrite").parquet(staging)
     staged = spark.read.schema(schemas.MINUTE_BARS + ", date date").parquet(staging)
-    staged.hint("rebalance", "date").write.mode("overwrite").partitionBy("date").parquet(minutes_path)
+    (staged.hint("rebalance", "date").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(minutes_path))
     bars = intraday.resample_intraday_bars(staged.drop("date"), width).withColumn(
         "date", utc_date(F.col("bar_start")))
-    bars.hint("rebalance", "date").write.mode("overwrite").partitionBy("date").parquet(bars_path)
+    (bars.hint("rebalance", "date").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(bars_path))
     _delete_own(spark, staging)
 
 
