@@ -40,3 +40,9 @@ def compact_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def resample_daily_bars(spark: SparkSession, data_dir: str, period: str = "week") -> DataFrame:
     """Weekly, monthly or quarterly OHLCV bars from deduplicated daily bars."""
     return selection.resample_daily_bars(table(spark, data_dir, "stock_prices"), period)
+
+
+def history_request(spark: SparkSession, data_dir: str, period: str = "1y",
+                    interval: str = "1wk", as_of=AS_OF) -> DataFrame:
+    """Weekly bars of the year to the as-of date, as a history request names them."""
+    return selection.history_request(table(spark, data_dir, "stock_prices"), period, interval, as_of)

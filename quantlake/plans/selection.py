@@ -78,6 +78,28 @@ def resample_daily_bars(prices: DataFrame, period: str = "week") -> DataFrame:
         "symbol", "period_start", "open", "high", "low", "close", "volume", "days")
 
 
+def history_request(daily: DataFrame, period: str = "1y", interval: str = "1wk",
+                    as_of="2024-12-31", minutes: DataFrame | None = None) -> DataFrame:
+    """Bars of a history request: a named lookback period ending on ``as_of``, then an interval.
+
+    Daily intervals (1d, 5d, 1wk, 1mo, 3mo) come from deduplicated daily bars
+    (1d is the bars themselves); minute intervals from normalised minutes,
+    whose lookback is taken on the UTC calendar date of each minute.  The
+    period predicate is applied before any shuffle and reaches the scan.
+    """
+    if interval in MINUTE_INTERVALS:
+        from quantlake.functions.dates import utc_date
+        if minutes is None:
+            raise ValueError("minute intervals need normalised minutes")
+        recent = minutes.where(dates.lookback_filter(utc_date(F.col("ts")), period, as_of))
+        return resample_bars(recent, None, interval)
+    recent = lookback_period(daily, period, as_of)
+    if interval == "1d":
+        return first_per_key(recent.select(*BAR_COLUMNS), ["symbol", "date"],
+                             [F.col("id").asc()]).select(*BAR_COLUMNS)
+    return resample_bars(None, recent, interval)
+
+
 # Reference SQL (DuckDB dialect, tables as views) for the default parameters.
 
 DEDUPLICATED_PRICES_SQL = """
@@ -111,6 +133,15 @@ SELECT id, symbol, date, open, high, low, close, volume FROM (
   FROM ({DEDUPLICATED_PRICES_SQL})) WHERE pos <= 100
 """
 
+HISTORY_REQUEST_SQL = f"""
+SELECT symbol, CAST(date_trunc('week', date) AS DATE) AS period_start,
+  arg_min_null(open, date) AS open, max(high) AS high, min(low) AS low,
+  arg_max_null(close, date) AS close, sum(volume) AS volume, count(*) AS days
+FROM ({DEDUPLICATED_PRICES_SQL})
+WHERE date > DATE '2024-12-31' - INTERVAL 12 MONTH AND date <= DATE '2024-12-31'
+GROUP BY symbol, period_start
+"""
+
 RESAMPLE_DAILY_BARS_SQL = f"""
 SELECT symbol, CAST(date_trunc('week', date) AS DATE) AS period_start,
   arg_min_null(open, date) AS open, max(high) AS high, min(low) AS low,

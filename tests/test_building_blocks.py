@@ -56,3 +56,12 @@ def test_hourly_equals_sixty_minutes(spark, sf):
     a = selection.resample_bars(minutes, None, "1h").collect()
     b = selection.resample_bars(minutes, None, "60m").collect()
     assert sorted(map(str, a)) == sorted(map(str, b))
+
+
+@pytest.mark.parametrize("period,interval", [("1mo", "1d"), ("6mo", "5d"), ("ytd", "1mo"),
+                                             ("max", "3mo"), ("5d", "15m"), ("1d", "1h")])
+def test_history_requests(spark, sf, period, interval):
+    minutes = intraday.ingest_intraday_history(read_table(spark, sf, "intraday_bars"))
+    daily = read_table(spark, sf, "stock_prices")
+    out = selection.history_request(daily, period, interval, "2024-12-31", minutes)
+    assert out.count() > 0
