@@ -74,9 +74,10 @@ def financial_dashboard(kpis: DataFrame, prices: DataFrame) -> DataFrame:
     200 dates of each symbol before the windows: frames are trailing and at
     most 200 rows long, so nothing older or later can change that day's
     values.  The cut is a top-k per symbol that Spark applies map-side, so
-    only about 200 rows per symbol reach the shuffle however long the history.  Ranks are taken
-    after the joins and the date filter: NULL margins rank first within a
-    sector and NULL volatility sorts last in the percentile.
+    only about 200 rows per symbol reach the shuffle however long the
+    history.  Ranks are taken after the joins and the date filter: NULL
+    margins rank first within a sector and NULL volatility sorts last in the
+    percentile, which runs over one row per company of that day.
     """
     d = latest_date(kpis)
     today = kpis.where(F.col("date") == d)

@@ -49,8 +49,9 @@ def backfill_moving_averages(metrics: DataFrame, prices: DataFrame) -> DataFrame
     """Recompute all three averages from raw prices where any stored one is missing.
 
     Only incomplete rows are joined to the recomputed averages, and averages
-    are recomputed only for symbols with a backlog; complete rows pass through
-    untouched, so the join's shuffle carries the backlog, not the table.  A matched incomplete row takes all three recomputed values (even
+    are recomputed only for symbols with a backlog; complete rows pass
+    through untouched, so the join's shuffle carries the backlog, not the
+    table.  A matched incomplete row takes all three recomputed values (even
     NULL ones); unmatched rows and every other column stay as stored.
     """
     cols = metrics.columns

@@ -157,7 +157,10 @@ DAILY_INTERVALS = {"1wk": "week", "1mo": "month", "3mo": "quarter"}
 
 
 def resample_bars(minutes: DataFrame | None, daily: DataFrame | None, interval: str) -> DataFrame:
-    """Bars at a named interval: 1m-90m and 1h from minutes, 1d from minutes, 5d, 1wk, 1mo, 3mo from daily bars.
+    """Bars at a named interval.
+
+    1m-90m and 1h come from normalised minutes, 1d from minutes as UTC days,
+    and 5d, 1wk, 1mo and 3mo from daily bars.
 
     ``5d`` buckets are five calendar days counted from 1970-01-01, like the
     minute widths; weeks start on Monday.

@@ -31,7 +31,10 @@ def _delete_own(spark: SparkSession, path: str) -> None:
 
 
 def merge_snapshot_batch(batch: DataFrame, batch_id: int, store: str, width: int = 5) -> None:
-    """Merge one micro-batch of snapshots into the minute store and rewrite the touched days of the bar table."""
+    """Merge one micro-batch of snapshots into the minute store.
+
+    The bars of the days the batch touched are then rewritten.
+    """
     spark = batch.sparkSession
     minutes_path, bars_path = f"{store}/minutes", f"{store}/bars"
     fresh = intraday.ingest_intraday_history(batch).withColumn("date", utc_date(F.col("ts")))

@@ -88,7 +88,8 @@ def test_rsi_first_value_on_row_15(spark):
 
 
 def test_lowest_id_wins_and_windows_share_one_exchange(spark):
-    rows = [(7, "A", dt.date(2024, 1, 2), Decimal("2"), None, None, Decimal("2"), 1, "manual", dt.datetime(2024, 1, 3)),
+    rows = [(7, "A", dt.date(2024, 1, 2), Decimal("2"), None, None, Decimal("2"), 1, "manual",
+             dt.datetime(2024, 1, 3)),
             (3, "A", dt.date(2024, 1, 2), Decimal("1"), None, None, Decimal("1"), 1, "primary_feed", dt.datetime(2024, 1, 3))]
     df = spark.createDataFrame(rows, schemas.STOCK_PRICES)
     assert [r.close for r in indicators.price_trends(df).collect()] == [Decimal("1.000000")]
