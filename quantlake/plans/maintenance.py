@@ -134,6 +134,20 @@ def run_cluster_table(spark: SparkSession, prices: DataFrame, target: str) -> st
     return store.write_table(laid, target, partition_by=["year"], sort_within=["symbol", "date"])
 
 
+def run_bucketed_layout(spark: SparkSession, df: DataFrame, table: str, path: str,
+                        buckets: int, keys=("symbol", "date")) -> str:
+    """Store ``df`` as a catalog table bucketed and sorted by ``keys``.
+
+    Tables bucketed on the same keys with the same bucket count join on those
+    keys without a shuffle of either side (for example the stored metrics and
+    KPI tables on (symbol, date)), which a daily KPI refresh or backfill
+    repeats over the whole history.
+    """
+    (df.write.mode("overwrite").bucketBy(buckets, *keys).sortBy(*keys)
+     .option("path", path).saveAsTable(table))
+    return table
+
+
 def run_compact_and_analyze(spark: SparkSession, tables: dict, target_root: str) -> DataFrame:
     """Rewrite each table into fewer, larger files and compute column statistics."""
     rows = []

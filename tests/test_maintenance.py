@@ -85,3 +85,23 @@ def test_publish_weekly_report_replaces_only_present_weeks(spark, sf):
     recent = metrics.where(F.col("date") >= "2024-06-01")
     maintenance.run_publish_weekly_report(spark, recent, target)
     assert sorted(map(str, spark.read.parquet(target).collect())) == first
+
+
+def test_bucketed_tables_join_without_a_shuffle(spark, sf):
+    from quantlake.plans import kpis
+    from quantlake.sources.store import unique_name
+    root = new_run_dir(spark, "bucket-test")
+    m = maintenance.run_bucketed_layout(spark, read_table(spark, sf, "stock_metrics"),
+                                        unique_name("metrics"), f"{root}/m", 4)
+    k = maintenance.run_bucketed_layout(spark, read_table(spark, sf, "financial_kpis"),
+                                        unique_name("kpis"), f"{root}/k", 4)
+    joined = spark.table(m).join(spark.table(k).select("symbol", "date"), ["symbol", "date"], "left_anti")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "SortMergeJoin" in plan and "Exchange hashpartitioning" not in plan
+    assert joined.count() == kpis.kpi_refresh(read_table(spark, sf, "stock_metrics"),
+                                              read_table(spark, sf, "financial_kpis"),
+                                              read_table(spark, sf, "sector_map")).count()
