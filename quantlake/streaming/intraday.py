@@ -1,9 +1,9 @@
 """Continuously maintained intraday bars from landing snapshots.
 
-Each micro-batch merges its minutes into a minute store partitioned by date
-(newest snapshot wins, as in batch normalisation) and recomputes the bars of
-the dates it touched, replacing those date partitions of the bar table: an
-upsert by partition rewrite.  Merged minutes are staged first, because a plan
+Each micro-batch merges its minutes into a minute store partitioned by UTC
+day and symbol bucket (newest snapshot wins, as in batch normalisation) and
+recomputes the bars of the partitions it touched, replacing those partitions
+of the bar table: an upsert by partition rewrite.  Merged minutes are staged first, because a plan
 must not overwrite the partitions it reads.  Replaying a batch gives the same
 minutes and bars, so restarts neither lose nor repeat rows.
 """
@@ -30,32 +30,47 @@ def _delete_own(spark: SparkSession, path: str) -> None:
     p.getFileSystem(spark._jsc.hadoopConfiguration()).delete(p, True)
 
 
+# Symbols are spread over this many buckets inside each day, so a batch
+# rewrites only the (day, bucket) partitions of the symbols it carries.
+SYMBOL_BUCKETS = 64
+PARTS = ["date", "bucket"]
+
+
+def _placed(df: DataFrame, ts: str) -> DataFrame:
+    return df.withColumns({"date": utc_date(F.col(ts)),
+                           "bucket": F.pmod(F.xxhash64("symbol"), F.lit(SYMBOL_BUCKETS)).cast("int")})
+
+
 def merge_snapshot_batch(batch: DataFrame, batch_id: int, store: str, width: int = 5) -> None:
     """Merge one micro-batch of snapshots into the minute store.
 
-    The bars of the days the batch touched are then rewritten.
+    Minutes and bars are partitioned by UTC day and symbol bucket; the batch
+    reads and rewrites only the (day, bucket) partitions of the symbols and
+    days it carries.
     """
     spark = batch.sparkSession
     minutes_path, bars_path = f"{store}/minutes", f"{store}/bars"
-    fresh = intraday.ingest_intraday_history(batch).withColumn("date", utc_date(F.col("ts")))
-    days = [r[0] for r in fresh.select("date").distinct().collect()]
-    if not days:
+    fresh = _placed(intraday.ingest_intraday_history(batch), "ts")
+    touched = [(r[0], r[1]) for r in fresh.select(*PARTS).distinct().collect()]
+    if not touched:
         return
     merged = fresh
     if _exists(spark, minutes_path):
-        stored = (spark.read.schema(schemas.MINUTE_BARS + ", date date").parquet(minutes_path)
-                  .where(F.col("date").isin(days)))
-        merged = intraday.ingest_intraday_history(
-            stored.drop("date").unionByName(fresh.drop("date"))).withColumn("date", utc_date(F.col("ts")))
+        hit = F.lit(False)
+        for day, bucket in touched:
+            hit = hit | ((F.col("date") == F.lit(day)) & (F.col("bucket") == F.lit(bucket)))
+        stored = (spark.read.schema(schemas.MINUTE_BARS + ", date date, bucket int")
+                  .parquet(minutes_path).where(hit))
+        merged = _placed(intraday.ingest_intraday_history(
+            stored.drop(*PARTS).unionByName(fresh.drop(*PARTS))), "ts")
     staging = f"{store}/_staging/batch_id={batch_id}"
     merged.write.mode("overwrite").parquet(staging)
-    staged = spark.read.schema(schemas.MINUTE_BARS + ", date date").parquet(staging)
-    (staged.hint("rebalance", "date").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(minutes_path))
-    bars = intraday.resample_intraday_bars(staged.drop("date"), width).withColumn(
-        "date", utc_date(F.col("bar_start")))
-    (bars.hint("rebalance", "date").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(bars_path))
+    staged = spark.read.schema(schemas.MINUTE_BARS + ", date date, bucket int").parquet(staging)
+    (staged.hint("rebalance", *PARTS).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(*PARTS).parquet(minutes_path))
+    bars = _placed(intraday.resample_intraday_bars(staged.drop(*PARTS), width), "bar_start")
+    (bars.hint("rebalance", *PARTS).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(*PARTS).parquet(bars_path))
     _delete_own(spark, staging)
 
 
@@ -77,5 +92,5 @@ def run_intraday_stream(spark: SparkSession, landing: str, store: str, checkpoin
 def read_bars(spark: SparkSession, store: str) -> DataFrame:
     """The maintained bar table."""
     schema = ("symbol string, bar_start timestamp, open double, high double, low double, "
-              "close double, volume bigint, minutes bigint, date date")
-    return spark.read.schema(schema).parquet(f"{store}/bars").drop("date")
+              "close double, volume bigint, minutes bigint, date date, bucket int")
+    return spark.read.schema(schema).parquet(f"{store}/bars").drop(*PARTS)
