@@ -143,7 +143,7 @@ def run_bucketed_layout(spark: SparkSession, df: DataFrame, table: str, path: st
     KPI tables on (symbol, date)), which a daily KPI refresh or backfill
     repeats over the whole history.
     """
-    (df.write.mode("overwrite").bucketBy(buckets, *keys).sortBy(*keys)
+    (df.write.mode("errorifexists").bucketBy(buckets, *keys).sortBy(*keys)
      .option("path", path).saveAsTable(table))
     return table
 

@@ -8,7 +8,6 @@ a fresh folder of its own (as in tests).
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -67,9 +66,10 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def new_run_dir(spark: SparkSession, name: str) -> str:
-    """A fresh, uniquely named folder under the shared folder for one run."""
+    """A fresh, uniquely named (not yet existing) folder under the shared folder for one run.
+
+    Writers create it; because the name is new, a write never replaces data
+    that this run did not make.
+    """
     base = shared_dir(spark).rstrip("/")
-    path = f"{base}/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
-    return path
+    return f"{base}/{name}-{uuid.uuid4().hex[:12]}"

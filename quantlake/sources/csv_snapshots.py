@@ -74,7 +74,7 @@ def write_csv_snapshots(df: DataFrame, root: str, dataset: str, at: Column,
                        (source if source is not None else F.lit("unknown")).alias("source"),
                        snapshot_name(F.col("symbol"), dataset, at).alias("snapshot"))
     staging = f"{root}/_staging-{uuid.uuid4().hex[:12]}"
-    (staged.repartition("source", "snapshot").write.mode("overwrite")
+    (staged.repartition("source", "snapshot").write.mode("errorifexists")
      .partitionBy("source", "snapshot").options(**_CSV_OPTIONS).csv(staging))
     jvm, base, fs = _fs(spark, staging)
     unescape = jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.unescapePathName

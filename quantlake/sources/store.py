@@ -18,8 +18,8 @@ TARGET_FILE_BYTES = 128 * 1024 * 1024
 
 
 def write_table(df: DataFrame, path: str, partition_by=None, sort_within=None,
-                mode: str = "overwrite", files: int | None = None) -> str:
-    """Write ``df`` as Parquet at ``path``.
+                mode: str = "errorifexists", files: int | None = None) -> str:
+    """Write ``df`` as Parquet at ``path`` (a new folder unless ``mode`` says otherwise).
 
     ``files`` sets the number of output files (a round-robin shuffle into
     evenly sized files), ``sort_within`` the order inside each file.
@@ -61,7 +61,6 @@ def file_count_for(df: DataFrame, target_bytes: int = TARGET_FILE_BYTES) -> int:
 def register_path(spark: SparkSession, name: str, path: str) -> str:
     """Register a Parquet folder as a catalog table (for statistics and SQL)."""
     safe = re.sub(r"[^A-Za-z0-9_]", "_", name)
-    spark.sql(f"DROP TABLE IF EXISTS {safe}")
     spark.catalog.createTable(safe, path=path, source="parquet")
     return safe
 
