@@ -42,6 +42,27 @@ def build_session(master: str = "local[*]", app_name: str = "quantlake",
     return spark
 
 
+def cluster_settings(total_cores: int, executor_memory_gb: int = 16) -> dict:
+    """Settings for a large cluster, sized from its total executor cores.
+
+    Shuffle partitions start at three per core so that a stage's tasks stay
+    small enough to sort and aggregate without spilling much; AQE then merges
+    partitions towards the advisory size and splits skewed ones.  File splits
+    of 256 MB keep scan task counts manageable on very large tables.
+    """
+    return {
+        **SESSION_DEFAULTS,
+        "spark.sql.shuffle.partitions": str(max(200, 3 * total_cores)),
+        "spark.sql.files.maxPartitionBytes": "256m",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+        "spark.sql.autoBroadcastJoinThreshold": "64m",
+        "spark.executor.memory": f"{executor_memory_gb}g",
+        "spark.ui.enabled": "false",
+    }
+
+
 def apply_defaults(spark: SparkSession) -> None:
     """Set the runtime SQL settings the jobs depend on (idempotent)."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
