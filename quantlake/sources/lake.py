@@ -8,13 +8,17 @@ two ways only:
   same batch again replaces that folder, so a retried batch never duplicates.
 * publish: a whole new version goes to ``<root>/<table>/version=<id>``; the
   newest version whose write committed (``_SUCCESS`` present) is current.
+* layer: a batch of replacement rows plus, per symbol, the first date it
+  replaces (``<table>_starts``).  Reading a layered table keeps a row unless a
+  later layer replaces its symbol from a date on or before the row's date, so
+  an update writes only the rows it changes (merge on read).
 
 Nothing is deleted: superseded versions stay until an operator expires them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quantlake import schemas
@@ -61,9 +65,10 @@ class Lake:
             return None
         return read_table(self.spark, self.seed_dir, name)
 
-    def appended(self, name: str, schema: str | None = None, exclude: str | None = None) -> DataFrame | None:
-        """Rows of the committed batches of ``name`` (optionally without one batch)."""
-        ids = [b for b in self.batches(name) if b != exclude]
+    def appended(self, name: str, schema: str | None = None, exclude: str | None = None,
+                 only: list[str] | None = None, keep_batch: bool = False) -> DataFrame | None:
+        """Rows of the committed batches of ``name`` (optionally without one, or only some)."""
+        ids = [b for b in self.batches(name) if b != exclude and (only is None or b in only)]
         if not ids:
             return None
         schema = schema or self._schema(name)
@@ -71,7 +76,44 @@ class Lake:
         reader = self.spark.read.option("basePath", self.path(name))
         if schema:
             reader = reader.schema(schema + ", batch string")
-        return reader.parquet(*paths).drop("batch")
+        rows = reader.parquet(*paths)
+        return rows if keep_batch else rows.drop("batch")
+
+    def layered(self, name: str, committed: list[str], schema: str | None = None) -> DataFrame | None:
+        """Current rows of a layered table, counting only the ``committed`` layers.
+
+        The replacement bounds form one small row per (symbol, layer); a
+        running minimum over later layers gives each layer's cut-off date,
+        joined to the rows with a size-checked broadcast.
+        """
+        from quantlake.operators.joins import small_side
+
+        base = self.seed(name)
+        layers = self.appended(name, schema, only=committed, keep_batch=True)
+        starts = self.appended(f"{name}_starts", "symbol string, _start date", only=committed,
+                               keep_batch=True)
+        parts = []
+        if base is not None:
+            parts.append(base.withColumn("batch", F.lit("")))
+        if layers is not None:
+            parts.append(layers)
+        if not parts:
+            return None
+        rows = parts[0]
+        for p in parts[1:]:
+            rows = rows.unionByName(p)
+        if starts is None:
+            return rows.drop("batch")
+        symbols = starts.select("symbol").distinct().withColumns(
+            {"batch": F.lit(""), "_start": F.lit(None).cast("date")})
+        bounds = starts.select("symbol", "batch", "_start").unionByName(symbols)
+        later = (Window.partitionBy("symbol").orderBy(F.col("batch").desc())
+                 .rowsBetween(Window.unboundedPreceding, -1))
+        cuts = bounds.groupBy("symbol", "batch").agg(F.min("_start").alias("_own")).select(
+            "symbol", "batch", F.min("_own").over(later).alias("_cut"))
+        kept = rows.join(small_side(cuts), ["symbol", "batch"], "left").where(
+            F.col("_cut").isNull() | (F.col("date") < F.col("_cut")))
+        return kept.drop("batch", "_cut")
 
     def table(self, name: str, schema: str | None = None, exclude_batch: str | None = None,
               before_version: str | None = None) -> DataFrame | None:
@@ -98,6 +140,11 @@ class Lake:
         df.write.mode("overwrite").parquet(target)
         return target
 
+    def append_layer(self, rows: DataFrame, starts: DataFrame, name: str, batch: str) -> None:
+        """Write replacement ``rows`` and their per-symbol first replaced date (``_start``)."""
+        self.append(rows, name, batch)
+        self.append(starts.select("symbol", "_start"), f"{name}_starts", batch)
+
     def publish(self, df: DataFrame, name: str, version: str) -> str:
         target = f"{self.path(name)}/version={version}"
         df.write.mode("overwrite").parquet(target)

@@ -164,3 +164,30 @@ def test_intraday_stream_restart_adds_later_snapshots(spark, sf):
     intraday_stream.run_intraday_stream(spark, *args)
     want = intraday.resample_intraday_bars(intraday.ingest_intraday_history(snaps), 5)
     assert _sorted(intraday_stream.read_bars(spark, f"{root}/store")) == _sorted(want)
+
+
+def test_layers_replace_rows_from_their_start_date(spark):
+    from quantlake import schemas
+    from decimal import Decimal
+    seed = new_run_dir(spark, "seed-test")
+    d = [dt.date(2024, 1, i) for i in range(1, 7)]
+
+    def rows(symbol, days, value):
+        return [(i, symbol, day, Decimal(value), None, None, None, None, None, RUN_TS)
+                for i, day in enumerate(days)]
+    spark.createDataFrame(rows("A", d, "1") + rows("B", d, "1"), schemas.STOCK_METRICS) \
+        .write.parquet(f"{seed}/stock_metrics.parquet")
+    lake = Lake(spark, new_run_dir(spark, "lake-test"), seed_dir=seed)
+    starts = "symbol string, _start date"
+    lake.append_layer(spark.createDataFrame(rows("A", d[2:], "2"), schemas.STOCK_METRICS),
+                      spark.createDataFrame([("A", d[2])], starts), "stock_metrics", "000001")
+    lake.append_layer(spark.createDataFrame(rows("B", d[4:], "3"), schemas.STOCK_METRICS),
+                      spark.createDataFrame([("B", d[4])], starts), "stock_metrics", "000002")
+    lake.append_layer(spark.createDataFrame(rows("A", d, "9"), schemas.STOCK_METRICS),
+                      spark.createDataFrame([("A", d[0])], starts), "stock_metrics", "000003")
+    got = {(r.symbol, r.date.day): int(r.close)
+           for r in lake.layered("stock_metrics", ["000001", "000002"]).collect()}
+    assert got == {**{("A", i): 1 for i in (1, 2)}, **{("A", i): 2 for i in (3, 4, 5, 6)},
+                   **{("B", i): 1 for i in (1, 2, 3, 4)}, **{("B", i): 3 for i in (5, 6)}}
+    latest = lake.layered("stock_metrics", ["000001", "000002", "000003"]).where("symbol = 'A'")
+    assert sorted(int(r.close) for r in latest.collect()) == [9] * 6
