@@ -82,13 +82,23 @@ class Lake:
     def layered(self, name: str, committed: list[str], schema: str | None = None) -> DataFrame | None:
         """Current rows of a layered table, counting only the ``committed`` layers.
 
+        Reading starts from the newest folded version among the committed
+        batches (else the seed) and applies the layers after it.
         The replacement bounds form one small row per (symbol, layer); a
         running minimum over later layers gives each layer's cut-off date,
         joined to the rows with a size-checked broadcast.
         """
         from quantlake.operators.joins import small_side
 
-        base = self.seed(name)
+        folded = [v for v in self.versions(name) if v in committed]
+        if folded:
+            reader = self.spark.read
+            if schema or self._schema(name):
+                reader = reader.schema(schema or self._schema(name))
+            base = reader.parquet(f"{self.path(name)}/version={folded[-1]}")
+            committed = [b for b in committed if b > folded[-1]]
+        else:
+            base = self.seed(name)
         layers = self.appended(name, schema, only=committed, keep_batch=True)
         starts = self.appended(f"{name}_starts", "symbol string, _start date", only=committed,
                                keep_batch=True)
@@ -145,6 +155,17 @@ class Lake:
         self.append(rows, name, batch)
         self.append(starts.select("symbol", "_start"), f"{name}_starts", batch)
 
+    def fold_layers(self, name: str, committed: list[str]) -> str | None:
+        """Write the current rows of a layered table as a version at its newest layer.
+
+        Later reads start from that version and apply only newer layers; the
+        folded layers stay on storage until an operator expires them.
+        """
+        if not committed:
+            return None
+        current = self.layered(name, committed)
+        return self.publish(current, name, committed[-1])
+
     def publish(self, df: DataFrame, name: str, version: str) -> str:
         target = f"{self.path(name)}/version={version}"
         df.write.mode("overwrite").parquet(target)
