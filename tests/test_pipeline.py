@@ -198,12 +198,12 @@ def test_folding_layers_keeps_the_current_rows(spark, data_root):
     p = read_table(spark, seed, "daily_payloads")
     sm = read_table(spark, seed, "sector_map")
     lake = Lake(spark, new_run_dir(spark, "lake-test"), seed_dir=seed)
-    daily_update.replay_by_request_day(lake, p.where(F.col("fetch_id") % 2 == 0), sm, RUN_TS)
+    daily_update.run_daily_update(lake, p.where(F.col("fetch_id") % 2 == 0), sm, RUN_TS)
     before = _sorted(daily_update.current_metrics(lake))
     assert daily_update.fold_metrics(lake) is not None
     assert _sorted(daily_update.current_metrics(lake)) == before
     daily_update.run_daily_update(lake, p, sm, RUN_TS)
     unfolded = Lake(spark, new_run_dir(spark, "lake-test"), seed_dir=seed)
-    daily_update.replay_by_request_day(unfolded, p.where(F.col("fetch_id") % 2 == 0), sm, RUN_TS)
+    daily_update.run_daily_update(unfolded, p.where(F.col("fetch_id") % 2 == 0), sm, RUN_TS)
     daily_update.run_daily_update(unfolded, p, sm, RUN_TS)
     assert _sorted(daily_update.current_metrics(lake)) == _sorted(daily_update.current_metrics(unfolded))
