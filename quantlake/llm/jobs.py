@@ -11,6 +11,7 @@ from quantlake.llm.contamination import contamination
 from quantlake.llm.exact_duplicates import exact_duplicates as find_exact_duplicates
 from quantlake.llm.language import fit_language_model, label_languages
 from quantlake.llm.packing import packed_sequences
+from quantlake.llm.repeated_passages import remove_repeated_passages
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -42,3 +43,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def training_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents packed into sequences of 2048 tokens, with the vocabulary in TOKENIZER_DIR."""
     return packed_sequences(_table(spark, data_dir, "documents"), os.environ["TOKENIZER_DIR"])
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document less the passages of 35 words or more that occur elsewhere too."""
+    return remove_repeated_passages(_table(spark, data_dir, "documents"))
