@@ -12,6 +12,7 @@ from quantlake.llm.exact_duplicates import exact_duplicates as find_exact_duplic
 from quantlake.llm.language import fit_language_model, label_languages
 from quantlake.llm.packing import packed_sequences
 from quantlake.llm.repeated_passages import remove_repeated_passages
+from quantlake.llm.similar_documents import similar_documents
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -48,3 +49,8 @@ def training_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document less the passages of 35 words or more that occur elsewhere too."""
     return remove_repeated_passages(_table(spark, data_dir, "documents"))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the group of documents that share 80 % of their word 5-grams."""
+    return similar_documents(_table(spark, data_dir, "documents"))
