@@ -10,9 +10,14 @@ from pyspark.sql import functions as F
 from quantlake.llm.contamination import contamination
 from quantlake.llm.exact_duplicates import exact_duplicates as find_exact_duplicates
 from quantlake.llm.language import fit_language_model, label_languages
+from quantlake.llm.main_text import extract_main_text
 from quantlake.llm.packing import packed_sequences
+from quantlake.llm.pseudo_likelihood import fit_window_model, pseudo_likelihoods, word_counts
+from quantlake.llm.quality import fit_quality_rules, quality_scores
 from quantlake.llm.repeated_passages import remove_repeated_passages
 from quantlake.llm.similar_documents import similar_documents
+from quantlake.llm.storage import stored
+from quantlake.llm.toxicity import fit_toxicity_model, toxicity_scores
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -54,3 +59,28 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the group of documents that share 80 % of their word 5-grams."""
     return similar_documents(_table(spark, data_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return extract_main_text(_table(spark, data_dir, "pages"))
+
+
+def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is toxic, learned from three quarters of the documents."""
+    docs, labels, out = _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"), held_out(4, 2)
+    scores = toxicity_scores(docs, fit_toxicity_model(docs.where(~out), labels.where(~out)))
+    return scores.select("doc_id", out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def text_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is of good quality, learned from four fifths of the labelled ones."""
+    docs, labels, out = _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"), held_out(5, 0)
+    scores = quality_scores(docs, fit_quality_rules(docs.where(~out), labels.where(~out)))
+    return scores.select("doc_id", out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well every document reads under a language model of the whole corpus."""
+    docs = _table(spark, data_dir, "documents")
+    return pseudo_likelihoods(docs, fit_window_model(docs, stored(word_counts(docs), "word-counts")))

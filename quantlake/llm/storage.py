@@ -6,16 +6,24 @@ from pyspark.sql import DataFrame
 
 from quantlake.session import new_run_dir
 
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a new folder under the shared one and return the table read back.
 
     Later steps then start from files that outlive any executor instead of repeating the
-    work before them.
+    work before them.  The shuffle files of that work are released at once, as nothing reads
+    them again.
     """
-    path = new_run_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark, path = df.sparkSession, new_run_dir(df.sparkSession, name)
+    before = spark.conf.get(_RELEASE_SHUFFLES)
+    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_RELEASE_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
