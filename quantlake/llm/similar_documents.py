@@ -166,7 +166,7 @@ def _as_sets(docs: DataFrame, nodes: DataFrame) -> DataFrame:
                      pa.array([found[a:b].tobytes() for a, b in zip(ends, ends[1:])], pa.binary())], names=["node", "whole"])
 
     texts = docs.select(F.col("doc_id").cast("long"), "text").join(nodes.select("doc_id", "node"), "doc_id")
-    return texts.dropDuplicates(["node"]).select("node", "text").mapInArrow(run, "node long, whole binary")
+    return texts.select("node", "text").mapInArrow(run, "node long, whole binary")
 
 
 def similar(x: np.ndarray, y: np.ndarray) -> bool:
