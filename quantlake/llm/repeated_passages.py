@@ -25,6 +25,7 @@ from collections.abc import Iterator
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -36,7 +37,7 @@ PHRASE_WORDS = 8
 BLOCK_CHARS = 4_000_000
 
 _COUNTS = "block long, hash long, n long"
-_LOCATED = "doc_id long, block long, text string, n_words long, runs array<struct<start:long, stop:long>>"
+_LOCATED = "doc_id long, block long, text string, n_words long, runs array<struct<start:long, stop:long>>, kept_sha256 string"
 _RUNS = pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())]))
 _RESULT = "doc_id long, n_words long, n_removed long, kept_sha256 string"
 
@@ -117,7 +118,10 @@ def candidate_runs(automaton: ahocorasick.Automaton, words: list[bytes]) -> list
 
 
 def _locate(docs: pa.Table, recurring: pa.Table) -> pa.Table:
-    """Stream the documents of a block through the automaton of its recurring phrases."""
+    """Stream the documents of a block through the automaton of its recurring phrases.
+
+    Only documents with candidates keep their text; the others are done and get their digest.
+    """
     texts = docs["text"].combine_chunks()
     automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
     if len(recurring):
@@ -125,14 +129,17 @@ def _locate(docs: pa.Table, recurring: pa.Table) -> pa.Table:
         for part in slices(texts):
             compile_phrases(part, find_words(part), hashes, automaton)
         automaton.make_automaton()
-    n_words, runs = [], []
+    n_words, runs, digests = [], [], []
     for part in slices(texts):
         for i in range(len(part)):
             words = part.text(i).split()
             n_words.append(len(words))
             runs.append(candidate_runs(automaton, words) if len(automaton) and len(words) >= WINDOW_WORDS else [])
-    return pa.table({"doc_id": docs["doc_id"], "block": docs["block"], "text": docs["text"],
-                     "n_words": pa.array(n_words, pa.int64()), "runs": pa.array(runs, _RUNS)})
+            digests.append(None if runs[-1] else hashlib.sha256(b" ".join(words)).hexdigest())
+    return pa.table({"doc_id": docs["doc_id"], "block": docs["block"],
+                     "text": pc.if_else(pa.array(list(map(bool, runs)), pa.bool_()), texts, None),
+                     "n_words": pa.array(n_words, pa.int64()), "runs": pa.array(runs, _RUNS),
+                     "kept_sha256": pa.array(digests, pa.string())})
 
 
 def _starts(runs: list[dict]) -> np.ndarray:
@@ -184,6 +191,5 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     found = located.where("size(runs) > 0")
     windows = _recurring(found.select("block", "text", "runs").mapInArrow(_count_windows, _COUNTS))
     changed = found.groupBy("block").cogroup(windows.groupBy("block")).applyInArrow(_remove, _RESULT)
-    words = F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]+", " "))
     return changed.unionByName(located.where("size(runs) = 0").select(
-        "doc_id", "n_words", F.lit(0).cast("long").alias("n_removed"), F.sha2(words, 256).alias("kept_sha256")))
+        "doc_id", "n_words", F.lit(0).cast("long").alias("n_removed"), "kept_sha256"))
