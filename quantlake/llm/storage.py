@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from quantlake.operators.joins import small_side
 from quantlake.session import new_run_dir
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -27,5 +28,9 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
 
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` less the rows whose doc_id is in ``dropped``; rows without a doc_id stay."""
-    return docs.join(dropped.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """``docs`` less the rows whose doc_id is in ``dropped``; rows without a doc_id stay.
+
+    The ids go to every task while their table is small, which spares a shuffle of all texts.
+    """
+    gone = stored(dropped.select("doc_id").distinct(), "dropped")
+    return docs.join(small_side(gone), "doc_id", "left_anti").select(docs.columns)
