@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 # Text that counts as a plain decimal number in landed payloads: optional
 # sign, digits with an optional fraction (or a bare fraction).  Empty text,
 # 'None', '-', letters and thousands separators do not match.
-PLAIN_DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+PLAIN_DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 # Calendar-date keys of daily series.
-ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def exact_mean(total: Column, count: Column) -> Column:

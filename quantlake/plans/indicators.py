@@ -5,9 +5,8 @@ of each exact (symbol, date) with a group limit that also runs before the
 shuffle, so repeated copies of a key are dropped map-side and never gather in
 one task.  All indicator windows then share one
 ``partitionBy(symbol).orderBy(date)`` specification: one exchange and one
-sort serve every indicator of a query.  A symbol with an extreme number of
-rows is split into row-range chunks with a 199-row halo
-(``operators.series``), so no task holds a whole hot series.
+sort serve every indicator of a query.  One symbol's history is
+bounded by the calendar, so it fits one task.
 
 Moving averages are exact: decimal running sums minus the running sum n rows
 earlier, divided by the count of non-NULL closes.  Crossovers compare those
@@ -24,7 +23,6 @@ from quantlake.functions import numbers, signals
 from quantlake.functions.dates import ntz_literal
 from quantlake.operators.dedup import first_per_key
 from quantlake.operators.rolling import trailing, trailing_from_running, with_running_totals
-from quantlake.operators.series import over_series
 
 MA_WINDOWS = (20, 50, 200)
 # Rows of history that can influence a row's indicators (the longest frame).
@@ -53,17 +51,17 @@ def latest_dates(prices: DataFrame, n: int, series: str = "symbol", step: str =
 
 def _series(prices: DataFrame, *, extra_cols: tuple[str, ...] = (), rsi: bool = False,
             volatility: bool = False, crossover: bool = False,
-            rsi_window: int = RSI_WINDOW, **split) -> DataFrame:
-    """All per-row indicator columns of the deduplicated bars."""
+            rsi_window: int = RSI_WINDOW) -> DataFrame:
+    """All per-row indicator columns of the deduplicated bars.
+
+    One task orders a symbol's whole history.  That is bounded by the calendar: a deduplicated
+    symbol has one row a day at most, about 250 a year.
+    """
     cols = ["id", "symbol", "date", "close", *extra_cols]
     bars = deduplicated_bars(prices.select(*dict.fromkeys(cols)))
 
-    def compute(frame: DataFrame, w) -> DataFrame:
-        return _indicator_columns(frame, w, rsi=rsi, volatility=volatility,
-                                  crossover=crossover, rsi_window=rsi_window)
-
-    split.setdefault("sizes", prices.select("symbol"))
-    return over_series(bars, compute, "symbol", "date", halo=LOOKBACK_ROWS - 1, **split)
+    return _indicator_columns(bars, Window.partitionBy("symbol").orderBy("date"), rsi=rsi,
+                              volatility=volatility, crossover=crossover, rsi_window=rsi_window)
 
 
 def _indicator_columns(bars: DataFrame, w, *, rsi: bool, volatility: bool, crossover: bool,
@@ -155,15 +153,9 @@ def rsi(prices: DataFrame, window: int = RSI_WINDOW) -> DataFrame:
     return _series(prices, rsi=True, rsi_window=window).select("symbol", "date", "rsi")
 
 
-def signal_and_risk(prices: DataFrame, rows_per_symbol: int | None = None) -> DataFrame:
-    """Signals and volatility per bar in one pass (what the dashboard joins).
-
-    ``rows_per_symbol`` states a known bound on each symbol's rows (for
-    example after ``latest_dates``); within it no symbol can be hot, so the
-    hot-symbol check is skipped.
-    """
-    split = {} if rows_per_symbol is None else {"hot_rows": rows_per_symbol, "sizes": False}
-    return _series(prices, volatility=True, crossover=True, **split).select(
+def signal_and_risk(prices: DataFrame) -> DataFrame:
+    """Signals and volatility per bar in one pass (what the dashboard joins)."""
+    return _series(prices, volatility=True, crossover=True).select(
         "symbol", "date", "close", "ma_20", "ma_50", "ma_200", "trend_signal", "long_term_trend",
         "daily_return_pct", "volatility_20d", "volatility_60d", "avg_daily_movement")
 
@@ -192,30 +184,13 @@ def stock_metrics_build(prices: DataFrame, processed_at) -> DataFrame:
 def return_statistics(prices: DataFrame) -> DataFrame:
     """Count, mean, sample deviation, min, exact median and max of daily returns per symbol.
 
-    The median interpolates the two middle values for an even count.  It is
-    the exact ``percentile`` aggregate, except for hot symbols (far more rows
-    than a calendar gives), whose median is selected through an approximate
-    bracket and value counts (``operators.quantiles``) so that no task holds
-    all of one symbol's returns.
+    The median interpolates the two middle values for an even count.
     """
-    from quantlake.operators import series as series_ops
-    from quantlake.operators.quantiles import exact_median
-
     ret = F.col("daily_return_pct")
-    returns = _series(prices)
-    figures = [F.count(ret).alias("n"), F.avg(ret).alias("mean_return"),
-               F.stddev_samp(ret).alias("std_return"), F.min(ret).alias("min_return")]
-    hot = series_ops.hot_series(prices.select("symbol"), "symbol", series_ops.HOT_ROWS)
-    if not hot:
-        return returns.groupBy("symbol").agg(
-            *figures, F.percentile(ret, 0.5).alias("median_return"), F.max(ret).alias("max_return"))
-    base = returns.groupBy("symbol").agg(*figures, F.max(ret).alias("max_return"))
-    is_hot = F.col("symbol").isin(hot)
-    plain = returns.where(~is_hot).groupBy("symbol").agg(F.percentile(ret, 0.5).alias("median"))
-    split = exact_median(returns.where(is_hot), "symbol", "daily_return_pct")
-    medians = plain.unionByName(split).withColumnRenamed("median", "median_return")
-    return base.join(medians, "symbol", "left").select(
-        "symbol", "n", "mean_return", "std_return", "min_return", "median_return", "max_return")
+    return _series(prices).groupBy("symbol").agg(
+        F.count(ret).alias("n"), F.avg(ret).alias("mean_return"), F.stddev_samp(ret).alias("std_return"),
+        F.min(ret).alias("min_return"), F.percentile(ret, 0.5).alias("median_return"),
+        F.max(ret).alias("max_return"))
 
 
 def approx_return_quantiles(prices: DataFrame, accuracy: int = 10000) -> DataFrame:

@@ -154,7 +154,7 @@ def run_compact_and_analyze(spark: SparkSession, tables: dict, target_root: str)
     for name, df in tables.items():
         before = df.count()
         path = f"{target_root.rstrip('/')}/{name}"
-        store.write_table(df, path, files=store.file_count_for(df))
+        store.write_table(df, path, sort_within=["symbol", "date"], files=store.file_count_for(df))
         table = store.register_path(spark, store.unique_name(name), path)
         store.analyze(spark, table)
         rows.append((name, before, spark.table(table).count()))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quantlake.functions import dates
@@ -46,12 +46,11 @@ def select_symbols(prices: DataFrame, symbols: DataFrame | Iterable[str]) -> Dat
 def preview(prices: DataFrame, n: int = 5) -> DataFrame:
     """The first ``n`` deduplicated bars by symbol then date.
 
-    The first n distinct keys are found from the key columns alone (a
-    map-side top-n after a distinct), then only those keys' rows are read
-    back through a broadcast of at most n keys and deduplicated.
+    Rows beyond the first n keys are cut in each input partition, before any
+    shuffle (``dense_rank() <= n`` is planned as a group limit).
     """
-    keys = prices.select("symbol", "date").distinct().orderBy("symbol", "date").limit(n)
-    rows = prices.select(*BAR_COLUMNS).join(F.broadcast(keys), ["symbol", "date"], "left_semi")
+    first = F.dense_rank().over(Window.orderBy("symbol", "date"))
+    rows = prices.select(*BAR_COLUMNS, first.alias("_rank")).where(F.col("_rank") <= n)
     return (first_per_key(rows, ["symbol", "date"], [F.col("id").asc()])
             .select(*BAR_COLUMNS).orderBy("symbol", "date"))
 

@@ -84,7 +84,10 @@ def write_csv_snapshots(df: DataFrame, root: str, dataset: str, at: Column,
         src = unescape(part.getParent().getParent().getName().split("=", 1)[1])
         folder = jvm.org.apache.hadoop.fs.Path(f"{root}/{src}/{dataset}")
         fs.mkdirs(folder)
-        fs.rename(part, jvm.org.apache.hadoop.fs.Path(folder, f"{name}.csv"))
+        # A symbol may hold a slash, which no file name can.
+        target = jvm.org.apache.hadoop.fs.Path(folder, name.replace("%", "%25").replace("/", "%2F") + ".csv")
+        if fs.exists(target) or not fs.rename(part, target):
+            raise FileExistsError(f"{target} can't be written; its rows stay in {part}")
     fs.delete(base, True)
     return root
 
@@ -109,6 +112,7 @@ def read_csv_snapshots(spark: SparkSession, path: str, schema: str) -> DataFrame
         rows = (reader.schema(schema).option("recursiveFileLookup", "true")
                 .option("pathGlobFilter", "*.csv").csv(path))
         name = _uri_decode(F.regexp_extract(F.col("_metadata.file_name"), r"^(.*)\.csv$", 1))
+        name = F.replace(F.replace(name, F.lit("%2F"), F.lit("/")), F.lit("%25"), F.lit("%"))
         folders = F.split(F.col("_metadata.file_path"), "/")
         rows = rows.withColumn("source", _uri_decode(F.element_at(folders, -3)))
     pattern = dataset_pattern()

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quantlake.functions.text import strip_ws
+from quantlake.functions.text import json_object, strip_ws
 
 # Keys carrying the same field in the two snapshot layouts, first present wins.
 NAME_KEYS = ("Name", "longName")
@@ -16,7 +16,7 @@ ERROR_KEY = "Error Message"
 
 
 def _with_status(profiles: DataFrame) -> DataFrame:
-    attrs = F.from_json("profile", "map<string,string>")
+    attrs = json_object(F.col("profile"))
     parsed = profiles.withColumn("attributes", attrs)
     m = F.col("attributes")
     status = (F.when(m.isNull(), F.lit("invalid_json"))

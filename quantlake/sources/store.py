@@ -21,19 +21,20 @@ def write_table(df: DataFrame, path: str, partition_by=None, sort_within=None,
                 mode: str = "errorifexists", files: int | None = None) -> str:
     """Write ``df`` as Parquet at ``path`` (a new folder unless ``mode`` says otherwise).
 
-    ``files`` sets the number of output files (a round-robin shuffle into
-    evenly sized files), ``sort_within`` the order inside each file.
+    ``sort_within`` is the order inside each file.  ``files`` sets the number of
+    files; with an order, each gets a range of it, so that lookups skip most files.
     """
     out = df
     if files is not None:
-        out = out.repartition(files)
+        out = out.repartitionByRange(files, *sort_within) if sort_within else out.repartition(files)
     elif partition_by:
         # Rebalance rather than hash-repartition: AQE splits a partition
         # value holding a large share of the rows into several files and
         # merges small ones, so no single task writes a hot partition.
         out = out.hint("rebalance", *partition_by)
     if sort_within:
-        out = out.sortWithinPartitions(*sort_within)
+        # A partitioned write sorts by its folders unless the rows come in that order.
+        out = out.sortWithinPartitions(*(partition_by or []), *sort_within)
     writer = out.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)

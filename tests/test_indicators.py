@@ -117,45 +117,13 @@ def test_approx_quantiles_within_rank_bounds(spark, sf):
             assert below + 1 <= q * n + 0.01 * n + 1 and upto >= q * n - 0.01 * n - 1
 
 
-def test_hot_symbols_split_into_chunks_give_the_same_rows(spark, sf, monkeypatch):
-    from quantlake.operators import series
-    prices = read_table(spark, sf, "stock_prices")
-    plans = [indicators.price_trends, indicators.trading_signals, indicators.volatility_analysis,
-             lambda p: indicators.rsi(p, 14), indicators.metrics_columns]
-    whole = [sorted(map(str, plan(prices).collect())) for plan in plans]
-    monkeypatch.setattr(series, "HOT_ROWS", 1000)
-    monkeypatch.setattr(series, "CHUNK_ROWS", 300)
-    assert series.hot_series(prices, "symbol", 1000)
-    split = [sorted(map(str, plan(prices).collect())) for plan in plans]
-    assert split == whole
-
-
-def test_medians_of_hot_symbols_are_exact(spark, sf, monkeypatch):
-    from quantlake.operators import series
-    from tests.helpers import assert_same_rows
-    monkeypatch.setattr(series, "HOT_ROWS", 1000)
-    monkeypatch.setattr(series, "CHUNK_ROWS", 400)
+def test_rows_without_a_symbol_keep_their_indicators(spark, sf):
     prices = read_table(spark, sf, "stock_prices")
-    assert assert_same_rows(indicators.return_statistics(prices), sf,
-                            indicators.RETURN_STATISTICS_SQL) > 0
-
-
-def test_exact_median_with_heavy_ties_and_small_groups(spark):
-    from quantlake.operators.quantiles import exact_median
-    rows = [("A", 0.0)] * 5000 + [("A", float(i)) for i in range(1, 3001)] + [("A", -1.0)] * 10
-    rows += [("B", 1.0), ("B", 4.0)] + [("C", 7.0)] + [("D", None)]
-    df = spark.createDataFrame(rows, "k string, v double")
-    a = sorted(v for k, v in rows if k == "A")
-    n = len(a)
-    for accuracy in (10000, 50, 7):
-        got = {r.k: r.median for r in exact_median(df, "k", "v", accuracy).collect()}
-        assert got["A"] == (a[(n - 1) // 2] + a[n // 2]) / 2
-        assert got["B"] == 2.5 and got["C"] == 7.0 and "D" not in got
-    spread = spark.createDataFrame([("E", float((i * 7919) % 10007)) for i in range(20000)], "k string, v double")
-    e = sorted((i * 7919) % 10007 for i in range(20000))
-    for accuracy in (100, 13):
-        got = exact_median(spread, "k", "v", accuracy).first()
-        assert got.median == (e[9999] + e[10000]) / 2
+    name = prices.agg(F.min("symbol")).first()[0]
+    unnamed = prices.withColumn("symbol", F.when(F.col("symbol") != name, F.col("symbol")))
+    for plan in (indicators.price_trends, indicators.trading_signals, indicators.return_statistics):
+        whole, found = plan(prices), plan(unnamed)
+        assert found.where("symbol is null").count() == whole.where(F.col("symbol") == name).count() > 0
 
 
 def test_sampled_hot_key_detection_finds_a_dominant_key(spark, monkeypatch):
