@@ -30,7 +30,7 @@ SAMPLE_ROWS = 2_000
 MAX_LANGUAGES = 200
 SWITCH_PENALTY = 12.0
 #: Text that one Viterbi pass takes at once; its steps are as many as the longest text has words.
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 4 << 20
 
 TRIGRAMS = 1 << 16
 LETTERS = np.zeros(256, np.uint8)
