@@ -30,7 +30,7 @@ from quantlake.llm.words import Slice, Words, find_words, slices
 OWN_CLASSES, ENDING_CLASSES, ENDING_BYTES = 95, 32, 3
 EDGE = OWN_CLASSES + ENDING_CLASSES  # stands before the first and after the last word
 CLASSES = EDGE + 1
-#: Words with a probability of their own; rarer ones share that of their class evenly.
+#: Words with a probability of their own, at most; rarer ones share that of their class evenly.
 KNOWN_WORDS = 50_000
 WIDTH, EPOCHS, BATCH, RATE = 24, 6, 4_096, 0.01
 COUNTED_WORDS = 1 << 20  # words that a task counts before it sends the counts on
@@ -87,8 +87,15 @@ def word_counts(docs: DataFrame) -> DataFrame:
 
 
 def fit_vocabulary(counts: DataFrame) -> Vocabulary:
-    """Classes and probabilities within them; ``counts`` is read twice."""
-    top = counts.orderBy(F.desc("n"), "word").limit(KNOWN_WORDS).toPandas()
+    """Classes and probabilities within them; ``counts`` is read three times."""
+    # How many words there are on each level of frequency tells from which on they are few enough.
+    level, least, words = F.floor(16 * F.log2("n")), np.inf, 0
+    for r in counts.groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect():
+        words += r["count"]
+        if words > KNOWN_WORDS:
+            break
+        least = r.level
+    top = counts.where(level >= F.lit(float(least))).toPandas().sort_values(["n", "word"], ascending=[False, True])
     total = np.zeros((2, CLASSES))  # occurrences and distinct words by ending
     for r in counts.groupBy("ending").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("words")).collect():
         total[:, r.ending] = r.n, r.words
