@@ -52,6 +52,13 @@ STATEMENT_LINES = (
     "fetched_at timestamp"
 )
 
+# Unadjusted daily bars with each day's dividend and split.
+SERIES_BARS = (
+    "bar_id bigint, symbol string, date date, open decimal(18,6), high decimal(18,6), "
+    "low decimal(18,6), close decimal(18,6), volume bigint, dividend decimal(18,6), "
+    "split_coefficient decimal(18,6)"
+)
+
 # Typed bars decoded from daily-series payloads.
 PAYLOAD_BARS = (
     "fetch_id bigint, symbol string, date date, open decimal(18,6), high decimal(18,6), "
@@ -74,6 +81,7 @@ TABLES = {
     "daily_payloads": DAILY_PAYLOADS,
     "company_profiles": COMPANY_PROFILES,
     "statement_lines": STATEMENT_LINES,
+    "series_bars": SERIES_BARS,
 }
 
 # Column length limits of the raw price table.
