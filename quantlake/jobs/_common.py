@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quantlake.session import new_run_dir
+from quantlake.sources.store import write_table
 from quantlake.sources.tables import read_table
 
 AS_OF = "2024-12-31"
@@ -15,6 +16,12 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, data_dir, name)
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as a table of this run and read back."""
+    path = write_table(df, run_dir(df.sparkSession, name))
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for this run's written tables, under the shared folder."""
     return new_run_dir(spark, name)

@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quantlake.jobs._common import stored
 from quantlake.plans import indicators
 from quantlake.sources.tables import read_table
 
@@ -46,6 +47,6 @@ def approx_return_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stock_metrics_build(spark: SparkSession, data_dir: str,
                         processed_at: dt.datetime | None = None) -> DataFrame:
-    """The processed metrics table rebuilt from raw prices, stamped with one run time."""
+    """The processed metrics table built from raw prices, stamped with one run time and stored."""
     stamp = processed_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
-    return indicators.stock_metrics_build(_prices(spark, data_dir), stamp)
+    return stored(indicators.stock_metrics_build(_prices(spark, data_dir), stamp), "stock_metrics")

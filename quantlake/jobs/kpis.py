@@ -4,8 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quantlake.jobs._common import table
+from quantlake.jobs._common import run_dir, table
 from quantlake.plans import kpis
+from quantlake.plans.daily_update import append_kpis
+from quantlake.plans.maintenance import now_utc
+from quantlake.sources.lake import Lake
 
 
 def classify_companies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -15,10 +18,10 @@ def classify_companies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def kpi_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """KPI rows to insert for metric keys that have none yet (insert only)."""
-    return kpis.kpi_refresh(table(spark, data_dir, "stock_metrics"),
-                            table(spark, data_dir, "financial_kpis"),
-                            table(spark, data_dir, "sector_map"))
+    """KPI rows appended for metric keys that had none (insert only)."""
+    lake = Lake(spark, run_dir(spark, "lake"), seed_dir=data_dir)
+    rows = append_kpis(lake, lake.table("stock_metrics"), table(spark, data_dir, "sector_map"), "000001", [], now_utc())
+    return rows.drop("id", "updated_at")
 
 
 def financial_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quantlake import schemas
 from quantlake.jobs._common import AS_OF, run_dir, table
@@ -22,7 +23,7 @@ def cleanup(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
     """Retention, deduplication, compaction and statistics of the raw table, as a new version."""
     change = maintenance.run_cleanup(spark, table(spark, data_dir, "stock_prices"),
                                      run_dir(spark, "stock_prices-cleaned"), as_of)
-    return spark.read.parquet(change.path)
+    return spark.table(change.details["table"])
 
 
 def cluster_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,6 +40,18 @@ def compact_and_analyze(spark: SparkSession, data_dir: str) -> DataFrame:
     return maintenance.run_compact_and_analyze(spark, tables, run_dir(spark, "compacted"))
 
 
+def lookup_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of the metrics and KPI tables, stored in an order for each kind of lookup and read back."""
+    paths = maintenance.run_lookup_layouts(spark, table(spark, data_dir, "stock_metrics"),
+                                           table(spark, data_dir, "financial_kpis"), run_dir(spark, "lookups"))
+    metrics = spark.read.schema(schemas.STOCK_METRICS).parquet(paths["stock_metrics_by_symbol"])
+    kpis = spark.read.schema(schemas.FINANCIAL_KPIS).parquet(paths["financial_kpis_by_sector"])
+    missing = F.lit(None).cast("string")
+    return metrics.select(F.lit("stock_metrics").alias("table_name"), "id", "symbol", "date",
+                          missing.alias("sector"), missing.alias("region")).unionByName(
+        kpis.select(F.lit("financial_kpis").alias("table_name"), "id", "symbol", "date", "sector", "region"))
+
+
 def backfill_moving_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The metrics table with missing averages recomputed from raw prices."""
     path = maintenance.run_backfill(spark, table(spark, data_dir, "stock_metrics"),

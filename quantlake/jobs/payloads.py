@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quantlake.jobs._common import table
+from quantlake.jobs._common import stored, table
 from quantlake.sources import payloads
 
 
@@ -18,8 +18,10 @@ def payload_triage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_daily_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed daily bars of the usable payloads."""
-    return payloads.ingest_daily_payloads(_payloads(spark, data_dir))
+    """Typed daily bars of the usable payloads; they and the rejects are stored."""
+    landed = _payloads(spark, data_dir)
+    stored(payloads.payload_rejects(landed), "payload_rejects")
+    return stored(payloads.ingest_daily_payloads(landed), "daily_bars")
 
 
 def adjust_prices(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -83,6 +83,16 @@ class TableChange:
         return self.rows_before - self.rows_after
 
 
+def _stored_change(spark: SparkSession, change: TableChange) -> TableChange:
+    """Store the row counts of a rewrite beside the new version."""
+    folder, version = change.path.rsplit("/", 1)
+    counts = {k: v for k, v in change.details.items() if isinstance(v, int)}
+    row = {"rows_before": change.rows_before, "rows_after": change.rows_after, **counts}
+    spark.createDataFrame([tuple(row.values())], ", ".join(f"{name} bigint" for name in row)) \
+        .write.parquet(f"{folder}/changes-{version}")
+    return change
+
+
 def run_apply_retention(spark: SparkSession, prices: DataFrame, target: str, as_of="2024-12-31",
                         months: int = RETENTION_MONTHS) -> TableChange:
     """Rewrite the raw table without expired rows, partitioned by year.
@@ -94,7 +104,7 @@ def run_apply_retention(spark: SparkSession, prices: DataFrame, target: str, as_
     kept = apply_retention(prices, as_of, months).withColumn("year", F.year("date"))
     store.write_table(kept, target, partition_by=["year"], sort_within=["symbol", "date"])
     after = spark.read.parquet(target).count()
-    return TableChange(target, before, after, {"removed_by_retention": before - after})
+    return _stored_change(spark, TableChange(target, before, after, {"removed_by_retention": before - after}))
 
 
 def run_cleanup(spark: SparkSession, prices: DataFrame, target: str, as_of="2024-12-31",
@@ -109,11 +119,11 @@ def run_cleanup(spark: SparkSession, prices: DataFrame, target: str, as_of="2024
     table = store.register_path(spark, store.unique_name("raw_prices"), target)
     store.analyze(spark, table)
     after = spark.table(table).count()
-    return TableChange(target, before, after, {
+    return _stored_change(spark, TableChange(target, before, after, {
         "removed_by_retention": before - after_retention,
         "removed_as_duplicates": after_retention - after,
         "table": table,
-    })
+    }))
 
 
 def run_deduplicate(spark: SparkSession, prices: DataFrame, target: str) -> TableChange:
@@ -121,7 +131,7 @@ def run_deduplicate(spark: SparkSession, prices: DataFrame, target: str) -> Tabl
     before = prices.count()
     store.write_table(quality.deduplicate_prices(prices), target, sort_within=["symbol", "date"])
     after = spark.read.parquet(target).count()
-    return TableChange(target, before, after, {"removed_as_duplicates": before - after})
+    return _stored_change(spark, TableChange(target, before, after, {"removed_as_duplicates": before - after}))
 
 
 def run_cluster_table(spark: SparkSession, prices: DataFrame, target: str) -> str:
@@ -161,6 +171,21 @@ def run_compact_and_analyze(spark: SparkSession, tables: dict, target_root: str)
     return spark.createDataFrame(rows, "table_name string, rows_before bigint, rows_after bigint")
 
 
+def run_lookup_layouts(spark: SparkSession, metrics: DataFrame, kpi_table: DataFrame, root: str) -> dict[str, str]:
+    """Store metrics and KPIs once for each way in which they are looked up.
+
+    Every file holds one range of the order, so its statistics tell a lookup to skip it.  Text
+    stays in the files, not in folder names, and so comes back as it was.
+    """
+    layouts = {
+        "stock_metrics_by_symbol": (metrics, ["symbol", "date"]),
+        "financial_kpis_by_symbol": (kpi_table, ["symbol", "date"]),
+        "financial_kpis_by_sector": (kpi_table, ["sector", "region", "date", "symbol"]),
+    }
+    return {name: store.write_table(rows, f"{root}/{name}", sort_within=order, files=store.file_count_for(rows))
+            for name, (rows, order) in layouts.items()}
+
+
 def run_backfill(spark: SparkSession, metrics: DataFrame, prices: DataFrame, target: str) -> str:
     """Write the backfilled metrics table as a new version (never over its input)."""
     return store.write_table(backfill_moving_averages(metrics, prices), target)
@@ -205,6 +230,11 @@ UNION ALL SELECT 'stock_metrics', count(*), count(*) FROM stock_metrics
 UNION ALL SELECT 'financial_kpis', count(*), count(*) FROM financial_kpis
 """
 
+LOOKUP_LAYOUTS_SQL = """
+SELECT 'stock_metrics' AS table_name, id, symbol, date, NULL AS sector, NULL AS region FROM stock_metrics
+UNION ALL SELECT 'financial_kpis', id, symbol, date, sector, region FROM financial_kpis
+"""
+
 INCOMPLETE_METRICS_SQL = """
 SELECT id, symbol, date,
   CAST((ma_20 IS NULL)::INTEGER + (ma_50 IS NULL)::INTEGER + (ma_200 IS NULL)::INTEGER AS INTEGER)

@@ -7,7 +7,8 @@ two ways only:
 * append: a batch of rows goes to ``<root>/<table>/batch=<id>``.  Writing the
   same batch again replaces that folder, so a retried batch never duplicates.
 * publish: a whole new version goes to ``<root>/<table>/version=<id>``; the
-  newest version whose write committed (``_SUCCESS`` present) is current.
+  newest version whose write committed (``_SUCCESS`` present) is current, together with the
+  batches after it.
 * layer: a batch of replacement rows plus, per symbol, the first date it
   replaces (``<table>_starts``).  Reading a layered table keeps a row unless a
   later layer replaces its symbol from a date on or before the row's date, so
@@ -18,15 +19,12 @@ Nothing is deleted: superseded versions stay until an operator expires them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quantlake import schemas
 from quantlake.sources.tables import read_table
 
-APPENDED = "appended"
-VERSIONED = "versioned"
-
 
 class Lake:
     def __init__(self, spark: SparkSession, root: str, seed_dir: str | None = None):
@@ -65,10 +63,10 @@ class Lake:
             return None
         return read_table(self.spark, self.seed_dir, name)
 
-    def appended(self, name: str, schema: str | None = None, exclude: str | None = None,
+    def appended(self, name: str, schema: str | None = None,
                  only: list[str] | None = None, keep_batch: bool = False) -> DataFrame | None:
-        """Rows of the committed batches of ``name`` (optionally without one, or only some)."""
-        ids = [b for b in self.batches(name) if b != exclude and (only is None or b in only)]
+        """Rows of the committed batches of ``name`` (optionally only some)."""
+        ids = [b for b in self.batches(name) if only is None or b in only]
         if not ids:
             return None
         schema = schema or self._schema(name)
@@ -125,24 +123,28 @@ class Lake:
             F.col("_cut").isNull() | (F.col("date") < F.col("_cut")))
         return kept.drop("batch", "_cut")
 
-    def table(self, name: str, schema: str | None = None, exclude_batch: str | None = None,
-              before_version: str | None = None) -> DataFrame | None:
-        """Current rows: the newest committed version, else seed plus appended batches."""
-        versions = [v for v in self.versions(name) if before_version is None or v < before_version]
+    def table(self, name: str, schema: str | None = None, batches: list[str] | None = None) -> DataFrame | None:
+        """Current rows: the newest committed version (else the seed) and the batches after it.
+
+        ``batches`` names the batches that count; without it all that were written in full do.
+        """
+        versions = self.versions(name)
         schema = schema or self._schema(name)
+        base = self.seed(name)
         if versions:
-            reader = self.spark.read
-            if schema:
-                reader = reader.schema(schema)
-            return reader.parquet(f"{self.path(name)}/version={versions[-1]}")
-        parts = [df for df in (self.seed(name), self.appended(name, schema, exclude_batch))
-                 if df is not None]
-        if not parts:
-            return None
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
+            reader = self.spark.read.schema(schema) if schema else self.spark.read
+            base = reader.parquet(f"{self.path(name)}/version={versions[-1]}")
+        after = [b for b in (self.batches(name) if batches is None else batches)
+                 if not versions or b > versions[-1]]
+        added = self.appended(name, schema, only=after)
+        if base is None or added is None:
+            return base if added is None else added
+        return base.unionByName(added)
+
+    def highest_id(self, name: str, batches: list[str] | None = None) -> Column:
+        """Scalar: the highest id that the table ever held, rows removed since included."""
+        return F.greatest(max_id(self.table(name, batches=batches)),
+                          max_id(self.appended(f"{name}_highest_id", "id bigint")))
 
     # -- writing -----------------------------------------------------------
     def append(self, df: DataFrame, name: str, batch: str) -> str:
@@ -172,7 +174,20 @@ class Lake:
         return target
 
 
-def max_id(df: DataFrame | None) -> F.Column:
+    def new_version(self, name: str, batches: list[str]) -> str:
+        """Folder for a rewrite of the table as of ``batches``; it counts once written in full.
+
+        The highest id so far is stored first, as the rewrite may drop the row that holds it.
+        """
+        after = batches[-1] if batches else "000000"
+        earlier = self._fs.globStatus(self._Path(f"{self.path(name)}_highest_id/batch={after}.*")) or []
+        version = f"{after}.{len(earlier):04d}"
+        highest = self.spark.range(1).select(self.highest_id(name, batches).alias("id"))
+        self.append(highest, f"{name}_highest_id", version)
+        return f"{self.path(name)}/version={version}"
+
+
+def max_id(df: DataFrame | None) -> Column:
     """Scalar subquery: the largest id of ``df`` (0 when empty or absent)."""
     if df is None:
         return F.lit(0).cast("bigint")

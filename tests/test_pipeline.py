@@ -133,7 +133,25 @@ def test_load_prices_ids_and_rejects(spark, sf):
     assert sorted(r.reason for r in rejected.collect()) == ["symbol_empty", "symbol_too_long", "symbol_too_long"]
 
 
-def test_incremental_update_matches_full_rebuild_over_own_metrics(spark, data_root):
+def test_updates_and_cleanup_lose_no_row_and_reuse_no_id(spark, data_root):
+    seed = f"{data_root}/sf0.001"
+    p, sm = read_table(spark, seed, "daily_payloads"), read_table(spark, seed, "sector_map")
+    lake = Lake(spark, new_run_dir(spark, "lake-test"), seed_dir=seed)
+    daily_update.run_daily_update(lake, p.where("fetch_id % 2 = 0"), sm, RUN_TS)
+    before = {r.id for r in daily_update.current_table(lake, "stock_prices").select("id").collect()}
+    change = daily_update.clean_raw_table(lake, "2024-12-31")
+    again = daily_update.clean_raw_table(lake, "2024-12-31")
+    assert change.removed > 0 and again.removed == 0
+    cleaned = {r.id for r in daily_update.current_table(lake, "stock_prices").select("id").collect()}
+    assert len(cleaned) == change.rows_after and max(cleaned) < max(before)
+    daily_update.run_daily_update(lake, p, sm, RUN_TS)
+    after = [r.id for r in daily_update.current_table(lake, "stock_prices").select("id").collect()]
+    assert len(after) == len(set(after)) and cleaned < set(after)
+    assert min(set(after) - cleaned) > max(before)
+    assert spark.read.parquet(change.path.replace("version=", "changes-version=")).first().rows_before == len(before)
+
+
+def test_updates_in_turns_match_one_full_rebuild_over_own_metrics(spark, data_root):
     from quantlake.plans import indicators
     seed_src = f"{data_root}/sf0.001"
     seed = new_run_dir(spark, "seed-test")
@@ -146,7 +164,9 @@ def test_incremental_update_matches_full_rebuild_over_own_metrics(spark, data_ro
     full = Lake(spark, new_run_dir(spark, "lake-test"), seed_dir=seed)
     daily_update.run_daily_update(full, p, sm, RUN_TS)
     inc = Lake(spark, new_run_dir(spark, "lake-test"), seed_dir=seed)
-    daily_update.run_daily_update(inc, p, sm, RUN_TS, incremental=True)
+    for turn in range(3):
+        daily_update.run_daily_update(inc, p.where(F.col("fetch_id") % 3 <= turn), sm, RUN_TS)
+    assert inc.appended("stock_metrics_starts", "symbol string, _start date").where("_start > '1900-01-01'").count()
     assert _sorted(daily_update.current_metrics(inc)) == _sorted(daily_update.current_metrics(full))
 
 
