@@ -15,8 +15,25 @@ COUNTRY_KEYS = ("Country", "country")
 ERROR_KEY = "Error Message"
 
 
+# A member whose value is a number: its name and the number.
+NUMBER_MEMBER = r'("[^"\\]*+"\s*:\s*)(-?[0-9][0-9.eE+-]*)'
+# How a number with a fraction or exponent may look once it was parsed.
+REWRITTEN_NUMBER = r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
+
+
+def _attributes(text: Column) -> Column:
+    """Members of a JSON object as text, numbers as they were written.
+
+    Parsing rewrites numbers (1.50 to 1.5, large ones to exponents), so these are taken from a
+    copy of the text in which they are quoted.
+    """
+    quoted = json_object(F.regexp_replace(text, NUMBER_MEMBER, '$1"$2"'))
+    return F.transform_values(json_object(text), lambda key, value: F.when(
+        value.rlike(REWRITTEN_NUMBER), F.coalesce(quoted[key], value)).otherwise(value))
+
+
 def _with_status(profiles: DataFrame) -> DataFrame:
-    attrs = json_object(F.col("profile"))
+    attrs = _attributes(F.col("profile"))
     parsed = profiles.withColumn("attributes", attrs)
     m = F.col("attributes")
     status = (F.when(m.isNull(), F.lit("invalid_json"))

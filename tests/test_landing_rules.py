@@ -5,6 +5,8 @@ import glob
 import pytest
 from pyspark.sql import functions as F
 
+from quantlake import schemas
+from quantlake.sources.profiles import parse_company_profiles
 from quantlake.functions.numbers import PLAIN_DECIMAL_PATTERN
 from quantlake.functions.text import json_object
 from quantlake.plans import maintenance
@@ -45,3 +47,12 @@ def test_files_are_in_lookup_order(spark, sf):
     for file in files:
         rows = [(r.symbol, r.date) for r in spark.read.parquet(file).select("symbol", "date").toLocalIterator()]
         assert rows == sorted(rows)
+
+
+def test_profile_numbers_keep_their_text(spark):
+    # Made up for the test.
+    text = '{"a": 12345678901.50, "b": 1.0, "c": "1.0", "d": [1, {"e": 2}], "f": -3e5, "g": "say \\"h\\": 5", "i": null, "j": 7}'
+    row = spark.createDataFrame([("X", "profile", None, text)], schemas.COMPANY_PROFILES)
+    assert parse_company_profiles(row).first().attributes == {
+        "a": "12345678901.50", "b": "1.0", "c": "1.0", "d": '[1,{"e":2}]', "f": "-3e5", "g": 'say "h": 5',
+        "i": None, "j": "7"}
