@@ -1,7 +1,7 @@
 """Daily, weekly and monthly reports over the stored metrics table.
 
 Weekly and monthly figures are grouped aggregates: open and close are
-``min_by`` / ``max_by`` over an ordering struct, which combine map-side, so
+``min_by`` / ``max_by`` over a row's place in time, which combine map-side, so
 a symbol with a very long history never lands in one task as a whole.
 """
 
@@ -34,11 +34,20 @@ def daily_report(metrics: DataFrame) -> DataFrame:
             .orderBy("symbol"))
 
 
+def _place() -> F.Column:
+    """Date, then id, as one number, NULL first in either.
+
+    Spark aggregates by hash while every buffer has a fixed width; a struct would make it sort all rows.
+    """
+    return F.expr("""cast(coalesce(unix_date(date), -99999999) as decimal(8,0)) * 100000000000000000000BD
+        + coalesce(cast(id as decimal(20,0)), -10000000000000000000BD)""")
+
+
 def _period_bars(metrics: DataFrame, period_col: str) -> DataFrame:
     """Open/close/high/low of closes and mean volatility per (symbol, period)."""
     return metrics.groupBy("symbol", period_col).agg(
-        F.min_by("close", F.struct("date", "id")).alias("open"),
-        F.max_by("close", F.struct("date", "id")).alias("close_last"),
+        F.min_by("close", _place()).alias("open"),
+        F.max_by("close", _place()).alias("close_last"),
         F.max("close").alias("high"),
         F.min("close").alias("low"),
         F.sum("close").alias("_sum"),

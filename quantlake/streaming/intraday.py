@@ -51,16 +51,14 @@ def merge_snapshot_batch(batch: DataFrame, batch_id: int, store: str, width: int
     spark = batch.sparkSession
     minutes_path, bars_path = f"{store}/minutes", f"{store}/bars"
     fresh = _placed(intraday.ingest_intraday_history(batch), "ts")
-    touched = [(r[0], r[1]) for r in fresh.select(*PARTS).distinct().collect()]
+    touched = fresh.select(*PARTS).distinct().collect()  # at most SYMBOL_BUCKETS for each day
     if not touched:
         return
     merged = fresh
     if _exists(spark, minutes_path):
-        hit = F.lit(False)
-        for day, bucket in touched:
-            hit = hit | ((F.col("date") == F.lit(day)) & (F.col("bucket") == F.lit(bucket)))
-        stored = (spark.read.schema(schemas.MINUTE_BARS + ", date date, bucket int")
-                  .parquet(minutes_path).where(hit))
+        stored = (spark.read.schema(schemas.MINUTE_BARS + ", date date, bucket int").parquet(minutes_path)
+                  .where(F.col("date").isin([*{r.date for r in touched}]))
+                  .join(F.broadcast(spark.createDataFrame(touched, "date date, bucket int")), PARTS, "left_semi"))
         merged = _placed(intraday.ingest_intraday_history(
             stored.drop(*PARTS).unionByName(fresh.drop(*PARTS))), "ts")
     staging = f"{store}/_staging/batch_id={batch_id}"

@@ -5,9 +5,12 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from quantlake import schemas
+from quantlake.jobs import reports as jobs
+from quantlake.jobs.kpis import sector_comparison
 from quantlake.plans import kpis, reports
 from quantlake.sources.tables import read_table
 
@@ -139,3 +142,28 @@ def test_approx_company_count_on_large_groups(spark):
         if n <= 100:
             assert est == n
         assert abs(est - n) <= 0.05 * n
+
+
+@pytest.mark.parametrize("report,keys", [
+    (jobs.daily_report, ["symbol"]), (jobs.weekly_report, ["symbol", "week_start"]),
+    (jobs.weekly_report_as_written, ["symbol", "week_start"]), (jobs.monthly_report, ["symbol", "month"]),
+    (jobs.monthly_report_daily_grain, ["symbol", "month"])])
+def test_reports_come_in_order(spark, sf, report, keys):
+    rows = [tuple(r) for r in report(spark, sf).select(*keys).collect()]
+    assert len(rows) > 1 and rows == sorted(rows)
+
+
+def test_sectors_come_latest_first_then_by_margin_with_unknown_ahead(spark, sf):
+    rows = [(-r.date.toordinal(), r.avg_profit_margin is not None, -(r.avg_profit_margin or 0))
+            for r in sector_comparison(spark, sf).collect()]
+    assert len(rows) > 1 and rows == sorted(rows)
+
+
+def test_week_opens_and_closes_by_date_then_id(spark):
+    """Made-up rows of one week: extreme and missing ids, and a missing close that ends the week."""
+    rows = [("A", "2024-01-02", 2**63 - 1, 5), ("A", "2024-01-02", -2**63, 6), ("A", "2024-01-02", None, 7),
+            ("A", "2024-01-03", -2**63, 8), ("A", "2024-01-03", 1, None), (None, None, 1, 9)]
+    m = (spark.createDataFrame(rows, "symbol string, date string, id long, close int")
+         .selectExpr("symbol", "cast(date as date) as date", "id", "cast(close as decimal(18,6)) as close", "0D as volatility"))
+    out = [(r.symbol, r.week_open, r.week_close) for r in reports.weekly_report(m).collect()]
+    assert out == [(None, 9, 9), ("A", 7, None)]
