@@ -25,11 +25,12 @@ from quantlake.operators.dedup import first_per_key
 from quantlake.operators.rolling import trailing, trailing_from_running, with_running_totals
 
 MA_WINDOWS = (20, 50, 200)
-# Rows of history that can influence a row's indicators (the longest frame).
-LOOKBACK_ROWS = 200
 VOLATILITY_WINDOWS = (20, 60)
 MOVEMENT_WINDOW = 20
 RSI_WINDOW = 14
+# Rows of history that can influence a row's indicators: the longest frame.  Returns, price changes and
+# crossovers of the two shorter averages also look at the row before theirs.
+LOOKBACK_ROWS = max(*MA_WINDOWS, *(n + 1 for n in (*MA_WINDOWS[:2], *VOLATILITY_WINDOWS, MOVEMENT_WINDOW, RSI_WINDOW)))
 
 
 def deduplicated_bars(prices: DataFrame) -> DataFrame:
