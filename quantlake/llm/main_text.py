@@ -28,6 +28,8 @@ from pyspark.sql import functions as F
 
 # Elements whose text isn't part of a page's reading text.
 HIDDEN = set("script style noscript template head title svg math iframe object canvas select textarea button datalist audio video".split())
+# What may stand in a page's head; anything else ends it, as its closing tag may be left out.
+IN_HEAD = set("base basefont bgsound link meta title noscript noframes style script template head".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 # Elements that begin and end a block of text.
 BLOCKS = set("""address article aside blockquote body caption center dd details dialog dir div dl dt fieldset figcaption
@@ -47,6 +49,11 @@ BOILERPLATE_NAMES = re.compile(
     r"topbar|related|recommended|share|sharing|social|toolbar|pagination|pager|tags|copyright|legal|skip|search|form)$")
 # Such names hold for whole pages and articles too; others there describe the layout or the topic.
 APART_NAMES = re.compile(r"^(ads?|advert\w*|sponsor\w*|promo\w*|comments?|repl(y|ies)|related|recommended)$")
+# Words that tell which parts a page has, such as no-sidebar, say nothing about the element that bears them.
+LAYOUT_WORDS = re.compile(r"(?<![^\s_-])(no|has|have|with|without|hide|show)[_-]\S*")
+# Such as sidebar-right: a sidebar, or a wrapper around all columns.  An article inside tells that it is a wrapper.
+_PART, _PLACE = r"(sidebar|header|footer|menu|nav\w*|topbar|toolbar)", r"(left|right|top|fixed|sticky|static|open|closed|collapsed|expanded)"
+WRAPPER_WORDS = re.compile(rf"(?<!\S)({_PART}[_-]+{_PLACE}|{_PLACE}[_-]+{_PART})(?!\S)")
 NAME_WEIGHTS = 2.0, -8.0
 BIAS, LINK_WEIGHT, LENGTH_WEIGHT = 1.5, -5.0, 0.3
 #: Costs of different labels for neighbours in reading order, and for blocks next to each other under one parent.
@@ -70,12 +77,15 @@ class PageReader(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, int, float]] = [("", 0, 0.0)]  # element, its number, weight of it and all around it
+        self.for_articles = {0: 0.0}  # by an open element's number: the weight that an article in it starts from
         self.blocks: list[Block] = []
         self.count = self.hidden = self.links = 0
         self.hides: dict[int, bool] = {}  # by an open element's number
         self.fresh = True
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag == "body" or self.open[-1][0] == "head" and tag not in IN_HEAD:
+            self.close_any({"head"}, set())
         if tag in VOID:
             if tag == "hr":
                 self.fresh = True
@@ -89,24 +99,34 @@ class PageReader(HTMLParser):
             self.close_any(CLOSES[tag], CONTAINERS)
         if tag in ("td", "th"):
             self.add(" ")
-        _, _, weight = self.open[-1]
+        _, number, weight = self.open[-1]
+        for_articles = self.for_articles[number]
+        if tag in ("article", "main"):
+            weight = for_articles
         inside = any(name in ("article", "main") for name, _, _ in self.open)
         if not (tag == "header" and inside):  # an article's own header holds its title
-            weight = self.within(weight, ELEMENT_WEIGHTS.get(tag, 0.0))
+            own = ELEMENT_WEIGHTS.get(tag, 0.0)
+            weight, for_articles = self.within(weight, own), self.within(for_articles, own)
         found = {k: v or "" for k, v in attrs}
-        names = re.split(r"[\s_-]+", f"{found.get('class', '')} {found.get('id', '')} {found.get('role', '')}".lower())
-        boilerplate = APART_NAMES if tag in ("article", "main") or inside and "header" in names else BOILERPLATE_NAMES
-        if tag not in ("html", "body") and any(map(boilerplate.match, names)):
-            weight = self.within(weight, NAME_WEIGHTS[1])
-        elif any(map(CONTENT_NAMES.match, names)):
-            weight += NAME_WEIGHTS[0]
+        named = LAYOUT_WORDS.sub(" ", f"{found.get('class', '')} {found.get('id', '')} {found.get('role', '')}".lower())
+        weight += self.name_weight(tag, named, inside, weight)
+        for_articles += self.name_weight(tag, WRAPPER_WORDS.sub(" ", named), inside, for_articles)
         self.count += 1
         self.open.append((tag, self.count, weight))
+        self.for_articles[self.count] = for_articles
         unseen = "hidden" in found or re.search(r"display\s*:\s*none", found.get("style", ""))
         self.hides[self.count] = tag in HIDDEN or bool(unseen)
         self.hidden += self.hides[self.count]
         self.links += tag == "a"
 
+    def name_weight(self, tag: str, named: str, inside: bool, weight: float) -> float:
+        """What an element's names add to ``weight``."""
+        names = re.split(r"[\s_-]+", named)
+        boilerplate = APART_NAMES if tag in ("article", "main") or inside and "header" in names else BOILERPLATE_NAMES
+        if tag not in ("html", "body") and any(map(boilerplate.match, names)):
+            return self.within(weight, NAME_WEIGHTS[1]) - weight
+        return NAME_WEIGHTS[0] if any(map(CONTENT_NAMES.match, names)) else 0.0
+
     @staticmethod
     def within(outer: float, own: float) -> float:
         """Boilerplate inside an article is boilerplate all the same: what speaks for the article doesn't count."""
@@ -115,6 +135,7 @@ class PageReader(HTMLParser):
     def pop(self) -> None:
         tag, number, _ = self.open.pop()
         self.hidden -= self.hides.pop(number)
+        del self.for_articles[number]
         self.links -= tag == "a"
         self.fresh |= tag in BLOCKS
 
@@ -133,6 +154,8 @@ class PageReader(HTMLParser):
         self.close_any({tag}, BLOCKS if inline else set())
 
     def handle_data(self, data: str) -> None:
+        if self.open[-1][0] == "head" and data.strip():
+            self.pop()
         self.add(data)
 
     def add(self, data: str) -> None:

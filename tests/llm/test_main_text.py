@@ -29,6 +29,21 @@ def test_odd_pages():
     assert many.count("\n\n") == 19_999
 
 
+def test_head_ends_without_its_closing_tag():
+    head = "<html><head><meta charset=utf-8><title>T</title><style>p{}</style>"
+    for page in (f"<body><p>{LONG}", f"<p>{LONG}", f"<img src=x>{LONG}", LONG, f"</head><body><p>{LONG}", f"<noscript><body><p>{LONG}"):
+        assert m.main_text(head + page) == LONG.strip()
+
+
+def test_layout_words_do_not_count_against_an_article():
+    for name in ("layout no-sidebar", "has-sidebar", "page--with-menu", "sidebar-right", "fixed-header", "l-without_header wide"):
+        assert m.main_text(f'<body><div class="{name}"><article><p>{LONG}</p></article></div>') == LONG.strip()
+    assert m.main_text(f'<body><div class="no-sidebar"><p>{LONG}</p></div>') == LONG.strip()
+    for name in ("sidebar", "related-posts", "footer-widgets"):
+        assert m.main_text(f'<body><div class="{name}"><article><p>{LONG}</p></article></div>') == ""
+    assert m.main_text(f'<body><div class="sidebar-right"><p>{LONG}</p></div>') == ""
+
+
 def test_minimum_cut_is_the_cheapest_labelling():
     r = random.Random(4)
     for _ in range(150):
