@@ -20,8 +20,11 @@ from quantlake.llm.storage import stored, without
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without any text in a language."""
-    labels = label_languages(docs, fit_language_model(docs))
+    """Drop documents without any text in a language; where none is labelled, those without a letter."""
+    model = fit_language_model(docs)
+    if not model.names:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    labels = label_languages(docs, model)
     return without(docs, labels.where(F.col("lang_pred") == UNKNOWN))
 
 

@@ -25,3 +25,9 @@ def test_each_stage_takes_effect(spark, tmp_path):
         kept.append({x.doc_id for x in docs.select("doc_id").collect()})
     assert kept == [set(range(24)), set(range(24)) - {3}, set(range(24)) - {3, 22}, set(range(22)) - {3}]
     assert {x.doc_id for x in c.run(spark, str(tmp_path)).collect()} == kept[-1]
+
+
+def test_documents_without_labels_stay(spark):
+    texts = ["some words", "\n12 é", "漢字", None, "", "?! 123"]
+    docs = spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    assert {x.doc_id for x in c.known_language(spark, docs, "").collect()} == {0, 1, 2}
