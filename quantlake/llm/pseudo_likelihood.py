@@ -1,14 +1,14 @@
 """Document scores by masked pseudo-likelihood under a bidirectional window network.
 
-Every word is predicted from its neighbours on both sides, as if it alone were masked; the sum of
-the log-probabilities scores the document.  A word's probability is that of its class between the
-neighbours' classes, given by the network, times that of the word within its class.  The most
-frequent words are classes of their own, all others are classed by a hash of their last letters.
+Every word is predicted from several words on both sides, as if it alone were masked; the sum of
+the log-probabilities scores the document.  A word's probability is that of its class among the
+words around it, given by the network, times the word's share of its class.  The most frequent
+words are classes of their own, all others are classed by a hash of their last letters.  There are
+the more classes the more different words the corpus has.
 
-The network sees every document through counts: how often each class stood between each pair of
-classes over the whole corpus.  They suffice to train it on all text in numpy, however much there
-is.  Its predictions for all pairs of neighbours then form a table of a few megabytes, with which
-scoring is a lookup for each word.
+The network learns from every document: tasks train copies of it on their own documents, and the
+copies are averaged.  The counts of all words stay in a table.  Scoring works on blocks of
+documents, and each block fetches the counts of just those words that occur in it by a join.
 
 Words are runs of anything but ASCII white space, with A-Z in lower case.  Text without words has
 log-likelihood 0 and no mean.  Rows that repeat count and are scored as often as they come;
@@ -17,51 +17,58 @@ further columns are ignored.
 
 from __future__ import annotations
 
+import copy
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quantlake.llm.words import Slice, Words, find_words, slices
+from quantlake.llm.storage import stored
+from quantlake.llm.words import Words, find_words, slices
 
-OWN_CLASSES, ENDING_CLASSES, ENDING_BYTES = 95, 32, 3
-EDGE = OWN_CLASSES + ENDING_CLASSES  # stands before the first and after the last word
-CLASSES = EDGE + 1
-#: Words with a probability of their own, at most; rarer ones share that of their class evenly.
-KNOWN_WORDS = 50_000
-WIDTH, EPOCHS, BATCH, RATE = 24, 6, 4_096, 0.01
+ENDING_BYTES = 3
+SIDE = 3  # words that the network sees on each side
+WIDTH, BATCH, RATE = 24, 8_192, 0.1
+LEAST_GROUPS = 16
 COUNTED_WORDS = 1 << 20  # words that a task counts before it sends the counts on
+#: Words that one copy of the network learns from at least, if there are so many; a smaller corpus is read repeatedly.
+TASK_WORDS = 2_000_000
+MOST_PASSES = 40
+#: The copies are averaged after this share of the documents for the first time, and after the rest again.
+FIRST_SHARE = 1 / 8
+BLOCK_BYTES = 4 << 20
+PIECE = 1 << 16  # parameters that are averaged at once
 
 
 def _endings(words: Words) -> np.ndarray:
-    """Class of each word by its last bytes."""
+    """A hash of each word's last bytes."""
     tail = Words(words.data, np.maximum(words.starts, words.ends - ENDING_BYTES), words.ends, words.of_text)
-    return OWN_CLASSES + (tail.hashes() % np.uint64(ENDING_CLASSES)).astype(np.int64)
+    return (tail.hashes() >> np.uint64(33)).astype(np.int64)
 
 
 @dataclass
 class Vocabulary:
-    words: np.ndarray  # sorted hashes of the known words
-    classes: np.ndarray  # class of each
-    within: np.ndarray  # log-probability of each within its class
-    rare: np.ndarray  # for each class the log-probability of one rare word
-
-    def look_up(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """Class of each word, and its log-probability within the class."""
-        hashes, kind = words.hashes(), _endings(words)
-        if not len(self.words):
-            return kind, self.rare[kind]
-        at = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
-        known = self.words[at] == hashes
-        kind = np.where(known, self.classes[at], kind)
-        return kind, np.where(known, self.within[at], self.rare[kind])
+    groups: int  # of as many classes each
+    words: np.ndarray  # sorted hashes of the words that are classes of their own
+    own: np.ndarray  # class of each
+    sizes: np.ndarray  # occurrences of each class; where words share it, with one more for those never seen
+
+    def classes(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """Hash and class of each word; classes from ``len(self.words)`` on are shared."""
+        hashes, first = words.hashes(), len(self.words)
+        kind = first + _endings(words) % (self.groups**2 - first)
+        if first:
+            at = np.minimum(np.searchsorted(self.words, hashes), first - 1)
+            kind = np.where(self.words[at] == hashes, self.own[at], kind)
+        return hashes, kind
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
-    """How often each word occurs over all documents: word (its hash), ending (its class), n."""
+    """How often each word occurs over all documents: word (its hash), ending (a hash of it), n."""
 
     def merged(parts: list[np.ndarray]) -> np.ndarray:
         word, ending, n = np.concatenate(parts, axis=1)
@@ -87,66 +94,38 @@ def word_counts(docs: DataFrame) -> DataFrame:
 
 
 def fit_vocabulary(counts: DataFrame) -> Vocabulary:
-    """Classes and probabilities within them; ``counts`` is read three times."""
+    """Choose the classes; their number grows with the square root of that of the words."""
     # How many words there are on each level of frequency tells from which on they are few enough.
-    level, least, words = F.floor(16 * F.log2("n")), np.inf, 0
-    for r in counts.groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect():
+    level = F.floor(16 * F.log2("n"))
+    levels = counts.groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect()
+    groups = max(LEAST_GROUPS, round(1.5 * sum(r["count"] for r in levels) ** 0.25))
+    least, words = np.inf, 0
+    for r in levels:
         words += r["count"]
-        if words > KNOWN_WORDS:
+        if words > groups**2 * 3 // 4:
             break
         least = r.level
-    top = counts.where(level >= F.lit(float(least))).toPandas().sort_values(["n", "word"], ascending=[False, True])
-    total = np.zeros((2, CLASSES))  # occurrences and distinct words by ending
-    for r in counts.groupBy("ending").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("words")).collect():
-        total[:, r.ending] = r.n, r.words
-    kind = np.where(np.arange(len(top)) < OWN_CLASSES, np.arange(len(top)), top["ending"].to_numpy(np.int64))
-    n = top["n"].to_numpy(np.float64)
-    ending = top["ending"].to_numpy(np.int64)
-    rare, rare_words = total - np.stack([np.bincount(ending, n, CLASSES), np.bincount(ending, minlength=CLASSES)])
-    rare, rare_words = rare + 1, rare_words + 1  # leaves room for words never seen
-    whole = np.bincount(kind, n, CLASSES) + np.where(np.arange(CLASSES) < OWN_CLASSES, 0, rare)
-    with np.errstate(divide="ignore", invalid="ignore"):
-        within, alone = np.log(n / whole[kind]), np.log(rare / rare_words / whole)
-    order = np.argsort(top["word"].to_numpy(np.int64).view(np.uint64))
-    return Vocabulary(top["word"].to_numpy(np.int64).view(np.uint64)[order], kind[order], within[order], alone)
-
-
-def _neighbours(kind: np.ndarray, of_text: np.ndarray) -> np.ndarray:
-    """Number of (class before, class after) of each word."""
-    before, after = np.full((2, len(kind)), EDGE)
-    before[1:], after[:-1] = kind[:-1], kind[1:]
-    filled = of_text[1:] > of_text[:-1]
-    before[of_text[:-1][filled]] = EDGE
-    after[of_text[1:][filled] - 1] = EDGE
-    return before * CLASSES + after
-
-
-def window_counts(docs: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
-    """(before, after) x class: how often each class stood between two others in the whole corpus."""
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((CLASSES, CLASSES * CLASSES), np.uint32)
-        for batch in batches:
-            for part in slices(batch["text"]):
-                words = find_words(part, lower=True)
-                kind, _ = shared.value.look_up(words)
-                np.add.at(total.reshape(-1), _neighbours(kind, words.of_text) * CLASSES + kind, np.uint32(1))
-        for k, n in enumerate(total):
-            yield pa.RecordBatch.from_pylist([{"before": k, "counts": n.tobytes()}])
-
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = {}
-        for batch in batches:
-            for k, n in zip(batch["before"].to_pylist(), batch["counts"]):
-                total[k] = total.get(k, 0) + np.frombuffer(n.as_py(), np.uint32).astype(np.int64)
-        for k, n in total.items():
-            yield pa.RecordBatch.from_pylist([{"before": k, "counts": n.astype(np.float32).tobytes()}])
-
-    out, schema = np.zeros((CLASSES, CLASSES * CLASSES), np.float32), "before long, counts binary"
-    for r in docs.select("text").mapInArrow(count, schema).repartition("before").mapInArrow(add, schema).toLocalIterator():
-        out[r.before] = np.frombuffer(r.counts, np.float32)
-    return out.reshape(CLASSES * CLASSES, CLASSES)
+    own = level >= F.lit(float(least))
+    top = counts.where(own).toPandas().sort_values(["n", "word"], ascending=[False, True])
+    sizes = np.ones(groups**2)
+    sizes[:len(top)] = top["n"]
+    shared = F.pmod("ending", F.lit(groups**2 - len(top))).alias("kind")
+    for r in counts.where(~own).groupBy(shared).agg(F.sum("n").alias("n")).collect():
+        sizes[len(top) + r.kind] += r.n
+    hashes = top["word"].to_numpy(np.int64).view(np.uint64)
+    order = np.argsort(hashes)
+    return Vocabulary(groups, hashes[order], order, sizes)
+
+
+def neighbours(kind: np.ndarray, of_text: np.ndarray, edge: int) -> np.ndarray:
+    """Classes of the words at each distance from every word, ``edge`` beyond a text's ends."""
+    text = np.repeat(np.arange(len(of_text) - 1), np.diff(of_text))
+    out = np.full((2 * SIDE, len(kind)), edge)
+    for d in range(1, SIDE + 1):
+        same = text[d:] == text[:-d]
+        out[SIDE - d, d:] = np.where(same, kind[:-d], edge)
+        out[SIDE + d - 1, :-d] = np.where(same, kind[d:], edge)
+    return out
 
 
 def _log_softmax(z: np.ndarray) -> np.ndarray:
@@ -154,73 +133,173 @@ def _log_softmax(z: np.ndarray) -> np.ndarray:
     return z - np.log(np.exp(z).sum(axis=1, keepdims=True))
 
 
-def train(counts: np.ndarray, seed: int = 0) -> np.ndarray:
-    """Log-probabilities, of the shape of ``counts``, by a network with one hidden layer over both neighbours.
-
-    A pair of neighbours weighs as much as its occurrences, dampened so that rare pairs are learned too.
-    """
-    r = np.random.default_rng(seed)
-    share = counts.sum(axis=0) + 0.5
-    share[EDGE] = 1e-6 * share.sum()  # no word has the class of the edge
-    net = [r.normal(0, 0.1, s).astype(np.float32) for s in ((CLASSES, WIDTH), (CLASSES, WIDTH), (WIDTH, CLASSES))]
-    net += [np.zeros(WIDTH, np.float32), np.log(share / share.sum()).astype(np.float32)]
-    mean, square = [np.zeros_like(p) for p in net], [np.zeros_like(p) for p in net]
-    size = counts.sum(axis=1)
-    seen, step = np.flatnonzero(size), 0
-    for _ in range(EPOCHS * max(1, 20_000 // max(1, len(seen)))):
-        for rows in np.array_split(r.permutation(seen), -(-len(seen) // BATCH) * 8 if len(seen) else 1):
-            if not len(rows):
-                continue
-            before, after, target = rows // CLASSES, rows % CLASSES, counts[rows]
-            hidden = np.tanh(net[0][before] + net[1][after] + net[3])
-            p = np.exp(_log_softmax(hidden @ net[2] + net[4]))
-            weight = np.sqrt(size[rows])
-            error = (p - target / size[rows, None]) * (weight / weight.sum())[:, None]
-            back = (error @ net[2].T) * (1 - hidden**2)
-            by_before, by_after = np.zeros_like(net[0]), np.zeros_like(net[1])
-            np.add.at(by_before, before, back)
-            np.add.at(by_after, after, back)
-            step += 1
-            for i, g in enumerate((by_before, by_after, hidden.T @ error, back.sum(axis=0), error.sum(axis=0))):
-                mean[i] = 0.9 * mean[i] + 0.1 * g
-                square[i] = 0.99 * square[i] + 0.01 * g * g
-                net[i] -= RATE * (mean[i] / (1 - 0.9**step)) / (np.sqrt(square[i] / (1 - 0.99**step)) + 1e-8)
-    out = np.empty_like(counts)
-    for before in range(CLASSES):  # every pair of neighbours, one row of the table at a time
-        hidden = np.tanh(net[0][before] + net[1] + net[3])
-        out[before * CLASSES:(before + 1) * CLASSES] = _log_softmax(hidden @ net[2] + net[4])
-    return out
+class Network:
+    """One hidden layer over the words around; it gives a class's group first, then the class within the group."""
+
+    def __init__(self, vocabulary: Vocabulary, seed: int = 0):
+        n, share = vocabulary.groups, vocabulary.sizes.reshape(vocabulary.groups, -1)
+        self.inputs = np.random.default_rng(seed).normal(0, 0.1, (2 * SIDE, n * n + 1, WIDTH)).astype(np.float32)
+        self.outer, self.inner = np.zeros((WIDTH + 1, n), np.float32), np.zeros((n, WIDTH + 1, n), np.float32)
+        self.outer[-1] = np.log(share.sum(axis=1) / share.sum())
+        self.inner[:, -1] = np.log(share / share.sum(axis=1, keepdims=True))
+
+    def parameters(self) -> list[np.ndarray]:
+        return [self.inputs, self.outer, self.inner]
+
+    def log_probabilities(self, near: np.ndarray, kind: np.ndarray, squares: list[np.ndarray] | None = None) -> np.ndarray:
+        """Log-probability of each class in its place; with ``squares`` of past gradients the network learns from them."""
+        out = np.empty(len(kind))
+        for a in range(0, len(kind), BATCH):
+            order = a + np.argsort(kind[a:a + BATCH], kind="stable")
+            out[order] = self._batch(near[:, order], kind[order], squares)
+        return out
+
+    def _batch(self, near: np.ndarray, kind: np.ndarray, squares: list[np.ndarray] | None) -> np.ndarray:
+        hidden = np.ones((len(kind), WIDTH + 1), np.float32)
+        hidden[:, :-1] = np.tanh(sum(x[k] for x, k in zip(self.inputs, near)))
+        (group, member), rows = np.divmod(kind, len(self.inner)), np.arange(len(kind))
+        logs = _log_softmax(hidden @ self.outer)
+        out = logs[rows, group]
+        if squares:
+            error = np.exp(logs)
+            error[rows, group] -= 1
+            back = error @ self.outer.T
+            self._step(self.outer, squares[1], ..., hidden.T @ error)
+        bounds = np.searchsorted(group, np.arange(len(self.inner) + 1))
+        for g in np.unique(group):
+            part = slice(bounds[g], bounds[g + 1])
+            logs, own = _log_softmax(hidden[part] @ self.inner[g]), (rows[:bounds[g + 1] - bounds[g]], member[part])
+            out[part] += logs[own]
+            if squares:
+                error = np.exp(logs)
+                error[own] -= 1
+                back[part] += error @ self.inner[g].T
+                self._step(self.inner, squares[2], g, hidden[part].T @ error)
+        if squares:
+            back = back[:, :-1] * (1 - hidden[:, :-1] ** 2)
+            for position, k in enumerate(near):
+                order = np.argsort(k)
+                found, first = np.unique(k[order], return_index=True)
+                self._step(self.inputs[position], squares[0][position], found, np.add.reduceat(back[order], first))
+        return out
+
+    @staticmethod
+    def _step(values: np.ndarray, squares: np.ndarray, at, gradient: np.ndarray) -> None:
+        squares[at] += gradient**2
+        values[at] -= RATE * gradient / (np.sqrt(squares[at]) + 1e-6)
+
+    def learn(self, near: np.ndarray, kind: np.ndarray, squares: list[np.ndarray], r: np.random.Generator) -> None:
+        """One pass in random order, in steps that are smaller where there is little to learn from."""
+        order = r.permutation(len(kind))
+        size = min(BATCH, max(64, len(kind) // 64))
+        for a in range(0, len(kind), size):
+            part = order[a:a + size]
+            self.log_probabilities(near[:, part], kind[part], squares)
+
+
+def train(docs: DataFrame, vocabulary: Vocabulary) -> Network:
+    """A network that has learned from every document."""
+    net, total = Network(vocabulary), vocabulary.sizes.sum()
+    passes = int(min(MOST_PASSES, max(1, TASK_WORDS // total)))
+    place = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < int(FIRST_SHARE * (1 << 20))
+    turns = [(docs, 1.0)] if total < TASK_WORDS / FIRST_SHARE else [(docs.where(place), FIRST_SHARE), (docs.where(~place), 1 - FIRST_SHARE)]
+    schema = "piece long, n long, data binary"
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = {}
+        for batch in batches:
+            for piece, n, data in zip(*(c.to_pylist() for c in batch.columns)):
+                words, values = sums.get(piece, (0, 0.0))
+                sums[piece] = words + n, values + n * np.frombuffer(data, np.float32).astype(np.float64)
+        for piece, (n, values) in sums.items():
+            yield pa.RecordBatch.from_pylist([{"piece": piece, "n": n, "data": (values / n).astype(np.float32).tobytes()}])
+
+    for part, share in turns:
+        shared = docs.sparkSession.sparkContext.broadcast((vocabulary, net))
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            vocabulary, net = shared.value[0], copy.deepcopy(shared.value[1])
+            squares, r, n = [np.zeros_like(x) for x in net.parameters()], np.random.default_rng(1), 0
+            for batch in batches:
+                for part in slices(batch["text"]):
+                    words = find_words(part, lower=True)
+                    _, kind = vocabulary.classes(words)
+                    near = neighbours(kind, words.of_text, vocabulary.groups**2)
+                    for _ in range(passes):
+                        net.learn(near, kind, squares, r)
+                    n += len(kind)
+            values = np.concatenate([x.ravel() for x in net.parameters()])
+            for a in range(0, len(values) if n else 0, PIECE):
+                yield pa.RecordBatch.from_pylist([{"piece": a, "n": n, "data": values[a:a + PIECE].tobytes()}])
+
+        copies = part.select("text").coalesce(max(1, int(share * total / TASK_WORDS))).mapInArrow(run, schema)
+        values = np.concatenate([x.ravel() for x in net.parameters()])
+        for r in copies.repartition("piece").mapInArrow(add, schema).toLocalIterator():
+            values[r.piece:r.piece + PIECE] = np.frombuffer(r.data, np.float32)
+        for x in net.parameters():
+            x[...], values = values[:x.size].reshape(x.shape), values[x.size:]
+    return net
 
 
 @dataclass
 class WindowModel:
     vocabulary: Vocabulary
-    table: np.ndarray
-
-    def scores(self, part: Slice) -> tuple[np.ndarray, np.ndarray]:
-        """Number of words and log-likelihood of each text."""
-        words = find_words(part, lower=True)
-        kind, within = self.vocabulary.look_up(words)
-        logs = self.table[_neighbours(kind, words.of_text), kind] + within
-        return np.diff(words.of_text), np.bincount(words.text_numbers(), logs, len(part))
+    network: Network
+    counts: DataFrame  # of all words
 
 
 def fit_window_model(docs: DataFrame, counts: DataFrame) -> WindowModel:
     """Train on all of ``docs``; ``counts`` are their word counts."""
     vocabulary = fit_vocabulary(counts)
-    return WindowModel(vocabulary, train(window_counts(docs, vocabulary)))
+    return WindowModel(vocabulary, train(docs, vocabulary), counts)
+
+
+_BLOCKS = """block long, doc_id array<long>, n_words array<long>, log_likelihood array<double>,
+             n_shared array<long>, places binary, words array<long>"""
+
+
+def _blocks(docs: DataFrame, model: WindowModel) -> DataFrame:
+    """Documents in blocks, scored but for the counts of words that share a class; ``places`` number these in ``words``."""
+    shared = docs.sparkSession.sparkContext.broadcast((model.vocabulary, model.network))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vocabulary, net = shared.value
+        block = TaskContext.get().partitionId() << 32
+        for batch in batches:
+            for part in slices(batch["text"], BLOCK_BYTES):
+                words = find_words(part, lower=True)
+                hashes, kind = vocabulary.classes(words)
+                logs = net.log_probabilities(neighbours(kind, words.of_text, vocabulary.groups**2), kind)
+                sharing, text = kind >= len(vocabulary.words), words.text_numbers()
+                logs[sharing] -= np.log(vocabulary.sizes[kind[sharing]])
+                found, places = np.unique(hashes[sharing].view(np.int64), return_inverse=True)
+                lists = [batch["doc_id"].slice(part.first, len(part)), np.diff(words.of_text), np.bincount(text, logs, len(part)).astype(float),
+                         np.bincount(text[sharing], minlength=len(part))]
+                row = [pa.ListArray.from_arrays([0, len(x)], pa.array(x)) for x in (*lists, found)]
+                yield pa.RecordBatch.from_arrays([pa.array([block]), *row[:4], pa.array([places.astype(np.int32).tobytes()]), row[4]],
+                                                 names=["block", "doc_id", "n_words", "log_likelihood", "n_shared", "places", "words"])
+                block += 1
+
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, _BLOCKS)
 
 
 def pseudo_likelihoods(docs: DataFrame, model: WindowModel) -> DataFrame:
     """Per document: doc_id, n_words, log_likelihood, and its mean for a word."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    blocks = stored(_blocks(docs, model), "blocks")
+    # A word that was never counted stands for all such words of its class, which count as one.
+    counted = (blocks.select("block", F.explode("words").alias("word")).join(model.counts.select("word", "n"), "word", "left")
+               .groupBy("block").agg(F.collect_list(F.struct("word", F.coalesce("n", F.lit(1)).alias("n"))).alias("counted")))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch["text"]):
-                n, total = shared.value.scores(part)
-                yield pa.RecordBatch.from_arrays([batch["doc_id"].slice(part.first, len(part)), pa.array(n), pa.array(total, pa.float64())],
-                                                 names=["doc_id", "n_words", "log_likelihood"])
-
-    rows = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, n_words long, log_likelihood double")
+            for i in range(len(batch)):
+                ids, n, total, n_shared, counted = (batch[k][i].values for k in ("doc_id", "n_words", "log_likelihood", "n_shared", "counted"))
+                total = total.to_numpy()
+                if counted is not None:
+                    logs = np.log(counted.field("n").to_numpy())[np.argsort(counted.field("word").to_numpy())]
+                    text = np.repeat(np.arange(len(ids)), n_shared.to_numpy())
+                    total = total + np.bincount(text, logs[np.frombuffer(batch["places"][i].as_py(), np.int32)], len(ids))
+                yield pa.RecordBatch.from_arrays([ids, n, pa.array(total)], names=["doc_id", "n_words", "log_likelihood"])
+
+    rows = blocks.drop("words").join(counted, "block", "left").mapInArrow(run, "doc_id long, n_words long, log_likelihood double")
     return rows.withColumn("mean_log_probability", F.when(F.col("n_words") > 0, F.col("log_likelihood") / F.col("n_words")))

@@ -3,10 +3,8 @@
 import random
 
 import numpy as np
-import pyarrow as pa
 
 from quantlake.llm import pseudo_likelihood as pl
-from quantlake.llm.words import slices
 
 
 def test_order_matters_and_odd_texts(spark, monkeypatch):
@@ -35,23 +33,46 @@ def test_order_matters_and_odd_texts(spark, monkeypatch):
     assert out[902].n_words == 3 and np.isfinite(out[902].log_likelihood)
 
 
-def test_probabilities_sum_to_one():
-    counts = np.zeros((pl.CLASSES**2, pl.CLASSES), np.float32)
-    counts[5, 3], counts[5, 4], counts[900, 7] = 30, 10, 20
-    table = pl.train(counts)
-    assert np.allclose(np.exp(table).sum(axis=1), 1, atol=1e-3)
-    assert table[5].argmax() == 3 and table[900].argmax() == 7
+def test_class_probabilities_sum_to_one_and_are_learned():
+    vocabulary = pl.Vocabulary(16, np.zeros(0, np.uint64), np.zeros(0, np.int64), np.ones(256))
+    net, r = pl.Network(vocabulary), np.random.default_rng(2)
+    near = np.repeat([[5], [9]], [1, 1], axis=0).T.repeat(2 * pl.SIDE, axis=0)  # all words around are 5, or all are 9
+    squares = [np.zeros_like(x) for x in net.parameters()]
+    for _ in range(60):
+        net.learn(near.repeat(40, axis=1), np.repeat([3, 200], 40), squares, r)
+    for place, best in ((0, 3), (1, 200)):
+        p = np.exp(net.log_probabilities(near[:, [place]].repeat(256, axis=1), np.arange(256)))
+        assert abs(p.sum() - 1) < 1e-3 and p.argmax() == best and p.max() > 0.5
 
 
 def test_neighbours_stop_at_texts():
-    kind, of_text = np.array([1, 2, 3, 4]), np.array([0, 0, 3, 3, 4, 4])
-    e = pl.EDGE
-    assert [divmod(x, pl.CLASSES) for x in pl._neighbours(kind, of_text)] == [(e, 2), (1, 3), (2, e), (e, e)]
+    near = pl.neighbours(np.array([1, 2, 3, 4]), np.array([0, 0, 3, 3, 4, 4]), 9)
+    assert near.T.tolist() == [[9, 9, 9, 2, 3, 9], [9, 9, 1, 3, 9, 9], [9, 1, 2, 9, 9, 9], [9] * 6]
+
+
+def test_every_counted_word_keeps_its_own_probability(spark, monkeypatch):
+    monkeypatch.setattr(pl, "BLOCK_BYTES", 2_000)
+    # Rare words that end alike, and so share a class, but were counted 1, 2 and 3 times.
+    rare = [f"r{i}xyz" for i in range(900)]
+    rows = [(i, f"the {w} of") for i, w in enumerate(rare) for _ in range(1 + i % 3)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    counts = pl.word_counts(docs)
+    model = pl.fit_window_model(docs, counts)
+    assert len(model.vocabulary.words) < 900
+    out = {x.doc_id: x.log_likelihood for x in pl.pseudo_likelihoods(docs.distinct(), model).collect()}
+    shared = [i for i in range(900) if i % 3 < 2 and len(out) == 900]
+    ones, twos = {round(out[i], 3) for i in shared if i % 3 == 0}, {round(out[i], 3) for i in shared if i % 3 == 1}
+    assert len(ones) == len(twos) == 1 and abs(twos.pop() - ones.pop() - np.log(2)) < 0.01
+
+
+def test_classes_grow_with_the_corpus(spark):
+    few, many = (pl.fit_vocabulary(spark.range(n).selectExpr("id word", "id ending", "1 + 1000 div (id + 1) n")) for n in (1_000, 200_000))
+    assert many.groups > few.groups and many.sizes.sum() > few.sizes.sum()
 
 
 def test_empty_corpus(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     model = pl.fit_window_model(docs, pl.word_counts(docs))
-    n, total = model.scores(next(slices(pa.array(["a b"]))))
-    assert n[0] == 2 and np.isfinite(total[0])
+    out = pl.pseudo_likelihoods(spark.createDataFrame([(None, "a b")], docs.schema), model).first()
+    assert out.doc_id is None and out.n_words == 2 and np.isfinite(out.log_likelihood)
     assert pl.pseudo_likelihoods(docs, model).count() == 0
