@@ -43,20 +43,22 @@ _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 @functools.lru_cache(maxsize=2)
 def _encoders(folder: str, name: str):
-    """Two encoders of one vocabulary: a fast one, and a plain one for texts that the first can't take."""
+    """Two encoders of one vocabulary, a fast one and a plain one for texts that the first can't take; the added tokens."""
     import tiktoken
     from tokenizers import Tokenizer
 
     with open(os.path.join(folder, f"{name}.tiktoken"), "rb") as lines:
         ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, lines)}
     plain = Tokenizer.from_file(os.path.join(folder, f"{name}.json"))
-    plain.encode_special_tokens = True
-    return tiktoken.Encoding(name, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}), plain
+    added = [t.content for t in plain.get_added_tokens_decoder().values()]
+    return tiktoken.Encoding(name, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}), plain, added
 
 
 def encode(text: str, folder: str, name: str) -> array:
-    """Token ids of a text; strings of special tokens are ordinary text."""
-    fast, plain = _encoders(folder, name)
+    """Token ids of a text; where it spells an added token such as <|endoftext|>, that token's id."""
+    fast, plain, added = _encoders(folder, name)
+    if any(t in text for t in added):
+        return array("I", plain.encode(text, add_special_tokens=False).ids)
     try:
         return array("I", fast.encode_ordinary(text))
     except BaseException as e:  # the splitter gives up on some texts with a panic, which isn't an Exception

@@ -18,7 +18,7 @@ def test_pieces_restore_documents(spark, monkeypatch):
     rows = [(i, t, "x") for i, t in enumerate(texts)]
     out = p.packed_sequences(spark.createDataFrame(rows, "doc_id long, text string, length string"), FOLDER).toPandas()
     plain = Tokenizer.from_file(f"{FOLDER}/byte_bpe_50k.json")
-    plain.encode_special_tokens = True
+    assert 50256 in plain.encode(texts[5], add_special_tokens=False).ids
     for doc_id, pieces in out.sort_values("piece").groupby("doc_id"):
         ids = np.array(plain.encode(texts[doc_id] or "", add_special_tokens=False).ids + [0], "<u4")
         assert list(pieces.piece) == list(range(len(pieces)))
