@@ -32,7 +32,7 @@ BLOCK_BYTES = 8
 QUERY_CHARS = 2_000_000
 
 _TO_WORDS = bytes(int(LOWER[b]) if ALPHANUMERIC[b] else 0x20 for b in range(256))
-_SCHEMA = "doc_id long, n_words long, spans array<struct<start:long, stop:long>>, items array<string>"
+_SCHEMA = "doc_id long, key string, n_words long, spans array<struct<start:long, stop:long>>, items array<string>"
 
 
 def normalise(text: str | None) -> bytes:
@@ -126,26 +126,27 @@ def _search(docs: DataFrame, block: list[tuple[str, str]]) -> DataFrame:
             rows = [match(t.as_py()) for t in batch["text"]]
             columns = zip(*rows) if rows else ([], [], [])
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], *(pa.array(list(c), t) for c, t in zip(columns, _TYPES))], names=_NAMES)
+                [batch["doc_id"], batch["key"], *(pa.array(list(c), t) for c, t in zip(columns, _TYPES))], names=_NAMES)
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, _SCHEMA)
+    return docs.select(F.col("doc_id").cast("long"), F.md5("text").alias("key"), "text").mapInArrow(run, _SCHEMA)
 
 
 _TYPES = [pa.int64(), pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())])), pa.list_(pa.string())]
-_NAMES = ["doc_id", "n_words", "spans", "items"]
+_NAMES = ["doc_id", "key", "n_words", "spans", "items"]
 
 
 def benchmark_hits(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Per document: doc_id, n_words, spans (ranges of words hit, per query block) and items found."""
-    blocks = list(query_blocks(benchmark))
-    found = functools.reduce(DataFrame.unionByName, (_search(docs, b) for b in blocks))
-    if len(blocks) == 1:
-        return found
-    merged = found.groupBy("doc_id").agg(
+    searches = [_search(docs, b) for b in query_blocks(benchmark)]
+    found = functools.reduce(DataFrame.unionByName, searches)
+    if len(searches) == 1:
+        return found.drop("key")
+    # Rows may share a doc_id or have none; those with the same text too have the same hits.
+    merged = found.groupBy("doc_id", "key").agg(
         F.first("n_words").alias("n_words"), F.array_sort(F.flatten(F.collect_list("spans"))).alias("spans"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"),
-        (F.count(F.lit(1)) / len(blocks)).cast("int").alias("copies"))
-    return merged.withColumn("copies", F.explode(F.sequence(F.lit(1), "copies"))).drop("copies")
+        (F.count(F.lit(1)) / len(searches)).cast("int").alias("copies"))
+    return merged.withColumn("copies", F.explode(F.sequence(F.lit(1), "copies"))).drop("copies", "key")
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -36,6 +36,7 @@ def tables(spark):
     items += [(30, None), (31, "?!"), (None, "only this")]
     docs = [(i, ", ".join(r.choices(pool, k=r.randint(0, 60))) + " " + (r.choice(items)[1] or ""), "x") for i in range(80)]
     docs += [(90, None, "x"), (91, "", "x"), (92, "only-THIS", "x"), (92, "only-THIS", "x")]
+    docs += [(92, "another text", "x"), (None, "only this", "x"), (None, "x y z", "x"), (None, None, "x")]
     return (docs, items, spark.createDataFrame(docs, "doc_id long, text string, items string"),
             spark.createDataFrame(items, "item_id long, text string"))
 
