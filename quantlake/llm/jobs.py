@@ -12,6 +12,7 @@ from quantlake.llm.exact_duplicates import exact_duplicates as find_exact_duplic
 from quantlake.llm.language import fit_language_model, label_languages
 from quantlake.llm.main_text import extract_main_text
 from quantlake.llm.packing import packed_sequences
+from quantlake.llm.personal_data import personal_data as find_personal_data
 from quantlake.llm.pseudo_likelihood import fit_window_model, pseudo_likelihoods, word_counts
 from quantlake.llm.quality import fit_quality_rules, quality_scores
 from quantlake.llm.repeated_passages import remove_repeated_passages
@@ -84,3 +85,17 @@ def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well every document reads under a language model of the whole corpus."""
     docs = _table(spark, data_dir, "documents")
     return pseudo_likelihoods(docs, fit_window_model(docs, stored(word_counts(docs), "word-counts")))
+
+
+def span_list(spans: str | F.Column) -> F.Column:
+    """Spans as one text: kind:start:stop, joined by commas."""
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.stop)), ",").alias("spans")
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the personal data in it: counts and digest of the plain rules' spans, and all spans."""
+    found = find_personal_data(_table(spark, data_dir, "documents"))
+    plain = F.filter("spans", lambda s: s.plain)
+    counts = [F.size(F.filter(plain, lambda s, kind=kind: s.kind == kind)).cast("long").alias(f"n_{kind}")
+              for kind in ("email", "ip", "card", "phone")]
+    return found.select("doc_id", *counts, F.sha2(span_list(plain), 256).alias("base_sha256"), span_list("spans"))
