@@ -15,6 +15,7 @@ from quantlake.llm.packing import packed_sequences
 from quantlake.llm.personal_data import personal_data as find_personal_data
 from quantlake.llm.pseudo_likelihood import fit_window_model, pseudo_likelihoods, word_counts
 from quantlake.llm.quality import fit_quality_rules, quality_scores
+from quantlake.llm.ranked_search import ranked_search
 from quantlake.llm.repeated_passages import remove_repeated_passages
 from quantlake.llm.similar_documents import similar_documents
 from quantlake.llm.storage import stored
@@ -99,3 +100,8 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = [F.size(F.filter(plain, lambda s, kind=kind: s.kind == kind)).cast("long").alias(f"n_{kind}")
               for kind in ("email", "ip", "card", "phone")]
     return found.select("doc_id", *counts, F.sha2(span_list(plain), 256).alias("base_sha256"), span_list("spans"))
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return ranked_search(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
