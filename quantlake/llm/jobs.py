@@ -96,9 +96,9 @@ def span_list(spans: str | F.Column) -> F.Column:
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the personal data in it: counts and digest of the plain rules' spans, and all spans."""
     found = find_personal_data(_table(spark, data_dir, "documents"))
-    plain = F.filter("spans", lambda s: s.plain)
-    counts = [F.size(F.filter(plain, lambda s, kind=kind: s.kind == kind)).cast("long").alias(f"n_{kind}")
+    counts = [F.expr(f"cast(size(filter(spans, s -> s.plain AND s.kind = '{kind}')) AS long) AS n_{kind}")
               for kind in ("email", "ip", "card", "phone")]
+    plain = F.filter("spans", lambda s: s.plain)
     return found.select("doc_id", *counts, F.sha2(span_list(plain), 256).alias("base_sha256"), span_list("spans"))
 
 

@@ -1,9 +1,11 @@
 """Personal data against the plain rules written down one by one.  All data here is made up for the test."""
 
+import hashlib
 import random
 import re
 import time
 
+from quantlake.llm import jobs
 from quantlake.llm.jobs import span_list
 from quantlake.llm.personal_data import find_spans, passes_luhn, passes_mod97, personal_data
 
@@ -85,3 +87,14 @@ def test_odd_rows(spark):
     assert sorted(map(tuple, out), key=str) == [
         (1, ""), (2, ""), (3, "email:2:13,ip:14:22"), (3, "email:2:13,ip:14:22"), (None, "phone:0:15")]
     assert personal_data(docs.limit(0)).count() == 0
+
+
+def test_counts_and_digest_of_the_plain_spans(spark, tmp_path):
+    texts = ["a@b.example, c@d.example at 10.0.0.1", "card 4111 1111 1111 1111, +1 (826) 555-0181 190.137.223.204", None]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    rows = {r.doc_id: r for r in jobs.personal_data(spark, str(tmp_path)).collect()}
+    for i, text in enumerate(texts):
+        want = [(list(RULES)[kind], start, stop) for start, kind, stop in expected(text)]
+        assert [rows[i][f"n_{kind}"] for kind in RULES] == [sum(w[0] == kind for w in want) for kind in RULES]
+        assert rows[i].base_sha256 == hashlib.sha256(",".join(f"{k}:{a}:{b}" for k, a, b in want).encode()).hexdigest()
+    assert rows[1].spans == "card:5:24,phone:26:43,ip:44:59"
