@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from quantlake.jobs._common import stored
-from quantlake.plans import indicators
+from quantlake.plans import indicators, momentum
 from quantlake.sources.tables import read_table
 
 
@@ -35,6 +35,11 @@ def rsi_14(spark: SparkSession, data_dir: str) -> DataFrame:
     return indicators.rsi(_prices(spark, data_dir), 14)
 
 
+def macd(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exponential averages and the MACD indicator of every deduplicated raw bar."""
+    return momentum.macd(_prices(spark, data_dir))
+
+
 def return_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, deviation, min, exact median and max of daily returns per symbol."""
     return indicators.return_statistics(_prices(spark, data_dir))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quantlake.jobs._common import run_dir, table
-from quantlake.plans import maintenance, quality
+from quantlake.plans import maintenance, quality, spikes
 
 
 def clean_prices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,6 +18,11 @@ def validate_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.validate_prices(table(spark, data_dir, "stock_prices"))
 
 
+def price_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Closes that stand far outside the prices around them."""
+    return spikes.price_spikes(table(spark, data_dir, "stock_prices"))
+
+
 def enforce_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per raw row and declared constraint it breaks."""
     return quality.enforce_constraints(table(spark, data_dir, "stock_prices"))
