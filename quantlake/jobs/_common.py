@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quantlake.session import new_run_dir
-from quantlake.sources.store import write_table
+from quantlake.sources.store import stored
+from quantlake.sources.stored_tables import FIRST_LOAD, StoredTables
 from quantlake.sources.tables import read_table
 
+__all__ = ["AS_OF", "run_dir", "stored", "stored_tables", "table"]
+
 AS_OF = "2024-12-31"
 
 
@@ -16,10 +19,12 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, data_dir, name)
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written as a table of this run and read back."""
-    path = write_table(df, run_dir(df.sparkSession, name))
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+def stored_tables(spark: SparkSession, data_dir: str, *names: str) -> StoredTables:
+    """Stored tables of this run that start with the delivered rows of ``names``."""
+    tables = StoredTables(spark, run_dir(spark, "tables"))
+    for name in names:
+        tables.add(table(spark, data_dir, name), name, FIRST_LOAD)
+    return tables
 
 
 def run_dir(spark: SparkSession, name: str) -> str:

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quantlake.jobs._common import run_dir, table
+from quantlake.jobs._common import stored_tables, table
 from quantlake.plans import kpis
 from quantlake.plans.daily_update import append_kpis
 from quantlake.plans.maintenance import now_utc
-from quantlake.sources.lake import Lake
+from quantlake.sources.stored_tables import FIRST_LOAD
 
 
 def classify_companies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,8 +19,8 @@ def classify_companies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kpi_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """KPI rows appended for metric keys that had none (insert only)."""
-    lake = Lake(spark, run_dir(spark, "lake"), seed_dir=data_dir)
-    rows = append_kpis(lake, lake.table("stock_metrics"), table(spark, data_dir, "sector_map"), "000001", [], now_utc())
+    tables = stored_tables(spark, data_dir, "financial_kpis")
+    rows = append_kpis(tables, table(spark, data_dir, "stock_metrics"), table(spark, data_dir, "sector_map"), FIRST_LOAD + 1, now_utc())
     return rows.drop("id", "updated_at")
 
 

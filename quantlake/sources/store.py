@@ -13,6 +13,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quantlake.session import new_run_dir
+
 # Target size of a compacted file.
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
@@ -42,6 +44,12 @@ def write_table(df: DataFrame, path: str, partition_by=None, sort_within=None,
     return path
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as a table of this run and read back, so that no later step computes it again."""
+    path = write_table(df, new_run_dir(df.sparkSession, name))
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 # Estimates above this are Catalyst's "unknown" (plans without statistics).
 UNKNOWN_SIZE = 1 << 50
 MAX_FILES = 100_000

@@ -11,7 +11,7 @@ from quantlake.jobs import indicators as job_indicators
 from quantlake.plans import daily_update, views
 from quantlake.session import new_run_dir
 from quantlake.sources import payloads
-from quantlake.sources.lake import Lake
+from quantlake.sources.stored_tables import StoredTables
 from quantlake.sources.tables import read_table
 from quantlake.streaming import intraday as intraday_stream
 from quantlake.streaming import payloads as payload_stream
@@ -25,43 +25,30 @@ def _sorted(df):
     return sorted(spark_rows(df), key=str)
 
 
+def _tables(spark, folder):
+    tables = StoredTables(spark, new_run_dir(spark, "tables-test"))
+    for name in ("stock_prices", "stock_metrics", "financial_kpis"):
+        tables.add(read_table(spark, folder, name), name, 0)
+    return tables
+
+
 def test_daily_update_rerun_changes_nothing_and_replay_matches(spark, data_root):
     seed = f"{data_root}/sf0.001"
     p = read_table(spark, seed, "daily_payloads")
     sm = read_table(spark, seed, "sector_map")
-    lake = Lake(spark, new_run_dir(spark, "lake-test"), seed_dir=seed)
-    first = daily_update.run_daily_update(lake, p, sm, RUN_TS)
-    assert first.batch == "000001"
-    once = _sorted(daily_update.current_metrics(lake))
-    kpis_once = lake.table("financial_kpis").count()
-    raw_once = lake.table("stock_prices").count()
-    again = daily_update.run_daily_update(lake, p, sm, RUN_TS)
-    assert again.batch is None
-    assert _sorted(daily_update.current_metrics(lake)) == once
-    assert lake.table("financial_kpis").count() == kpis_once
-    assert lake.table("stock_prices").count() == raw_once
-    ids = lake.table("stock_prices").groupBy("id").count().where("count > 1").count()
-    assert ids == 0
-    replay = Lake(spark, new_run_dir(spark, "lake-test"), seed_dir=seed)
+    tables = _tables(spark, seed)
+    assert daily_update.run_daily_update(tables, p, sm, RUN_TS) == 1
+    once = _sorted(daily_update.current_metrics(tables))
+    counts = [tables.read(name).count() for name in ("financial_kpis", "stock_prices")]
+    assert daily_update.run_daily_update(tables, p, sm, RUN_TS) is None
+    assert _sorted(daily_update.current_metrics(tables)) == once
+    assert [tables.read(name).count() for name in ("financial_kpis", "stock_prices")] == counts
+    assert tables.read("stock_prices").groupBy("id").count().where("count > 1").count() == 0
+    replay = _tables(spark, seed)
     daily_update.replay_by_request_day(replay, p, sm, RUN_TS)
     assert _sorted(daily_update.current_metrics(replay)) == once
 
 
-def test_restarted_batch_rewrites_instead_of_duplicating(spark, data_root):
-    seed = f"{data_root}/sf0.001"
-    p = read_table(spark, seed, "daily_payloads")
-    lake = Lake(spark, new_run_dir(spark, "lake-test"), seed_dir=seed)
-    bars = payloads.decode_bars(payloads.with_triage(p), keep=("requested_at",))
-    from quantlake.plans import loading
-    from quantlake.sources.lake import max_id
-    rows, _ = loading.load_prices(bars, max_id(lake.table("stock_prices")), RUN_TS,
-                                  order_cols=("requested_at", "fetch_id"))
-    lake.append(rows, "stock_prices", "000001")        # a run that stopped after its first write
-    daily_update.run_daily_update(lake, p, read_table(spark, seed, "sector_map"), RUN_TS)
-    assert lake.batches("stock_prices") == ["000001"]
-    assert lake.appended("stock_prices").count() == rows.count()
-
-
 def _land(df, order, target, files):
     df.repartitionByRange(files, order).write.mode("overwrite").parquet(target)
 
@@ -111,7 +98,7 @@ def test_parameterised_query_binds_values(spark, sf):
 
 def test_load_prices_ids_and_rejects(spark, sf):
     from quantlake.plans import loading
-    from quantlake.sources.lake import max_id
+    from quantlake.sources.stored_tables import max_id
     prices = read_table(spark, sf, "stock_prices")
     bars = payloads.decode_bars(payloads.with_triage(read_table(spark, sf, "daily_payloads")),
                                 keep=("requested_at",))
@@ -136,19 +123,22 @@ def test_load_prices_ids_and_rejects(spark, sf):
 def test_updates_and_cleanup_lose_no_row_and_reuse_no_id(spark, data_root):
     seed = f"{data_root}/sf0.001"
     p, sm = read_table(spark, seed, "daily_payloads"), read_table(spark, seed, "sector_map")
-    lake = Lake(spark, new_run_dir(spark, "lake-test"), seed_dir=seed)
-    daily_update.run_daily_update(lake, p.where("fetch_id % 2 = 0"), sm, RUN_TS)
-    before = {r.id for r in daily_update.current_table(lake, "stock_prices").select("id").collect()}
-    change = daily_update.clean_raw_table(lake, "2024-12-31")
-    again = daily_update.clean_raw_table(lake, "2024-12-31")
+    tables = _tables(spark, seed)
+    daily_update.run_daily_update(tables, p.where("fetch_id % 2 = 0"), sm, RUN_TS)
+
+    def ids():
+        return [r.id for r in tables.read("stock_prices").select("id").collect()]
+
+    before = set(ids())
+    change = daily_update.clean_raw_table(tables, "2024-12-31")
+    again = daily_update.clean_raw_table(tables, "2024-12-31")
     assert change.removed > 0 and again.removed == 0
-    cleaned = {r.id for r in daily_update.current_table(lake, "stock_prices").select("id").collect()}
+    cleaned = set(ids())
     assert len(cleaned) == change.rows_after and max(cleaned) < max(before)
-    daily_update.run_daily_update(lake, p, sm, RUN_TS)
-    after = [r.id for r in daily_update.current_table(lake, "stock_prices").select("id").collect()]
+    daily_update.run_daily_update(tables, p, sm, RUN_TS)
+    after = ids()
     assert len(after) == len(set(after)) and cleaned < set(after)
     assert min(set(after) - cleaned) > max(before)
-    assert spark.read.parquet(change.path.replace("version=", "changes-version=")).first().rows_before == len(before)
 
 
 def test_updates_in_turns_match_one_full_rebuild_over_own_metrics(spark, data_root):
@@ -161,12 +151,12 @@ def test_updates_in_turns_match_one_full_rebuild_over_own_metrics(spark, data_ro
     own.write.parquet(f"{seed}/stock_metrics.parquet")
     p = read_table(spark, seed, "daily_payloads")
     sm = read_table(spark, seed, "sector_map")
-    full = Lake(spark, new_run_dir(spark, "lake-test"), seed_dir=seed)
+    full = _tables(spark, seed)
     daily_update.run_daily_update(full, p, sm, RUN_TS)
-    inc = Lake(spark, new_run_dir(spark, "lake-test"), seed_dir=seed)
+    inc = _tables(spark, seed)
     for turn in range(3):
         daily_update.run_daily_update(inc, p.where(F.col("fetch_id") % 3 <= turn), sm, RUN_TS)
-    assert inc.appended("stock_metrics_starts", "symbol string, _start date").where("_start > '1900-01-01'").count()
+    assert inc.partitioned("stock_metrics").select("symbol", "built_by").distinct().groupBy("symbol").count().where("count > 1").count()
     assert _sorted(daily_update.current_metrics(inc)) == _sorted(daily_update.current_metrics(full))
 
 
@@ -184,46 +174,3 @@ def test_intraday_stream_restart_adds_later_snapshots(spark, sf):
     intraday_stream.run_intraday_stream(spark, *args)
     want = intraday.resample_intraday_bars(intraday.ingest_intraday_history(snaps), 5)
     assert _sorted(intraday_stream.read_bars(spark, f"{root}/store")) == _sorted(want)
-
-
-def test_layers_replace_rows_from_their_start_date(spark):
-    from quantlake import schemas
-    from decimal import Decimal
-    seed = new_run_dir(spark, "seed-test")
-    d = [dt.date(2024, 1, i) for i in range(1, 7)]
-
-    def rows(symbol, days, value):
-        return [(i, symbol, day, Decimal(value), None, None, None, None, None, RUN_TS)
-                for i, day in enumerate(days)]
-    spark.createDataFrame(rows("A", d, "1") + rows("B", d, "1"), schemas.STOCK_METRICS) \
-        .write.parquet(f"{seed}/stock_metrics.parquet")
-    lake = Lake(spark, new_run_dir(spark, "lake-test"), seed_dir=seed)
-    starts = "symbol string, _start date"
-    lake.append_layer(spark.createDataFrame(rows("A", d[2:], "2"), schemas.STOCK_METRICS),
-                      spark.createDataFrame([("A", d[2])], starts), "stock_metrics", "000001")
-    lake.append_layer(spark.createDataFrame(rows("B", d[4:], "3"), schemas.STOCK_METRICS),
-                      spark.createDataFrame([("B", d[4])], starts), "stock_metrics", "000002")
-    lake.append_layer(spark.createDataFrame(rows("A", d, "9"), schemas.STOCK_METRICS),
-                      spark.createDataFrame([("A", d[0])], starts), "stock_metrics", "000003")
-    got = {(r.symbol, r.date.day): int(r.close)
-           for r in lake.layered("stock_metrics", ["000001", "000002"]).collect()}
-    assert got == {**{("A", i): 1 for i in (1, 2)}, **{("A", i): 2 for i in (3, 4, 5, 6)},
-                   **{("B", i): 1 for i in (1, 2, 3, 4)}, **{("B", i): 3 for i in (5, 6)}}
-    latest = lake.layered("stock_metrics", ["000001", "000002", "000003"]).where("symbol = 'A'")
-    assert sorted(int(r.close) for r in latest.collect()) == [9] * 6
-
-
-def test_folding_layers_keeps_the_current_rows(spark, data_root):
-    seed = f"{data_root}/sf0.001"
-    p = read_table(spark, seed, "daily_payloads")
-    sm = read_table(spark, seed, "sector_map")
-    lake = Lake(spark, new_run_dir(spark, "lake-test"), seed_dir=seed)
-    daily_update.run_daily_update(lake, p.where(F.col("fetch_id") % 2 == 0), sm, RUN_TS)
-    before = _sorted(daily_update.current_metrics(lake))
-    assert daily_update.fold_metrics(lake) is not None
-    assert _sorted(daily_update.current_metrics(lake)) == before
-    daily_update.run_daily_update(lake, p, sm, RUN_TS)
-    unfolded = Lake(spark, new_run_dir(spark, "lake-test"), seed_dir=seed)
-    daily_update.run_daily_update(unfolded, p.where(F.col("fetch_id") % 2 == 0), sm, RUN_TS)
-    daily_update.run_daily_update(unfolded, p, sm, RUN_TS)
-    assert _sorted(daily_update.current_metrics(lake)) == _sorted(daily_update.current_metrics(unfolded))
