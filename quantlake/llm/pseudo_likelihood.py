@@ -128,9 +128,14 @@ def neighbours(kind: np.ndarray, of_text: np.ndarray, edge: int) -> np.ndarray:
     return out
 
 
-def _log_softmax(z: np.ndarray) -> np.ndarray:
-    z = z - z.max(axis=1, keepdims=True)
-    return z - np.log(np.exp(z).sum(axis=1, keepdims=True))
+def _softmax(z: np.ndarray, own: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Log-probability of each row's own column, and the probabilities of all columns; overwrites ``z``."""
+    z -= z.max(axis=1, keepdims=True)
+    best = z[own]
+    np.exp(z, out=z)
+    total = z.sum(axis=1)
+    z /= total[:, None]
+    return best - np.log(total), z
 
 
 class Network:
@@ -140,6 +145,7 @@ class Network:
         n, share = vocabulary.groups, vocabulary.sizes.reshape(vocabulary.groups, -1)
         self.inputs = np.random.default_rng(seed).normal(0, 0.1, (2 * SIDE, n * n + 1, WIDTH)).astype(np.float32)
         self.outer, self.inner = np.zeros((WIDTH + 1, n), np.float32), np.zeros((n, WIDTH + 1, n), np.float32)
+        self.narrow = np.min_scalar_type(n * n)
         self.outer[-1] = np.log(share.sum(axis=1) / share.sum())
         self.inner[:, -1] = np.log(share / share.sum(axis=1, keepdims=True))
 
@@ -158,40 +164,40 @@ class Network:
         hidden = np.ones((len(kind), WIDTH + 1), np.float32)
         hidden[:, :-1] = np.tanh(sum(x[k] for x, k in zip(self.inputs, near)))
         (group, member), rows = np.divmod(kind, len(self.inner)), np.arange(len(kind))
-        logs = _log_softmax(hidden @ self.outer)
-        out = logs[rows, group]
+        out, error = _softmax(hidden @ self.outer, (rows, group))
         if squares:
-            error = np.exp(logs)
             error[rows, group] -= 1
             back = error @ self.outer.T
             self._step(self.outer, squares[1], ..., hidden.T @ error)
         bounds = np.searchsorted(group, np.arange(len(self.inner) + 1))
-        for g in np.unique(group):
+        for g in np.flatnonzero(np.diff(bounds)):
             part = slice(bounds[g], bounds[g + 1])
-            logs, own = _log_softmax(hidden[part] @ self.inner[g]), (rows[:bounds[g + 1] - bounds[g]], member[part])
-            out[part] += logs[own]
+            own = rows[:bounds[g + 1] - bounds[g]], member[part]
+            logs, error = _softmax(hidden[part] @ self.inner[g], own)
+            out[part] += logs
             if squares:
-                error = np.exp(logs)
                 error[own] -= 1
                 back[part] += error @ self.inner[g].T
                 self._step(self.inner, squares[2], g, hidden[part].T @ error)
         if squares:
             back = back[:, :-1] * (1 - hidden[:, :-1] ** 2)
             for position, k in enumerate(near):
-                order = np.argsort(k)
-                found, first = np.unique(k[order], return_index=True)
-                self._step(self.inputs[position], squares[0][position], found, np.add.reduceat(back[order], first))
+                order = np.argsort(k.astype(self.narrow), kind="stable")  # small integers are sorted digit by digit
+                k = k[order]
+                first = np.flatnonzero(np.append(True, k[1:] != k[:-1]))
+                self._step(self.inputs[position], squares[0][position], k[first], np.add.reduceat(back[order], first))
         return out
 
     @staticmethod
     def _step(values: np.ndarray, squares: np.ndarray, at, gradient: np.ndarray) -> None:
-        squares[at] += gradient**2
-        values[at] -= RATE * gradient / (np.sqrt(squares[at]) + 1e-6)
+        seen = squares[at] + gradient**2
+        squares[at] = seen
+        values[at] -= RATE * gradient / (np.sqrt(seen) + 1e-6)
 
     def learn(self, near: np.ndarray, kind: np.ndarray, squares: list[np.ndarray], r: np.random.Generator) -> None:
         """One pass in random order, in steps that are smaller where there is little to learn from."""
         order = r.permutation(len(kind))
-        size = min(BATCH, max(64, len(kind) // 64))
+        size = min(BATCH, max(64, len(kind) // 20))
         for a in range(0, len(kind), size):
             part = order[a:a + size]
             self.log_probabilities(near[:, part], kind[part], squares)
@@ -202,7 +208,7 @@ def train(docs: DataFrame, vocabulary: Vocabulary) -> Network:
     net, total = Network(vocabulary), vocabulary.sizes.sum()
     passes = int(min(MOST_PASSES, max(1, TASK_WORDS // total)))
     place = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < int(FIRST_SHARE * (1 << 20))
-    turns = [(docs, 1.0)] if total < TASK_WORDS / FIRST_SHARE else [(docs.where(place), FIRST_SHARE), (docs.where(~place), 1 - FIRST_SHARE)]
+    turns = [(docs.where(place), FIRST_SHARE), (docs.where(~place | place.isNull()), 1 - FIRST_SHARE)]
     schema = "piece long, n long, data binary"
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
