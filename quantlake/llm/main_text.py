@@ -1,11 +1,11 @@
 """Main text of web pages by minimum-cut labelling of their blocks.
 
 A page is read into blocks of text, one for each innermost block element.  A linear classifier
-over a block's surroundings (the elements, classes and ids around it, its links and length) gives
-the cost of calling it content and of calling it boilerplate.  These costs are the capacities
-from the source and to the sink; neighbours in reading order and blocks under one parent are tied
-by smoothness edges.  The minimum cut, found by augmenting paths, is the cheapest labelling of
-the whole page.
+over a block's surroundings (the elements, classes and ids around it, how much of the page they
+hold, its links and length) gives the cost of calling it content and of calling it boilerplate.
+These costs are the capacities from the source and to the sink; neighbours in reading order and
+blocks under one parent are tied by smoothness edges.  The minimum cut, found by augmenting paths,
+is the cheapest labelling of the whole page.
 
 Scripts, styles, form controls and other text that a browser doesn't show as such never make
 blocks.  White space inside a block, line breaks included, becomes one space.  A null or empty
@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections import deque
+from collections import defaultdict, deque
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
@@ -27,7 +27,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Elements whose text isn't part of a page's reading text.
-HIDDEN = set("script style noscript template head title svg math iframe object canvas select textarea button datalist audio video".split())
+HIDDEN = set("""script style noscript template head title svg annotation annotation-xml iframe object canvas select textarea
+button datalist audio video""".split())
 # What may stand in a page's head; anything else ends it, as its closing tag may be left out.
 IN_HEAD = set("base basefont bgsound link meta title noscript noframes style script template head".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -54,16 +55,35 @@ LAYOUT_WORDS = re.compile(r"(?<![^\s_-])(no|has|have|with|without|hide|show)[_-]
 # Such as sidebar-right: a sidebar, or a wrapper around all columns.  An article inside tells that it is a wrapper.
 _PART, _PLACE = r"(sidebar|header|footer|menu|nav\w*|topbar|toolbar)", r"(left|right|top|fixed|sticky|static|open|closed|collapsed|expanded)"
 WRAPPER_WORDS = re.compile(rf"(?<!\S)({_PART}[_-]+{_PLACE}|{_PLACE}[_-]+{_PART})(?!\S)")
+# Ids are often made from the words of a heading, such as side-effects.  One that names a part of the page consists
+# of that part's words and of words like these.
+PLAIN_ID_WORDS = re.compile(
+    r"^(\d*|\w|box|wrap(per)?|container|section|block|list|area|bar|panel|inner|outer|site|page|global|top|bottom|left|right|"
+    r"primary|secondary|posts?|links?|icons?|buttons?|slot|col(umn)?|row|region|module|group|items?|policy|message)$")
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 NAME_WEIGHTS = 2.0, -8.0
+#: A form with more than this share of a page's text is a wrapper around the page.
+WRAPPING_SHARE = 0.5
 BIAS, LINK_WEIGHT, LENGTH_WEIGHT = 1.5, -5.0, 0.3
 #: Costs of different labels for neighbours in reading order, and for blocks next to each other under one parent.
 NEIGHBOUR_COST, SIBLING_COST = 0.3, 0.8
 
 
+@dataclass
+class Element:
+    parent: int
+    tag: str = ""
+    names: str = ""  # classes, id and role, in lower case
+    inside: bool = False  # an article
+    hides: bool = False
+    length: int = 0  # of the text in it
+
+
 @dataclass
 class Block:
     parent: int
-    weight: float
+    element: int
+    weight: float = 0.0
     parts: list[str] = field(default_factory=list)
     linked: int = 0
 
@@ -71,21 +91,32 @@ class Block:
         return " ".join("".join(self.parts).split())
 
 
+def part_names(tag: str, attributes: dict[str, str]) -> str:
+    """An element's classes, role and id, without an id that names a topic rather than a part of the page."""
+    own = attributes.get("id", "").lower()
+    words = [w for w in re.split(r"[\s_-]+", own) if w]
+    parts = [w for w in words if BOILERPLATE_NAMES.match(w)]
+    if parts and not any(map(APART_NAMES.match, parts)) and (
+            tag in HEADINGS or not all(BOILERPLATE_NAMES.match(w) or PLAIN_ID_WORDS.match(w) for w in words)):
+        own = ""
+    return LAYOUT_WORDS.sub(" ", f"{attributes.get('class', '')} {own} {attributes.get('role', '')}".lower())
+
+
 class PageReader(HTMLParser):
-    """Collects a page's blocks with the classifier's weight of their surroundings."""
+    """Collects a page's elements and its blocks of text."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, int, float]] = [("", 0, 0.0)]  # element, its number, weight of it and all around it
-        self.for_articles = {0: 0.0}  # by an open element's number: the weight that an article in it starts from
+        self.elements = [Element(0)]
+        self.open = [0]
+        self.places: dict[str, list[int]] = defaultdict(list)  # of the open elements of each kind; "" for all blocks but p
         self.blocks: list[Block] = []
-        self.count = self.hidden = self.links = 0
-        self.hides: dict[int, bool] = {}  # by an open element's number
+        self.hidden = 0
         self.fresh = True
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag == "body" or self.open[-1][0] == "head" and tag not in IN_HEAD:
-            self.close_any({"head"}, set())
+        if tag == "body" or self.elements[self.open[-1]].tag == "head" and tag not in IN_HEAD:
+            self.close_any({"head"})
         if tag in VOID:
             if tag == "hr":
                 self.fresh = True
@@ -93,91 +124,109 @@ class PageReader(HTMLParser):
                 self.add(" ")
             return
         if tag in BLOCKS:
-            self.close_any({"p"}, BLOCKS - {"p"})
+            self.close_any({"p"}, {""})
             self.fresh = True
         if tag in CLOSES:
             self.close_any(CLOSES[tag], CONTAINERS)
         if tag in ("td", "th"):
             self.add(" ")
-        _, number, weight = self.open[-1]
-        for_articles = self.for_articles[number]
-        if tag in ("article", "main"):
-            weight = for_articles
-        inside = any(name in ("article", "main") for name, _, _ in self.open)
-        if not (tag == "header" and inside):  # an article's own header holds its title
-            own = ELEMENT_WEIGHTS.get(tag, 0.0)
-            weight, for_articles = self.within(weight, own), self.within(for_articles, own)
         found = {k: v or "" for k, v in attrs}
-        named = LAYOUT_WORDS.sub(" ", f"{found.get('class', '')} {found.get('id', '')} {found.get('role', '')}".lower())
-        weight += self.name_weight(tag, named, inside, weight)
-        for_articles += self.name_weight(tag, WRAPPER_WORDS.sub(" ", named), inside, for_articles)
-        self.count += 1
-        self.open.append((tag, self.count, weight))
-        self.for_articles[self.count] = for_articles
-        unseen = "hidden" in found or re.search(r"display\s*:\s*none", found.get("style", ""))
-        self.hides[self.count] = tag in HIDDEN or bool(unseen)
-        self.hidden += self.hides[self.count]
-        self.links += tag == "a"
-
-    def name_weight(self, tag: str, named: str, inside: bool, weight: float) -> float:
-        """What an element's names add to ``weight``."""
-        names = re.split(r"[\s_-]+", named)
-        boilerplate = APART_NAMES if tag in ("article", "main") or inside and "header" in names else BOILERPLATE_NAMES
-        if tag not in ("html", "body") and any(map(boilerplate.match, names)):
-            return self.within(weight, NAME_WEIGHTS[1]) - weight
-        return NAME_WEIGHTS[0] if any(map(CONTENT_NAMES.match, names)) else 0.0
+        hides = tag in HIDDEN or "hidden" in found or bool(re.search(r"display\s*:\s*none", found.get("style", "")))
+        inside = bool(self.places["article"] or self.places["main"])
+        for kind in self.kinds(tag):
+            self.places[kind].append(len(self.open))
+        self.open.append(len(self.elements))
+        self.elements.append(Element(self.open[-2], tag, part_names(tag, found) if found else "", inside, hides))
+        self.hidden += hides
 
     @staticmethod
-    def within(outer: float, own: float) -> float:
-        """Boilerplate inside an article is boilerplate all the same: what speaks for the article doesn't count."""
-        return min(outer, 0.0) + own if own < 0 else outer + own
-
-    def pop(self) -> None:
-        tag, number, _ = self.open.pop()
-        self.hidden -= self.hides.pop(number)
-        del self.for_articles[number]
-        self.links -= tag == "a"
-        self.fresh |= tag in BLOCKS
-
-    def close_any(self, tags: set[str], stop: set[str]) -> None:
+    def kinds(tag: str) -> tuple[str, ...]:
+        return (tag, "") if tag in BLOCKS and tag != "p" else (tag,)
+
+    def nearest(self, kinds: set[str]) -> int:
+        """Place of the innermost open element of some kinds, 0 if there is none."""
+        return max((self.places[k][-1] for k in kinds if self.places[k]), default=0)
+
+    def close_any(self, tags: set[str], stop: set[str] = frozenset()) -> None:
         """Close the innermost open element of ``tags`` and all in it, unless one of ``stop`` is in it."""
-        for i in range(len(self.open) - 1, 0, -1):
-            if self.open[i][0] in tags:
-                while len(self.open) > i:
-                    self.pop()
-                return
-            if self.open[i][0] in stop:
-                return
+        place = self.nearest(tags)
+        if not place or place < self.nearest(stop):
+            return
+        while len(self.open) > place:
+            element = self.elements[self.open.pop()]
+            for kind in self.kinds(element.tag):
+                self.places[kind].pop()
+            self.hidden -= element.hides
+            self.fresh |= element.tag in BLOCKS
 
     def handle_endtag(self, tag: str) -> None:
         inline = tag not in BLOCKS and tag not in HIDDEN
-        self.close_any({tag}, BLOCKS if inline else set())
+        self.close_any({tag}, {"", "p"} if inline else frozenset())
 
     def handle_data(self, data: str) -> None:
-        if self.open[-1][0] == "head" and data.strip():
-            self.pop()
+        if self.elements[self.open[-1]].tag == "head" and data.strip():
+            self.close_any({"head"})
         self.add(data)
 
     def add(self, data: str) -> None:
         if self.hidden:
             return
-        blank = not data.strip()
+        length = len(data.strip())
         if self.fresh:
-            if blank:
+            if not length:
                 return
-            at = next(x for x in reversed(self.open) if x[0] in BLOCKS or not x[0])
-            around = self.open[self.open.index(at) - 1] if at[0] else at
-            self.blocks.append(Block(around[1], self.open[-1][2]))
+            place = self.nearest({"", "p"})
+            self.blocks.append(Block(self.open[max(0, place - 1)], self.open[-1]))
             self.fresh = False
         self.blocks[-1].parts.append(data)
-        if self.links and not blank:
-            self.blocks[-1].linked += len(data.strip())
+        self.elements[self.open[-1]].length += length
+        if self.places["a"]:
+            self.blocks[-1].linked += length
+
+
+def within(outer: float, own: float) -> float:
+    """Boilerplate inside an article is boilerplate all the same: what speaks for the article doesn't count."""
+    return min(outer, 0.0) + own if own < 0 else outer + own
+
+
+def name_weight(e: Element, names: str, weight: float) -> float:
+    """What an element's names add to ``weight``."""
+    words = re.split(r"[\s_-]+", names)
+    boilerplate = APART_NAMES if e.tag in ("article", "main") or e.inside and "header" in words else BOILERPLATE_NAMES
+    if e.tag not in ("html", "body") and any(map(boilerplate.match, words)):
+        return within(weight, NAME_WEIGHTS[1]) - weight
+    return NAME_WEIGHTS[0] if any(map(CONTENT_NAMES.match, words)) else 0.0
+
+
+def element_weights(elements: list[Element]) -> list[float]:
+    """Weight of each element and all around it, given how much of the page's text it holds."""
+    for e in reversed(elements[1:]):
+        elements[e.parent].length += e.length
+    weights = [0.0]
+    for_articles = [0.0]  # the weight that an article in the element starts from
+    for e in elements[1:]:
+        weight, start = weights[e.parent], for_articles[e.parent]
+        if e.tag in ("article", "main"):
+            weight = start
+        around_all = e.tag == "form" and e.length > WRAPPING_SHARE * elements[0].length
+        if not around_all and not (e.tag == "header" and e.inside):  # an article's own header holds its title
+            own = ELEMENT_WEIGHTS.get(e.tag, 0.0)
+            weight, start = within(weight, own), within(start, own)
+        if not around_all and e.names:
+            weight += name_weight(e, e.names, weight)
+            start += name_weight(e, WRAPPER_WORDS.sub(" ", e.names), start)
+        weights.append(weight)
+        for_articles.append(start)
+    return weights
 
 
 def read_blocks(html: str) -> list[Block]:
     reader = PageReader()
     reader.feed(html)
     reader.close()
+    weights = element_weights(reader.elements)
+    for b in reader.blocks:
+        b.weight = weights[b.element]
     return [b for b in reader.blocks if b.text()]
 
 

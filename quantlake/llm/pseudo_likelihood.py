@@ -161,8 +161,10 @@ class Network:
         return out
 
     def _batch(self, near: np.ndarray, kind: np.ndarray, squares: list[np.ndarray] | None) -> np.ndarray:
-        hidden = np.ones((len(kind), WIDTH + 1), np.float32)
-        hidden[:, :-1] = np.tanh(sum(x[k] for x, k in zip(self.inputs, near)))
+        hidden, around = np.ones((len(kind), WIDTH + 1), np.float32), np.zeros((len(kind), WIDTH), np.float32)
+        for x, k in zip(self.inputs, near):
+            around += x.take(k, axis=0)
+        np.tanh(around, out=hidden[:, :-1])
         (group, member), rows = np.divmod(kind, len(self.inner)), np.arange(len(kind))
         out, error = _softmax(hidden @ self.outer, (rows, group))
         if squares:
@@ -185,7 +187,7 @@ class Network:
                 order = np.argsort(k.astype(self.narrow), kind="stable")  # small integers are sorted digit by digit
                 k = k[order]
                 first = np.flatnonzero(np.append(True, k[1:] != k[:-1]))
-                self._step(self.inputs[position], squares[0][position], k[first], np.add.reduceat(back[order], first))
+                self._step(self.inputs[position], squares[0][position], k[first], np.add.reduceat(back.take(order, axis=0), first))
         return out
 
     @staticmethod

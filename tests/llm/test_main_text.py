@@ -1,6 +1,7 @@
 """Main text of made-up pages, and the cut against trying every labelling."""
 
 import random
+import time
 
 from quantlake.llm import main_text as m
 
@@ -65,3 +66,29 @@ def test_table(spark):
     out = m.extract_main_text(df).collect()
     assert [(r.page_id, r.url, r.n_chars == len(r.text)) for r in out] == [(1, "u", True), (2, None, True), (2, None, True)]
     assert m.extract_main_text(df.limit(0)).count() == 0
+
+
+def test_a_form_around_the_page_is_no_form():
+    form = '<form method=post id="form1" class="form"><div>{}<input name=q></div></form>'
+    assert m.main_text("<body>" + form.format(f"<h1>Title</h1><p>{LONG}</p>" + "<nav><a href=/>Home</a></nav>")) == f"Title\n\n{LONG.strip()}"
+    assert m.main_text(f"<body><p>{LONG}{LONG}</p>" + form.format("<p>Write to us, we answer soon.</p>")) == f"{LONG}{LONG}".strip()
+
+
+def test_ids_made_from_headings_do_not_count():
+    page = f"""<article><h1>Drug</h1><h2 id="legal-status">Legal status</h2><p>{LONG}</p>
+    <section id="side-effects"><h2 id=search>Side effects</h2><p>{LONG}</p></section>
+    <section id="newsletter-box"><p>Get our letter.</p></section><div id="side"><p>{LONG}</p></div></article>"""
+    assert m.main_text(page).split("\n\n") == ["Drug", "Legal status", LONG.strip(), "Side effects", LONG.strip()]
+    assert m.main_text(page.replace("article>", "div>")) == m.main_text(page)
+
+
+def test_formulas_stay_in_their_sentence():
+    formula = '<math><mi>x</mi><mo>=</mo><mn>2</mn><annotation encoding="application/x-tex">x = 2</annotation></math>'
+    assert m.main_text(f"<p>{LONG}Here {formula} holds.</p>") == f"{LONG}Here x=2 holds."
+
+
+def test_time_grows_with_the_page():
+    start = time.monotonic()
+    for piece in ("<font>a ", "<font><p>a", "<b><div>a</b>", "<i>a</b>", "<li><font>a", "<td>a<font>", "<a href=x>a", "<form>a"):
+        m.main_text(f"<body><p>{LONG}" + piece * 50_000)
+    assert time.monotonic() - start < 60
