@@ -33,6 +33,7 @@ from quantlake.llm.words import Words, find_words, slices
 ENDING_BYTES = 3
 SIDE = 3  # words that the network sees on each side
 WIDTH, BATCH, RATE = 24, 8_192, 0.1
+LARGEST = 60.0  # of a class's unscaled log-odds, which keeps sums of exponentials finite
 LEAST_GROUPS = 16
 COUNTED_WORDS = 1 << 20  # words that a task counts before it sends the counts on
 #: Words that one copy of the network learns from at least, if there are so many; a smaller corpus is read repeatedly.
@@ -128,13 +129,14 @@ def neighbours(kind: np.ndarray, of_text: np.ndarray, edge: int) -> np.ndarray:
     return out
 
 
-def _softmax(z: np.ndarray, own: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Log-probability of each row's own column, and the probabilities of all columns; overwrites ``z``."""
-    z -= z.max(axis=1, keepdims=True)
+def _softmax(z: np.ndarray, own: tuple[np.ndarray, np.ndarray], learning: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Log-probability of each row's own column, and when ``learning`` the probabilities of all; overwrites ``z``."""
+    np.clip(z, -LARGEST, LARGEST, out=z)
     best = z[own]
     np.exp(z, out=z)
-    total = z.sum(axis=1)
-    z /= total[:, None]
+    total = z @ np.ones(z.shape[1], np.float32)
+    if learning:
+        z *= (1 / total)[:, None]
     return best - np.log(total), z
 
 
@@ -166,7 +168,7 @@ class Network:
             around += x.take(k, axis=0)
         np.tanh(around, out=hidden[:, :-1])
         (group, member), rows = np.divmod(kind, len(self.inner)), np.arange(len(kind))
-        out, error = _softmax(hidden @ self.outer, (rows, group))
+        out, error = _softmax(hidden @ self.outer, (rows, group), bool(squares))
         if squares:
             error[rows, group] -= 1
             back = error @ self.outer.T
@@ -175,7 +177,7 @@ class Network:
         for g in np.flatnonzero(np.diff(bounds)):
             part = slice(bounds[g], bounds[g + 1])
             own = rows[:bounds[g + 1] - bounds[g]], member[part]
-            logs, error = _softmax(hidden[part] @ self.inner[g], own)
+            logs, error = _softmax(hidden[part] @ self.inner[g], own, bool(squares))
             out[part] += logs
             if squares:
                 error[own] -= 1
