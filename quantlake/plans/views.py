@@ -54,7 +54,7 @@ def run_query(spark: SparkSession, query: str, params: Mapping | None = None,
     df = spark.sql(query, args=dict(params or {}))
     if fetch:
         return df
-    df.collect()
+    df.write.format("noop").mode("overwrite").save()
     return None
 
 

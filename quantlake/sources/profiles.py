@@ -15,21 +15,21 @@ COUNTRY_KEYS = ("Country", "country")
 ERROR_KEY = "Error Message"
 
 
-# A member whose value is a number: its name and the number.
-NUMBER_MEMBER = r'("[^"\\]*+"\s*:\s*)(-?[0-9][0-9.eE+-]*)'
-# How a number with a fraction or exponent may look once it was parsed.
-REWRITTEN_NUMBER = r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
+# The next number in a JSON text after all strings and signs before it.
+NEXT_NUMBER = r'\G((?:[^"0-9-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(-?[0-9][0-9.eE+-]*+)'
+# A character of private use that marks a quoted number.
+MARK = ""
 
 
 def _attributes(text: Column) -> Column:
-    """Members of a JSON object as text, numbers as they were written.
+    """Members of a JSON object as text, numbers as they were written at any depth.
 
-    Parsing rewrites numbers (1.50 to 1.5, large ones to exponents), so these are taken from a
-    copy of the text in which they are quoted.
+    Parsing rewrites numbers (1.50 to 1.5, large ones to exponents), so the values are taken from a
+    copy of the text in which numbers are quoted and marked, and lose quotes and marks afterwards.
     """
-    quoted = json_object(F.regexp_replace(text, NUMBER_MEMBER, '$1"$2"'))
-    return F.transform_values(json_object(text), lambda key, value: F.when(
-        value.rlike(REWRITTEN_NUMBER), F.coalesce(quoted[key], value)).otherwise(value))
+    marked = json_object(F.regexp_replace(text, NEXT_NUMBER, f'$1"{MARK}$2"'))
+    written = F.transform_values(marked, lambda key, value: F.regexp_replace(value, f'"?{MARK}([0-9.eE+-]++)"?', "$1"))
+    return F.when(json_object(text).isNotNull(), written)
 
 
 def _with_status(profiles: DataFrame) -> DataFrame:

@@ -56,3 +56,12 @@ def test_profile_numbers_keep_their_text(spark):
     assert parse_company_profiles(row).first().attributes == {
         "a": "12345678901.50", "b": "1.0", "c": "1.0", "d": '[1,{"e":2}]', "f": "-3e5", "g": 'say "h": 5',
         "i": None, "j": "7"}
+
+
+def test_nested_profile_numbers_keep_their_text(spark):
+    # Made up for the test.
+    text = '{"a\\u0062": {"x": 1.50, "y": [1e3, -0.10, "2.0"], "z": "say \\"5.0\\", 6"}, "n": 1.50, "t": [true, null, 100000000000000000000.0]}'
+    rows = [("X", "profile", None, t) for t in (text, '{"a": 01}', '{"a": 1.2.3}', '{"a": "' + "long \\u00e9 5 " * 5000 + '"}')]
+    got = [r.attributes for r in parse_company_profiles(spark.createDataFrame(rows, schemas.COMPANY_PROFILES)).collect()]
+    assert got[0] == {"ab": '{"x":1.50,"y":[1e3,-0.10,"2.0"],"z":"say \\"5.0\\", 6"}', "n": "1.50", "t": "[true,null,100000000000000000000.0]"}
+    assert len(got) == 2 and got[1]["a"] == "long é 5 " * 5000
