@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from quantlake.jobs._common import stored
-from quantlake.plans import indicators, momentum
+from quantlake.plans import indicators, momentum, regimes
 from quantlake.sources.tables import read_table
 
 
@@ -30,6 +30,11 @@ def volatility_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     return indicators.volatility_analysis(_prices(spark, data_dir))
 
 
+def volatility_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calm and turbulent periods of each symbol's history."""
+    return regimes.volatility_regimes(_prices(spark, data_dir))
+
+
 def rsi_14(spark: SparkSession, data_dir: str) -> DataFrame:
     """14-change relative strength index (simple averages) per bar."""
     return indicators.rsi(_prices(spark, data_dir), 14)
