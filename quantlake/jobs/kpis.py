@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quantlake.jobs._common import stored_tables, table
-from quantlake.plans import kpis
+from quantlake.plans import kpis, upkeep
 from quantlake.plans.daily_update import append_kpis
 from quantlake.plans.maintenance import now_utc
 from quantlake.sources.stored_tables import FIRST_LOAD
@@ -50,3 +50,14 @@ def enrich_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name, sector and country of every price-table symbol from its newest profile."""
     return kpis.enrich_metadata(table(spark, data_dir, "stock_prices"),
                                 table(spark, data_dir, "company_profiles"))
+
+
+def refresh_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far metrics and KPIs lag behind the raw prices of each symbol."""
+    return upkeep.refresh_backlog(*(table(spark, data_dir, name) for name in ("stock_prices", "stock_metrics", "financial_kpis")))
+
+
+def revise_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored KPI table after corrected metrics and classifications were applied to it."""
+    return upkeep.revise_kpis(stored_tables(spark, data_dir, "financial_kpis"), table(spark, data_dir, "stock_metrics"),
+                              table(spark, data_dir, "sector_map"))
