@@ -158,7 +158,7 @@ class Network:
         """Log-probability of each class in its place; with ``squares`` of past gradients the network learns from them."""
         out = np.empty(len(kind))
         for a in range(0, len(kind), BATCH):
-            order = a + np.argsort(kind[a:a + BATCH], kind="stable")
+            order = a + np.argsort(kind[a:a + BATCH].astype(self.narrow), kind="stable")  # small integers are sorted digit by digit
             out[order] = self._batch(near[:, order], kind[order], squares)
         return out
 
@@ -168,43 +168,44 @@ class Network:
             around += x.take(k, axis=0)
         np.tanh(around, out=hidden[:, :-1])
         (group, member), rows = np.divmod(kind, len(self.inner)), np.arange(len(kind))
+        bounds = np.searchsorted(group, np.arange(len(self.inner) + 1))
+        parts = [(g, slice(bounds[g], bounds[g + 1])) for g in np.flatnonzero(np.diff(bounds))]
+        within = np.empty((len(kind), len(self.inner)), np.float32)
+        for g, part in parts:
+            np.matmul(hidden[part], self.inner[g], out=within[part])
         out, error = _softmax(hidden @ self.outer, (rows, group), bool(squares))
+        logs, within = _softmax(within, (rows, member), bool(squares))
         if squares:
             error[rows, group] -= 1
-            back = error @ self.outer.T
-            self._step(self.outer, squares[1], ..., hidden.T @ error)
-        bounds = np.searchsorted(group, np.arange(len(self.inner) + 1))
-        for g in np.flatnonzero(np.diff(bounds)):
-            part = slice(bounds[g], bounds[g + 1])
-            own = rows[:bounds[g + 1] - bounds[g]], member[part]
-            logs, error = _softmax(hidden[part] @ self.inner[g], own, bool(squares))
-            out[part] += logs
-            if squares:
-                error[own] -= 1
-                back[part] += error @ self.inner[g].T
-                self._step(self.inner, squares[2], g, hidden[part].T @ error)
-        if squares:
-            back = back[:, :-1] * (1 - hidden[:, :-1] ** 2)
+            within[rows, member] -= 1
+            back, gradient = error @ self.outer.T, np.zeros_like(self.inner)
+            for g, part in parts:
+                back[part] += within[part] @ self.inner[g].T
+                np.matmul(hidden[part].T, within[part], out=gradient[g])
+            self._step(self.outer, squares[1], hidden.T @ error)
+            self._step(self.inner, squares[2], gradient)
+            back = (back[:, :-1] * (1 - hidden[:, :-1] ** 2)).ravel().astype(float)
+            columns, shape = np.arange(WIDTH), self.inputs.shape[1:]
             for position, k in enumerate(near):
-                order = np.argsort(k.astype(self.narrow), kind="stable")  # small integers are sorted digit by digit
-                k = k[order]
-                first = np.flatnonzero(np.append(True, k[1:] != k[:-1]))
-                self._step(self.inputs[position], squares[0][position], k[first], np.add.reduceat(back.take(order, axis=0), first))
-        return out
+                at = (k[:, None] * WIDTH + columns).ravel()
+                gradient = np.bincount(at, back, shape[0] * WIDTH).astype(np.float32).reshape(shape)
+                self._step(self.inputs[position], squares[0][position], gradient)
+        return out + logs
 
     @staticmethod
-    def _step(values: np.ndarray, squares: np.ndarray, at, gradient: np.ndarray) -> None:
-        seen = squares[at] + gradient**2
-        squares[at] = seen
-        values[at] -= RATE * gradient / (np.sqrt(seen) + 1e-6)
+    def _step(values: np.ndarray, squares: np.ndarray, gradient: np.ndarray) -> None:
+        squares += gradient**2
+        gradient *= RATE
+        gradient /= np.sqrt(squares) + np.float32(1e-6)
+        values -= gradient
 
     def learn(self, near: np.ndarray, kind: np.ndarray, squares: list[np.ndarray], r: np.random.Generator) -> None:
         """One pass in random order, in steps that are smaller where there is little to learn from."""
-        order = r.permutation(len(kind))
+        order, near = r.permutation(len(kind)), np.ascontiguousarray(near.T)  # the words around one lie together
         size = min(BATCH, max(64, len(kind) // 20))
         for a in range(0, len(kind), size):
             part = order[a:a + size]
-            self.log_probabilities(near[:, part], kind[part], squares)
+            self.log_probabilities(near[part].T, kind[part], squares)
 
 
 def train(docs: DataFrame, vocabulary: Vocabulary) -> Network:
