@@ -1,13 +1,13 @@
-"""Exact duplicate removal with a minimal perfect hash over known digests.
+"""Exact duplicate removal with a minimal perfect hash over distinct digests.
 
 Texts are equal when they are identical after deleting white space, that is, when their
-SHA-256 digests agree.  Digests that are known to repeat (or a history of earlier loads) form
-an index: a minimal perfect hash gives every known digest its own slot, and the slot holds the
-full digest and the document that stays.  A document looks its digest up and compares all 32
-bytes, so an unknown digest never passes for a known one.  Documents with unknown digests are
-grouped among themselves.
+SHA-256 digests agree.  A minimal perfect hash gives every distinct digest (of the table itself, or of
+earlier loads) a slot of its own, which holds the full digest.  Each document looks its slot up and
+compares all 32 bytes, so an unknown digest never passes for a known one.  From then on the small
+slot number stands for the text: the document that stays and the size of the group are found by
+slot.  Documents whose text no earlier load had are grouped among themselves.
 
-The index is cut into shards of a few thousand digests.  Lookups meet their shard by key, and a
+The index is cut into shards of some thousand digests.  Lookups meet their shard by key, and a
 shard with very many lookups (a text with millions of copies) is dealt out over several tasks,
 each with its own copy of that shard.
 
@@ -26,13 +26,12 @@ from pyspark.sql import functions as F
 from quantlake.llm.storage import stored
 from quantlake.llm.words import mix
 
-SHARD_DIGESTS = 2_000
+SHARD_DIGESTS = 20_000
 SHARD_LOOKUPS = 20_000
 BITS_PER_DIGEST = 2
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 
-_INDEX_SCHEMA = "shard long, levels binary, taken binary, digests binary, keep_ids binary, sizes binary"
-_FOUND_SCHEMA = "doc_id long, digest binary, length long, known boolean, keep_id long, group_size long"
+_INDEX_SCHEMA = "shard long, levels binary, taken binary, digests binary"
 
 
 def digests(docs: DataFrame) -> DataFrame:
@@ -42,11 +41,12 @@ def digests(docs: DataFrame) -> DataFrame:
                        F.length(text).cast("long").alias("length"))
 
 
-def winners(rows: DataFrame) -> DataFrame:
-    """Per digest the document that stays (longest text, then smallest doc_id) and the group's size."""
+def winners(rows: DataFrame, *keys: str) -> DataFrame:
+    """Per text, named by ``keys``, the document that stays (longest text, then smallest doc_id) and the group's size."""
+    keys = keys or ("digest",)
     first = F.min(F.struct(-F.col("length"), F.col("doc_id").isNull(), "doc_id"))
-    return (rows.groupBy("digest").agg(first.alias("first"), F.count(F.lit(1)).alias("group_size"))
-            .select("digest", F.col("first.doc_id").alias("keep_id"), "group_size"))
+    return (rows.groupBy(*keys).agg(first.alias("first"), F.count(F.lit(1)).alias("group_size"))
+            .select(*keys, F.col("first.doc_id").alias("keep_id"), "group_size"))
 
 
 def _slots(keys: np.ndarray, level: int, size: int) -> np.ndarray:
@@ -90,70 +90,75 @@ def _as_keys(column: pa.ChunkedArray) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), np.uint64).reshape(-1, 4)
 
 
-def build_index(history: DataFrame, shards: int) -> DataFrame:
-    """One row per shard of the index over ``history``: distinct digest, keep_id, group_size."""
+def build_index(known: DataFrame, shards: int) -> DataFrame:
+    """One row per shard of the index over ``known``, whose digests are distinct."""
 
     def build(table: pa.Table) -> pa.Table:
         keys = _as_keys(table["digest"])
         sizes, taken, slot = perfect_hash(keys)
-        order = np.argsort(slot)
-        keep = table["keep_id"].to_numpy()[order]
-        return pa.table({
-            "shard": table["shard"][:1], "levels": [sizes.tobytes()], "taken": [np.packbits(taken).tobytes()],
-            "digests": [keys[order].tobytes()], "keep_ids": [np.nan_to_num(keep).astype(np.int64).tobytes()],
-            "sizes": [table["group_size"].to_numpy()[order].astype(np.int64).tobytes()]})
+        return pa.table({"shard": table["shard"][:1], "levels": [sizes.tobytes()], "taken": [np.packbits(taken).tobytes()],
+                         "digests": [keys[np.argsort(slot)].tobytes()]})
 
-    sharded = history.where("keep_id is not null").select(_shard(shards), "digest", "keep_id", "group_size")
-    return sharded.groupBy("shard").applyInArrow(build, _INDEX_SCHEMA)
+    return known.select(_shard(shards), "digest").groupBy("shard").applyInArrow(build, _INDEX_SCHEMA)
 
 
 def _shard(shards: int) -> F.Column:
     return F.pmod(F.xxhash64("digest"), F.lit(shards)).alias("shard")
 
 
-def look_up(rows: DataFrame, history: DataFrame, shards: int) -> DataFrame:
-    """``rows`` with known, keep_id and group_size of their digest in ``history``."""
+def _in_all_parts(rows: DataFrame, tasks: DataFrame) -> DataFrame:
+    """A copy of each row for every task that its shard is dealt out over."""
+    return (rows.join(F.broadcast(tasks), "shard", "left")
+            .withColumn("part", F.explode(F.sequence(F.lit(0), F.coalesce("tasks", F.lit(1)).cast("int") - 1))).drop("tasks"))
+
+
+def look_up(rows: DataFrame, index: DataFrame) -> DataFrame:
+    """``rows`` with the slot of their digest in the part of the index that they meet, NULL where it isn't there."""
 
     def find(lookups: pa.Table, index: pa.Table) -> pa.Table:
-        out = lookups.select(["doc_id", "digest", "length"])
-        known = np.zeros(len(out), bool)
-        keep, size = np.zeros(len(out), np.int64), np.zeros(len(out), np.int64)
-        if len(out) and len(index):
-            levels, taken, slots, keep_ids, sizes = (index[c][0].as_py() for c in ("levels", "taken", "digests", "keep_ids", "sizes"))
-            levels, slots = np.frombuffer(levels, np.int64), np.frombuffer(slots, np.uint64).reshape(-1, 4)
-            keys = _as_keys(out["digest"])
-            at = find_slots(keys, levels, np.unpackbits(np.frombuffer(taken, np.uint8), count=int(levels.sum())).astype(bool))
-            known = (at >= 0) & (slots[at] == keys).all(axis=1)
-            keep, size = np.frombuffer(keep_ids, np.int64)[at], np.frombuffer(sizes, np.int64)[at]
-        return (out.append_column("known", pa.array(known)).append_column("keep_id", pa.array(keep, mask=~known))
-                .append_column("group_size", pa.array(size, mask=~known)))
-
-    # Shards that many rows look up: at most one for every SHARD_LOOKUPS rows, so the list is small.
-    tasks = (history.groupBy(_shard(shards)).agg(F.ceil(F.sum("group_size") / SHARD_LOOKUPS).alias("tasks"))
-             .where("tasks > 1"))
-    index = (build_index(history, shards).join(F.broadcast(tasks), "shard", "left")
-             .withColumn("part", F.explode(F.sequence(F.lit(0), F.coalesce("tasks", F.lit(1)).cast("int") - 1))))
-    lookups = (rows.withColumn("shard", _shard(shards)).join(F.broadcast(tasks), "shard", "left")
-               .withColumn("part", F.pmod(F.xxhash64("doc_id"), F.coalesce("tasks", F.lit(1))).cast("int")))
-    return (lookups.groupBy("shard", "part").cogroup(index.drop("tasks").groupBy("shard", "part"))
-            .applyInArrow(find, _FOUND_SCHEMA).where("digest is not null"))
+        slot = np.full(len(lookups), -1, np.int64)
+        if len(lookups) and len(index):
+            levels, taken, known = (np.frombuffer(index[c][0].as_py(), t) for c, t in
+                                    (("levels", np.int64), ("taken", np.uint8), ("digests", np.uint64)))
+            keys, known = _as_keys(lookups["digest"]), known.reshape(-1, 4)
+            at = find_slots(keys, levels, np.unpackbits(taken, count=int(levels.sum())).astype(bool))
+            slot = np.where((at >= 0) & (known[at] == keys).all(axis=1), at, -1)
+        return lookups.append_column("slot", pa.array(slot, mask=slot < 0))
+
+    schema = ", ".join(f"{name} {kind}" for name, kind in rows.dtypes) + ", slot long"
+    return rows.groupBy("shard", "part").cogroup(index.groupBy("shard", "part")).applyInArrow(find, schema).where("digest is not null")
 
 
 def exact_duplicates(docs: DataFrame, history: DataFrame | None = None) -> DataFrame:
     """One row per document: doc_id, keep_id, group_size, kept, text_sha256.
 
     ``history`` (digest, keep_id, group_size; digests distinct) names texts kept by earlier
-    loads, whose documents then stay instead of any in ``docs``.  Without it, the digests that
-    occur more than once in ``docs`` are indexed.
+    loads, whose documents then stay instead of any in ``docs``.  Without it, all digests of
+    ``docs`` are indexed.
     """
     rows = stored(digests(docs), "digests")
+    n = rows.count()
+    shards = max(1, (n if history is None else history.count()) // SHARD_DIGESTS, n // SHARD_LOOKUPS)
+    sharded = rows.withColumn("shard", _shard(shards))
+    # Shards that many rows look up: at most one for every 2 * SHARD_LOOKUPS rows, so the list is small.
+    tasks = stored(sharded.groupBy("shard").agg(F.ceil(F.count(F.lit(1)) / (2 * SHARD_LOOKUPS)).alias("tasks")).where("tasks > 1"), "hot-shards")
+    dealt = (sharded.join(F.broadcast(tasks), "shard", "left")
+             .withColumn("part", F.pmod(F.monotonically_increasing_id(), F.coalesce("tasks", F.lit(1))).cast("int")).drop("tasks"))
+    index = build_index(rows.select("digest").distinct() if history is None else history, shards)
+    if history is not None:
+        index = stored(index, "known-digests")
+    found = stored(look_up(dealt, _in_all_parts(index, tasks)), "looked-up")
+
+    members = found.where("slot is not null")
     if history is None:
-        history = winners(rows).where("group_size > 1")
-    history = stored(history.select("digest", "keep_id", "group_size"), "known-digests")
-    shards = max(1, history.count() // SHARD_DIGESTS, rows.count() // SHARD_LOOKUPS)
-    found = stored(look_up(rows, history, shards), "looked-up")
-    fresh = found.where("not known").select("doc_id", "digest", "length")
+        keepers = winners(members, "shard", "slot")
+    else:
+        earlier = history.select(_shard(shards), F.lit(0).alias("part"), "digest", "keep_id", "group_size")
+        keepers = look_up(earlier, index.withColumn("part", F.lit(0))).select("shard", "slot", "keep_id", "group_size")
     columns = ["doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
                F.lower(F.hex("digest")).alias("text_sha256")]
-    return (found.where("known").select(columns)
-            .unionByName(fresh.join(winners(fresh), "digest").select(columns)))
+    out = members.join(_in_all_parts(keepers, tasks), ["shard", "part", "slot"]).select(columns)
+    if history is None:
+        return out
+    fresh = found.where("slot is null").select("doc_id", "digest", "length")
+    return out.unionByName(fresh.join(winners(fresh), "digest").select(columns))
