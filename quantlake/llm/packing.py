@@ -32,8 +32,6 @@ from quantlake.llm.storage import stored
 SEQUENCE_TOKENS = 2048
 END_ID = 0
 GROUP_PIECES = 8_000
-#: Exchanges that the local search tries at most for one sequence that it wants to empty.
-TRIES = 64
 
 # How the byte-level vocabulary splits text before merging bytes.
 SPLIT = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
@@ -170,9 +168,8 @@ class Exchange:
         for source in np.argsort(-self.room, kind="stable").tolist():
             if int(self.room.sum()) - self.size * sum(not b for b in self.bins) < self.size:
                 break  # even a perfect packing needs as many bins
-            for _ in range(TRIES):
-                if not self.bins[source] or not self.improve(source):
-                    break
+            while self.bins[source] and self.improve(source):  # each time it holds fewer tokens, so this ends
+                pass
             if not self.bins[source]:
                 self.room[source] = self.size
         return [b for b in self.bins if b]
@@ -197,7 +194,7 @@ def pack(pieces: DataFrame, size: int = SEQUENCE_TOKENS) -> DataFrame:
         return group.drop(columns="part")
 
     parts = max(1, round(pieces.count() / GROUP_PIECES))
-    dealt = pieces.withColumn("part", F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(parts)))
+    dealt = pieces.withColumn("part", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(parts)))
     return dealt.groupBy("part").applyInPandas(run, _PIECES + ", sequence_id long, offset long")
 
 
