@@ -27,8 +27,8 @@ from quantlake.llm.words import ALPHANUMERIC, Slice, Words, find_words, slices
 #: Documents that the classifier is fitted on, at most about so many.
 POSITIVE_ROWS, UNLABELLED_ROWS = 4_000, 12_000
 BUCKETS = 1 << 20
-#: Features that the classifier may use: the clearest ones whose frequencies differ by so many standard errors.
-FEATURES, LEAST_ERRORS = 3_000, 4.0
+#: The classifier uses the features whose frequencies differ by so many standard errors.
+LEAST_ERRORS = 4.0
 FIRST_BYTES = (4, 5)
 STEPS, RATE, PENALTY = 400, 0.05, 1e-4
 
@@ -80,8 +80,7 @@ def fit(positive: list[np.ndarray], unlabelled: list[np.ndarray], prior: float)
     p, u = ((c + 0.5) / (len(x) + 1) for c, x in zip(count, (positive, unlabelled)))
     apart = np.abs(p - u) / np.sqrt(p * (1 - p) / len(positive) + u * (1 - u) / len(unlabelled))
     apart[count[0] + count[1] < 5] = 0
-    chosen = np.argsort(-apart)[:FEATURES]
-    chosen = np.sort(chosen[apart[chosen] >= LEAST_ERRORS])
+    chosen = np.flatnonzero(apart >= LEAST_ERRORS)
     column = np.full(BUCKETS, -1)
     column[chosen] = np.arange(len(chosen))
 
