@@ -26,11 +26,9 @@ from quantlake.llm.words import LOWER, Slice, Words, find_words, slices
 UNKNOWN = "und"
 #: Labelled rows that the model is fitted on, at most about so many for each language.
 SAMPLE_ROWS = 2_000
-#: Languages that are learned, the commonest first.
-MAX_LANGUAGES = 200
 SWITCH_PENALTY = 12.0
-#: Text that one Viterbi pass takes at once; its steps are as many as the longest text has words.
-BATCH_BYTES = 4 << 20
+#: Text that one Viterbi pass takes at once, less where there are more languages; its steps are as many as the longest text has words.
+BATCH_BYTES, BATCH_LANGUAGES = 4 << 20, 16
 
 TRIGRAMS = 1 << 16
 LETTERS = np.zeros(256, np.uint8)
@@ -114,13 +112,13 @@ def viterbi(scores: np.ndarray, of_text: np.ndarray, penalty: float = SWITCH_PEN
 
 
 def _labelled(docs: DataFrame) -> tuple[DataFrame, list[str]]:
-    """A sample of the labelled rows with about as many for each language, and the languages."""
+    """A sample of the labelled rows with about as many for each language, and all languages, the commonest first."""
     rows = docs.where("lang is not null and text is not null").select(F.col("lang").cast("string"), "text", "doc_id")
-    counts = rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES).collect()
-    share = F.lit(0.0)
-    for r in counts:
-        share = F.when(F.col("lang") == r.lang, min(1.0, SAMPLE_ROWS / r["count"])).otherwise(share)
-    return rows.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 20)) < share * (1 << 20)), [r.lang for r in counts]
+    counts = rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").collect()
+    shares = [(r.lang, min(1.0, SAMPLE_ROWS / r["count"])) for r in counts]
+    shares = F.broadcast(docs.sparkSession.createDataFrame(shares, "lang string, share double"))  # a row for each language
+    drawn = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 20)) < F.col("share") * (1 << 20)
+    return rows.join(shares, "lang").where(drawn), [r.lang for r in counts]
 
 
 def fit_language_model(docs: DataFrame) -> LanguageModel:
@@ -187,11 +185,12 @@ def _label(model: LanguageModel, texts: pa.Array) -> tuple[list, list, pa.Array]
 def label_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Per document: doc_id, lang_pred, score and spans (language, first word and number of words)."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
+    size = BATCH_BYTES * BATCH_LANGUAGES // max(BATCH_LANGUAGES, len(model.names))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
         for batch in batches:
-            for part in slices(batch["text"], BATCH_BYTES):
+            for part in slices(batch["text"], size):
                 texts = batch["text"].slice(part.first, len(part)).fill_null("")
                 if model.names:
                     lang, score, spans = _label(model, texts)

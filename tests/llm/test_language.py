@@ -34,6 +34,14 @@ def test_labels_held_out_and_odd_texts(spark):
     assert [(s.lang, s.n_words) for s in out[105].spans] == [("en", 40), ("de", 60)]
 
 
+def test_every_language_is_learned(spark):
+    rows = [(i, f"{chr(97 + i // 26)}{chr(97 + i % 26)}q " * 9, f"language {i}") for i in range(260)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    m = lang.fit_language_model(df)
+    assert sorted(m.names) == sorted(r[2] for r in rows)
+    assert {r.doc_id: r.lang_pred for r in lang.label_languages(df, m).collect()} == {r[0]: r[2] for r in rows}
+
+
 def test_no_labels_and_empty_table(spark):
     docs = spark.createDataFrame([(1, "the word", None)], "doc_id long, text string, lang string")
     none = lang.fit_language_model(docs)
