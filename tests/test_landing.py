@@ -114,3 +114,18 @@ def test_named_files_and_partitioned_folders_both_read(spark):
        .write.partitionBy("source", "snapshot").option("header", True).csv(folders))
     parted = csv_snapshots.read_csv_snapshots(spark, folders, BAR_SCHEMA).collect()
     assert [(r.symbol, r.dataset, r.close) for r in parted] == [("A.PA", "daily_adjusted", Decimal("2.000000"))]
+
+
+def test_frame_of_thousands_of_tickers_needs_few_columns(spark):
+    bars = spark.range(6000).selectExpr(
+        "date_add(DATE '2024-01-01', CAST(id % 2 AS int)) AS date", "concat('T', id div 2 * (1 + id % 2)) AS symbol",
+        *[f"CAST(id AS double) AS {f}" for f in wide.FIELDS])
+    frame = wide.long_to_packed(bars)
+    assert len(frame.columns) == 2 + len(wide.FIELDS)
+    tickers = {r.symbol for r in bars.collect()}
+    long = wide.wide_to_long(frame)
+    assert long.columns == ["date", "symbol", *wide.FIELDS]
+    rows = {(r.date, r.symbol): tuple(r)[2:] for r in long.collect()}
+    held = {(r.date, r.symbol): (r.open,) * 5 for r in bars.collect()}
+    assert rows == {(d, t): held.get((d, t), (None,) * 5) for d in {k[0] for k in held} for t in tickers}
+    assert wide.wide_to_long(frame, ["T2", "none"]).count() == 2
