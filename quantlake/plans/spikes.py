@@ -6,18 +6,47 @@ median distance from it, which a few wrong prices can't move.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quantlake.plans.indicators import DEDUPLICATED_BARS_SQL_CTE, deduplicated_bars
 
 NEIGHBOURS, SPREADS = 10, 10
+#: Closes are compared as whole numbers of this part of a currency unit, in which decimals are exact.
+UNITS = 1_000_000
+_NOTHING = np.iinfo(np.int64).max
 
 
-def _middle_two(values: F.Column) -> F.Column:
-    """Sum of the two middle values, that is twice the median, which keeps decimals exact."""
-    ordered, n = F.array_sort(values), F.size(values)
-    return F.element_at(ordered, F.floor((n + 1) / 2).cast("int")) + F.element_at(ordered, (F.floor(n / 2) + 1).cast("int"))
+def _middle_two(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Sum of the two middle values of each row, that is twice the median; ``counts`` values of a row are real."""
+    ordered, row = np.sort(values, axis=1), np.arange(len(values))
+    return ordered[row, (counts - 1) // 2] + ordered[row, counts // 2]
+
+
+def _far_closes(bars: pa.Table, neighbours: int, spreads: int) -> pa.Table:
+    """Rows of one symbol whose close is too far from the median around it, with both medians.
+
+    The medians are kept doubled, and the distances with them, until the comparison is done.
+    """
+    bars = bars.take(pc.sort_indices(bars, [("date", "ascending")], null_placement="at_start"))
+    closes = bars["units"].to_numpy()
+    ends = np.full(neighbours, _NOTHING)
+    near = np.lib.stride_tricks.sliding_window_view(np.concatenate([ends, closes, ends]), 2 * neighbours + 1)
+    real = near != _NOTHING
+    counts = real.sum(axis=1)
+    median2 = _middle_two(near, counts)
+    spread4 = _middle_two(np.where(real, np.abs(np.where(real, near, 0) * 2 - median2[:, None]), _NOTHING), counts)
+    # Rounding the quotient up compares exactly without a product that could overflow.
+    far = -(-np.abs(closes * 2 - median2) * 2 // spreads) > spread4
+    return (bars.drop_columns("units").append_column("median2", pa.array(median2))
+            .append_column("spread4", pa.array(spread4)).filter(pa.array(far)))
+
+
+def _price(units: str) -> Column:
+    return (F.col(units).cast("decimal(20,0)") / F.lit(UNITS)).cast("double")
 
 
 def price_spikes(prices: DataFrame, neighbours: int = NEIGHBOURS, spreads: int = SPREADS) -> DataFrame:
@@ -26,14 +55,14 @@ def price_spikes(prices: DataFrame, neighbours: int = NEIGHBOURS, spreads: int =
     The neighbourhood is the bar itself with the ``neighbours`` closes before and after it.
     """
     bars = deduplicated_bars(prices.select("id", "symbol", "date", "close")).where("close IS NOT NULL")
-    around = Window.partitionBy("symbol").orderBy("date").rowsBetween(-neighbours, neighbours)
-    # Both medians are kept doubled, and the distances with them, until the comparison is done.
-    judged = (bars.withColumn("near", F.collect_list("close").over(around))
-              .withColumn("median2", _middle_two(F.col("near")))
-              .withColumn("spread4", _middle_two(F.transform("near", lambda c: F.abs(c * 2 - F.col("median2"))))))
-    return judged.where(F.abs(F.col("close") * 2 - F.col("median2")) * 2 > F.col("spread4") * spreads).select(
-        "id", "symbol", "date", "close", (F.col("median2").cast("double") / 2).alias("median_close"),
-        (F.col("spread4").cast("double") / 4).alias("spread"))
+
+    def far_closes(series: pa.Table) -> pa.Table:
+        return _far_closes(series, neighbours, spreads)
+
+    judged = (bars.withColumn("units", (F.col("close") * UNITS).cast("bigint")).groupBy("symbol")
+              .applyInArrow(far_closes, "id bigint, symbol string, date date, close decimal(18,6), median2 bigint, spread4 bigint"))
+    return judged.select("id", "symbol", "date", "close", (_price("median2") / 2).alias("median_close"),
+                         (_price("spread4") / 4).alias("spread"))
 
 
 # Reference SQL (DuckDB dialect, tables as views).

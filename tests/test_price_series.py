@@ -112,3 +112,11 @@ def test_spikes(spark):
             if abs(close - median(near)) > 10 * spread:
                 want.add((s, date, close, float(median(near)), float(spread)))
     assert {tuple(r)[1:] for r in price_spikes(frame(spark, bars)).collect()} == want and len(want) > 20
+
+
+def test_spikes_take_one_pass_over_a_series_and_keep_large_closes_exact(spark):
+    bars = [(i, "A", i, Decimal(999999999999) + (i == 9) * Decimal("0.000001"), None) for i in range(30)]
+    found = price_spikes(frame(spark, bars))
+    assert [(r.id, r.spread) for r in found.collect()] == [(9, 0.0)]
+    # A frame that slides over the rows gathers and sorts the neighbourhood of each row anew.
+    assert "specifiedwindowframe(RowFrame, -10, 10)" not in found._jdf.queryExecution().toString()
