@@ -9,7 +9,7 @@ import numpy as np
 import pandas as pd
 
 from quantlake.plans.company_names import match_companies, short_form
-from quantlake.plans.lookalikes import similar_companies
+from quantlake.plans.lookalikes import candidates, close_returns, return_series, similar_companies
 
 
 def edits(a: str, b: str) -> int:
@@ -65,3 +65,16 @@ def test_similar_returns_are_found_and_exact(spark):
             if common.loc[a, b] >= 250 and correlation.loc[a, b] >= 0.8}
     assert got.keys() <= want.keys() and len(got) >= 0.9 * len(want) > 50
     assert all(got[k][0] == want[k][0] and abs(got[k][1] - want[k][1]) < 1e-9 for k in got)
+
+
+def test_unrelated_listings_are_not_compared_and_equal_ones_share_a_result(spark):
+    r = np.random.default_rng(4)
+    days = pd.bdate_range("2021-01-01", periods=520)
+    moves = np.cumprod(1 + r.normal(0, 0.01, (500, len(days))), axis=1)
+    unrelated = pd.concat([pd.DataFrame({"symbol": f"U{i:03}", "date": days.date, "close": 100 * m}) for i, m in enumerate(moves)])
+    series = return_series(close_returns(spark.createDataFrame(unrelated)))
+    assert series.count() == 500 and candidates(series).count() < 5  # of 124,750 pairs
+    equal = pd.concat([unrelated[unrelated.symbol == "U000"].assign(symbol=s) for s in "DABC"] + [unrelated[unrelated.symbol == "U001"]])
+    got = similar_companies(spark.createDataFrame(equal)).collect()
+    assert sorted((x.symbol_a, x.symbol_b, x.days) for x in got) == [(a, b, 519) for a, b in itertools.combinations("ABCD", 2)]
+    assert all(abs(x.correlation - 1) < 1e-9 for x in got)
