@@ -16,6 +16,8 @@ position.  Folders written by a plain partitioned write
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +25,8 @@ from pyspark.sql import functions as F
 from quantlake.functions.dates import utc_instant
 
 TIME_FORMAT = "yyyyMMdd_HHmmss"
+#: Files that get their snapshot name at the same time.
+MOVES_AT_ONCE = 16
 
 # Dataset names of landed extracts; history datasets also name a lookback
 # period and a bar interval.
@@ -59,6 +63,18 @@ def _fs(spark: SparkSession, path: str):
     return jvm, p, p.getFileSystem(spark._jsc.hadoopConfiguration())
 
 
+def _snapshot_file(part: str, root: str, dataset: str) -> str:
+    """Where the staged file ``.../source=<source>/snapshot=<name>/part-*`` belongs."""
+    source, name = (unquote(folder.split("=", 1)[1]) for folder in part.split("/")[-3:-1])
+    # A symbol may hold a slash, which no file name can.
+    return f"{root}/{source}/{dataset}/" + name.replace("%", "%25").replace("/", "%2F") + ".csv"
+
+
+def _name_file(fs, path, part: str, target: str) -> None:
+    if fs.exists(path(target)) or not fs.rename(path(part), path(target)):
+        raise FileExistsError(f"{target} can't be written; its rows stay in {part}")
+
+
 def write_csv_snapshots(df: DataFrame, root: str, dataset: str, at: Column,
                         source: Column | None = None, columns: list[str] | None = None) -> str:
     """Write one headed CSV file per (source, symbol, snapshot time) of ``df``.
@@ -77,17 +93,14 @@ def write_csv_snapshots(df: DataFrame, root: str, dataset: str, at: Column,
     (staged.repartition("source", "snapshot").write.mode("errorifexists")
      .partitionBy("source", "snapshot").options(**_CSV_OPTIONS).csv(staging))
     jvm, base, fs = _fs(spark, staging)
-    unescape = jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.unescapePathName
-    for st in fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{staging}/source=*/snapshot=*/part-*")):
-        part = st.getPath()
-        name = unescape(part.getParent().getName().split("=", 1)[1])
-        src = unescape(part.getParent().getParent().getName().split("=", 1)[1])
-        folder = jvm.org.apache.hadoop.fs.Path(f"{root}/{src}/{dataset}")
-        fs.mkdirs(folder)
-        # A symbol may hold a slash, which no file name can.
-        target = jvm.org.apache.hadoop.fs.Path(folder, name.replace("%", "%25").replace("/", "%2F") + ".csv")
-        if fs.exists(target) or not fs.rename(part, target):
-            raise FileExistsError(f"{target} can't be written; its rows stay in {part}")
+    path = jvm.org.apache.hadoop.fs.Path
+    parts = [st.getPath().toString() for st in fs.globStatus(path(f"{staging}/source=*/snapshot=*/part-*"))]
+    targets = [_snapshot_file(part, root, dataset) for part in parts]
+    for folder in {target.rsplit("/", 1)[0] for target in targets}:
+        fs.mkdirs(path(folder))
+
+    with ThreadPoolExecutor(MOVES_AT_ONCE) as pool:
+        list(pool.map(lambda part, target: _name_file(fs, path, part, target), parts, targets))
     fs.delete(base, True)
     return root
 

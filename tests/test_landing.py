@@ -129,3 +129,15 @@ def test_frame_of_thousands_of_tickers_needs_few_columns(spark):
     held = {(r.date, r.symbol): (r.open,) * 5 for r in bars.collect()}
     assert rows == {(d, t): held.get((d, t), (None,) * 5) for d in {k[0] for k in held} for t in tickers}
     assert wide.wide_to_long(frame, ["T2", "none"]).count() == 2
+
+
+def test_many_snapshots_get_their_names_at_once(spark, monkeypatch):
+    import threading
+    together = threading.Barrier(4, timeout=60)  # breaks unless four files are named at the same time
+    named = csv_snapshots._name_file
+    monkeypatch.setattr(csv_snapshots, "_name_file", lambda *a: (together.wait(), named(*a)))
+    symbols = ["A/B", "50%", "C_D", "é"]
+    df = spark.createDataFrame([(dt.date(2024, 1, 2), *[Decimal(1)] * 4, 5, s) for s in symbols], BAR_SCHEMA)
+    root = csv_snapshots.write_csv_snapshots(df, new_run_dir(spark, "csv-test"), "daily_adjusted",
+                                             ntz_literal(dt.datetime(2024, 1, 3)), F.lit("feed"))
+    assert sorted(r.symbol for r in csv_snapshots.read_csv_snapshots(spark, root, BAR_SCHEMA).collect()) == sorted(symbols)
