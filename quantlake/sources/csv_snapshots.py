@@ -90,7 +90,9 @@ def write_csv_snapshots(df: DataFrame, root: str, dataset: str, at: Column,
                        (source if source is not None else F.lit("unknown")).alias("source"),
                        snapshot_name(F.col("symbol"), dataset, at).alias("snapshot"))
     staging = f"{root}/_staging-{uuid.uuid4().hex[:12]}"
+    # Tasks put their files into the staging folder themselves, so that the driver doesn't move each one twice.
     (staged.repartition("source", "snapshot").write.mode("errorifexists")
+     .option("mapreduce.fileoutputcommitter.algorithm.version", "2")
      .partitionBy("source", "snapshot").options(**_CSV_OPTIONS).csv(staging))
     jvm, base, fs = _fs(spark, staging)
     path = jvm.org.apache.hadoop.fs.Path
