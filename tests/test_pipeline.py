@@ -49,6 +49,32 @@ def test_daily_update_rerun_changes_nothing_and_replay_matches(spark, data_root)
     assert _sorted(daily_update.current_metrics(replay)) == once
 
 
+def test_replay_prepares_the_payloads_of_all_days_together(spark, data_root, monkeypatch):
+    seed, triaged = f"{data_root}/sf0.001", []
+    triage = payloads.with_triage
+    monkeypatch.setattr(payloads, "with_triage", lambda rows: triaged.append(rows) or triage(rows))
+    # Three made-up request days.
+    p = read_table(spark, seed, "daily_payloads").withColumn(
+        "requested_at", F.timestamp_seconds(F.lit(1_720_000_000) + F.col("fetch_id") % 3 * 86_400))
+    loads = daily_update.replay_by_request_day(_tables(spark, seed), p, read_table(spark, seed, "sector_map"), RUN_TS)
+    assert loads == [*range(1, 1 + len(loads))] and len(loads) > 1
+    assert len(triaged) == 1
+
+
+def test_ids_do_not_depend_on_how_rows_are_numbered(spark, monkeypatch):
+    from quantlake.plans import loading
+    rows = spark.range(60).selectExpr("id % 2 AS load", "concat('S', id % 7) AS symbol", "date_add(DATE '2023-12-20', CAST(id AS int)) AS date")
+
+    def numbered():
+        ids = loading.assign_ids(rows, F.lit(100), "symbol", [F.col("date").asc()], apart=("load",))
+        return sorted(map(tuple, ids.select("load", "id", "symbol", "date").collect()))
+
+    at_once = numbered()
+    monkeypatch.setattr(loading, "SORTED_AT_ONCE_BYTES", -1)
+    assert numbered() == at_once
+    assert [i for load, i, *_ in at_once if load == 0] == [*range(101, 131)]
+
+
 def _land(df, order, target, files):
     df.repartitionByRange(files, order).write.mode("overwrite").parquet(target)
 
