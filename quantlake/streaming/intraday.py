@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from quantlake import schemas
 from quantlake.functions.dates import utc_date
+from quantlake.session import shuffles_for
 from quantlake.sources import intraday
 
 
@@ -46,12 +47,14 @@ def merge_snapshot_batch(batch: DataFrame, batch_id: int, store: str, width: int
 
     Minutes and bars are partitioned by UTC day and symbol bucket; the batch
     reads and rewrites only the (day, bucket) partitions of the symbols and
-    days it carries.
+    days it carries.  A larger batch is merged by more tasks.
     """
     spark = batch.sparkSession
     minutes_path, bars_path = f"{store}/minutes", f"{store}/bars"
     fresh = _placed(intraday.ingest_intraday_history(batch), "ts")
-    touched = fresh.select(*PARTS).distinct().collect()  # at most SYMBOL_BUCKETS for each day
+    rows = batch.count()
+    with shuffles_for(spark, rows):
+        touched = fresh.select(*PARTS).distinct().collect()  # at most SYMBOL_BUCKETS for each day
     if not touched:
         return
     merged = fresh
@@ -59,16 +62,18 @@ def merge_snapshot_batch(batch: DataFrame, batch_id: int, store: str, width: int
         stored = (spark.read.schema(schemas.MINUTE_BARS + ", date date, bucket int").parquet(minutes_path)
                   .where(F.col("date").isin([*{r.date for r in touched}]))
                   .join(F.broadcast(spark.createDataFrame(touched, "date date, bucket int")), PARTS, "left_semi"))
+        rows += stored.count()
         merged = _placed(intraday.ingest_intraday_history(
             stored.drop(*PARTS).unionByName(fresh.drop(*PARTS))), "ts")
     staging = f"{store}/_staging/batch_id={batch_id}"
-    merged.write.mode("overwrite").parquet(staging)
-    staged = spark.read.schema(schemas.MINUTE_BARS + ", date date, bucket int").parquet(staging)
-    (staged.hint("rebalance", *PARTS).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(*PARTS).parquet(minutes_path))
-    bars = _placed(intraday.resample_intraday_bars(staged.drop(*PARTS), width), "bar_start")
-    (bars.hint("rebalance", *PARTS).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(*PARTS).parquet(bars_path))
+    with shuffles_for(spark, rows):
+        merged.write.mode("overwrite").parquet(staging)
+        staged = spark.read.schema(schemas.MINUTE_BARS + ", date date, bucket int").parquet(staging)
+        (staged.hint("rebalance", *PARTS).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy(*PARTS).parquet(minutes_path))
+        bars = _placed(intraday.resample_intraday_bars(staged.drop(*PARTS), width), "bar_start")
+        (bars.hint("rebalance", *PARTS).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy(*PARTS).parquet(bars_path))
     _delete_own(spark, staging)
 
 

@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from quantlake import session
 from quantlake.jobs import kpis as job_kpis
 from quantlake.jobs import indicators as job_indicators
 from quantlake.plans import daily_update, views
@@ -104,6 +105,23 @@ def test_intraday_stream_upserts_revised_bars(spark, sf):
     assert _sorted(intraday_stream.read_bars(spark, f"{root}/store")) == _sorted(want)
 
 
+def test_larger_snapshot_batches_are_merged_by_more_tasks(spark, sf, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 2000)
+    partitions, resample = [], intraday.resample_intraday_bars
+    monkeypatch.setattr(intraday, "resample_intraday_bars", lambda minutes, width: partitions.append(
+        int(spark.conf.get("spark.sql.shuffle.partitions"))) or resample(minutes, width))
+    before, store = spark.conf.get("spark.sql.shuffle.partitions"), new_run_dir(spark, "stream-test")
+    snaps = read_table(spark, sf, "intraday_bars")
+    for i, batch in enumerate([snaps.limit(20), snaps, snaps]):
+        intraday_stream.merge_snapshot_batch(batch, i, store)
+    rows = snaps.count()
+    # The last batch also merges the minutes that the one before has stored.
+    assert partitions[0] == int(before) and partitions[1] >= rows / 2000 and partitions[2] > rows / 2000 + 1
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    want = resample(intraday.ingest_intraday_history(snaps), 5)
+    assert _sorted(intraday_stream.read_bars(spark, store)) == _sorted(want)
+
+
 def test_registered_views_match_their_plans(spark, sf):
     prices, k = read_table(spark, sf, "stock_prices"), read_table(spark, sf, "financial_kpis")
     views.register_views(spark, prices, k)
