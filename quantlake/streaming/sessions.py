@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from quantlake import schemas
 from quantlake.functions.dates import utc_date
 from quantlake.operators.joins import small_side
+from quantlake.session import shuffles_for
 from quantlake.sources import intraday
 from quantlake.sources.store import stored
 
@@ -61,10 +62,12 @@ def create_store(spark: SparkSession, store: str) -> None:
 
 
 def merge_session_batch(snapshots: DataFrame, batch: int, store: str, gap_minutes: int = GAP_MINUTES) -> None:
-    """Merge one micro-batch of snapshots into minutes, sessions and the report of late bars."""
+    """Merge one micro-batch of snapshots into minutes, sessions and the report of late bars; a larger one by more tasks."""
     spark, gap = snapshots.sparkSession, F.expr(f"INTERVAL {gap_minutes} MINUTES")
-    fresh = stored(intraday.ingest_intraday_history(snapshots).withColumns({
-        "date": utc_date(F.col("ts")), "bucket": F.pmod(F.xxhash64("symbol"), F.lit(SYMBOL_BUCKETS)).cast("int")}), "fresh-minutes")
+    rows = snapshots.count()
+    with shuffles_for(spark, rows):
+        fresh = stored(intraday.ingest_intraday_history(snapshots).withColumns({
+            "date": utc_date(F.col("ts")), "bucket": F.pmod(F.xxhash64("symbol"), F.lit(SYMBOL_BUCKETS)).cast("int")}), "fresh-minutes")
     touched = fresh.select("date", "bucket").distinct().collect()  # at most SYMBOL_BUCKETS for each day
     if not touched:
         return
@@ -73,20 +76,21 @@ def merge_session_batch(snapshots: DataFrame, batch: int, store: str, gap_minute
     held = _read(spark, store, "minutes").where(F.col("date").isin([*{r.date for r in touched}])).join(days, ["date", "bucket"], "left_semi")
     newest = intraday.ingest_intraday_history(held.select(fresh.drop("date", "bucket").columns).unionByName(fresh.drop("date", "bucket")))
     before = held.where(F.col("batch") < batch).select("symbol", "ts", F.struct(*values).alias("_old"), F.col("batch").alias("_batch"))
-    merged = stored(
-        newest.join(before, ["symbol", "ts"], "left")
-        .withColumn("batch", F.when(F.struct(*values).eqNullSafe(F.col("_old")), F.col("_batch")).otherwise(F.lit(batch)).cast("bigint"))
-        .withColumns({"date": utc_date(F.col("ts")), "bucket": F.pmod(F.xxhash64("symbol"), F.lit(SYMBOL_BUCKETS)).cast("int")})
-        .drop("_old", "_batch"), "merged-minutes")
-
-    sessions = _read(spark, store, "sessions").join(F.broadcast(days.select("bucket").distinct()), "bucket", "left_semi")
-    changes = merged.where(F.col("batch") == batch)
-    published = sessions.where(F.col("published_by") < batch).select("symbol", "session_start", "session_end")
-    near = (F.col("ts") >= F.col("session_start") - gap) & (F.col("ts") <= F.col("session_end") + gap)
-    late = changes.join(published, "symbol").where(near).groupBy(*minute, *values, "fetched_at", "batch").agg(F.min("session_start").alias("session_start"))
-    _replace(stored(late.select(*_columns("late_bars")), "late-bars"), store, "late_bars")
-    _replace(merged.select(*_columns("minutes")), store, "minutes")
-    _replace(_revised_sessions(spark, store, sessions, fresh, changes, batch, gap_minutes), store, "sessions")
+    with shuffles_for(spark, rows + held.count()):
+        merged = stored(
+            newest.join(before, ["symbol", "ts"], "left")
+            .withColumn("batch", F.when(F.struct(*values).eqNullSafe(F.col("_old")), F.col("_batch")).otherwise(F.lit(batch)).cast("bigint"))
+            .withColumns({"date": utc_date(F.col("ts")), "bucket": F.pmod(F.xxhash64("symbol"), F.lit(SYMBOL_BUCKETS)).cast("int")})
+            .drop("_old", "_batch"), "merged-minutes")
+
+        sessions = _read(spark, store, "sessions").join(F.broadcast(days.select("bucket").distinct()), "bucket", "left_semi")
+        changes = merged.where(F.col("batch") == batch)
+        published = sessions.where(F.col("published_by") < batch).select("symbol", "session_start", "session_end")
+        near = (F.col("ts") >= F.col("session_start") - gap) & (F.col("ts") <= F.col("session_end") + gap)
+        late = changes.join(published, "symbol").where(near).groupBy(*minute, *values, "fetched_at", "batch").agg(F.min("session_start").alias("session_start"))
+        _replace(stored(late.select(*_columns("late_bars")), "late-bars"), store, "late_bars")
+        _replace(merged.select(*_columns("minutes")), store, "minutes")
+        _replace(_revised_sessions(spark, store, sessions, fresh, changes, batch, gap_minutes), store, "sessions")
 
 
 def _columns(name: str) -> list[str]:

@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from quantlake import schemas
+from quantlake import schemas, session
 from quantlake.session import new_run_dir
 from quantlake.sources import intraday
 from quantlake.sources.tables import read_table
@@ -65,3 +65,17 @@ def test_stream_equals_one_batch(spark, sf, files):
     assert assert_same_rows(s.read_sessions(spark, f"{root}/store"), sf, s.TRADING_SESSIONS_SQL) > 0
     whole = s.trading_sessions(intraday.ingest_intraday_history(snapshots))
     assert sorted(spark_rows(whole), key=str) == sorted(spark_rows(s.read_sessions(spark, f"{root}/store")), key=str)
+
+
+def test_larger_batches_are_merged_by_more_tasks(spark, sf, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 2000)
+    partitions, sessions = [], s.trading_sessions
+    monkeypatch.setattr(s, "trading_sessions", lambda minutes, gap: partitions.append(
+        int(spark.conf.get("spark.sql.shuffle.partitions"))) or sessions(minutes, gap))
+    before, store, snapshots = spark.conf.get("spark.sql.shuffle.partitions"), new_run_dir(spark, "sessions-test"), read_table(spark, sf, "intraday_bars")
+    s.create_store(spark, store)
+    for i, batch in enumerate([snapshots.limit(20), snapshots]):
+        s.merge_session_batch(batch, i, store)
+    assert partitions[0] == int(before) and partitions[1] >= snapshots.count() / 2000
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    assert assert_same_rows(s.read_sessions(spark, store), sf, s.TRADING_SESSIONS_SQL) > 0
